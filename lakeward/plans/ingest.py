@@ -58,12 +58,23 @@ def text_lines_to_payloads(spark: SparkSession, root: str) -> DataFrame:
     return L.text_payloads(_lines(spark, root))
 
 
+TEXT_LINES_TO_PAYLOADS_SQL = """
+SELECT file_key, line_no, regexp_replace(line, '\r$', '') AS data FROM landing_files
+WHERE NOT lower(file_key) LIKE '%.csv' AND regexp_replace(line, '\r$', '') <> ''"""
+
+
 def record_batches(spark: SparkSession, root: str) -> DataFrame:
     """All source lines numbered in one global order and cut into chunks and publish batches."""
     out = L.assign_batches(_lines(spark, root).select("file_key", "line_no"), ["file_key", "line_no"])
     return out.select("file_key", "line_no", "ordinal", "chunk_id", "batch_id")
 
 
+RECORD_BATCHES_SQL = """
+SELECT file_key, line_no, o AS ordinal, (o - 1) // 50000 AS chunk_id, (o - 1) // 500 AS batch_id
+FROM (SELECT file_key, line_no, row_number() OVER (ORDER BY file_key COLLATE "binary", line_no) AS o
+      FROM landing_files)"""
+
+
 def source_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Per source file: format and counts of blank, header, short and long lines and of records."""
     return L.source_inventory(_lines(spark, root), L.DAILYCASES_HEADER)
@@ -115,6 +126,12 @@ def raw_feed_scan(spark: SparkSession, root: str, feed: str = DAILYCASES_FEED) -
     return _raw(spark, root).where(F.col("feed") == feed).select("data", "year", "month", "day")
 
 
+RAW_FEED_SCAN_SQL = "SELECT data, year, month, day FROM raw_zone WHERE feed = 'dailycases'"
+
+# DuckDB test of "exactly one JSON object" used by the reference SQL below.
+_IS_OBJECT_SQL = "CASE WHEN json_valid(data) THEN json_type(data) = 'OBJECT' ELSE false END"
+
+
 def payload_schema(raw: DataFrame) -> DataFrame:
     """(field, data_type) of every top-level key in any JSON-object payload, types merged over all records.
 
@@ -187,6 +204,17 @@ def payload_field_coverage(spark: SparkSession, root: str) -> DataFrame:
         "feed", "field", "records", "present", (F.col("present") / F.col("records")).alias("share"))
 
 
+PAYLOAD_FIELD_COVERAGE_SQL = f"""
+WITH o AS (SELECT feed, data FROM raw_zone WHERE {_IS_OBJECT_SQL}),
+r AS (SELECT feed, count(*) AS records FROM o GROUP BY feed),
+k AS (SELECT feed, data, unnest(json_keys(data)) AS field FROM o)
+SELECT k.feed, k.field, r.records,
+       count(*) FILTER (WHERE json_type(k.data, '$."' || replace(k.field, '"', '\\"') || '"') <> 'NULL') AS present,
+       count(*) FILTER (WHERE json_type(k.data, '$."' || replace(k.field, '"', '\\"') || '"') <> 'NULL')
+         / r.records AS share
+FROM k JOIN r USING (feed) GROUP BY k.feed, k.field, r.records"""
+
+
 def raw_partition_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows and distinct payload texts per feed and ingest date."""
     keys = ["feed", "year", "month", "day"]
@@ -194,6 +222,11 @@ def raw_partition_counts(spark: SparkSession, root: str) -> DataFrame:
     return per_payload.groupBy(*keys).agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_payloads"))
 
 
+RAW_PARTITION_COUNTS_SQL = """
+SELECT feed, year, month, day, count(*) AS "rows", count(DISTINCT data) AS distinct_payloads
+FROM raw_zone GROUP BY ALL"""
+
+
 def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Payloads landed more than once in a feed, with copies and first and last ingest date."""
     d = F.make_date("year", "month", "day")
@@ -202,6 +235,12 @@ def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
+DUPLICATE_PAYLOADS_SQL = """
+SELECT feed, data, count(*) AS copies, min(make_date(year, month, day)) AS first_ingest,
+       max(make_date(year, month, day)) AS last_ingest
+FROM raw_zone GROUP BY feed, data HAVING count(*) > 1"""
+
+
 def malformed_payload_share(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and ingest date: rows, rows that are not exactly one JSON object, and their share."""
     return (_raw(spark, root).groupBy("feed", "year", "month", "day")
@@ -209,6 +248,12 @@ def malformed_payload_share(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("share", F.col("malformed") / F.col("rows")))
 
 
+MALFORMED_PAYLOAD_SHARE_SQL = f"""
+SELECT feed, year, month, day, count(*) AS "rows", count(*) FILTER (WHERE NOT {_IS_OBJECT_SQL}) AS malformed,
+       count(*) FILTER (WHERE NOT {_IS_OBJECT_SQL}) / count(*) AS share
+FROM raw_zone GROUP BY ALL"""
+
+
 # ---------------------------------------------------------------- record stream
 
 def shard_record_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -232,6 +277,19 @@ def shard_record_counts(spark: SparkSession, root: str) -> DataFrame:
                             (F.col("records") / total).alias("share"), "first_arrival", "last_arrival")
 
 
+SHARD_RECORD_COUNTS_SQL = """
+WITH k AS (SELECT stream_name, shard_id, partition_key, count(*) AS n FROM stream_records GROUP BY ALL),
+top AS (SELECT stream_name, shard_id, partition_key AS top_key, n AS top_key_records FROM (
+          SELECT *, row_number() OVER (PARTITION BY stream_name, shard_id
+                                       ORDER BY n DESC, partition_key COLLATE "binary") AS r FROM k) WHERE r = 1),
+s AS (SELECT stream_name, shard_id, count(*) AS records, count(DISTINCT partition_key) AS distinct_keys,
+             min(approximate_arrival_ts) AS first_arrival, max(approximate_arrival_ts) AS last_arrival
+      FROM stream_records GROUP BY ALL)
+SELECT s.stream_name, s.shard_id, records, distinct_keys, top_key, top_key_records,
+       records / sum(records) OVER (PARTITION BY s.stream_name) AS share, first_arrival, last_arrival
+FROM s JOIN top USING (stream_name, shard_id)"""
+
+
 def stream_feed_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running per-stream, per-arrival-date counts of payload kinds, kept as streaming state."""
     base = work_dir(spark, "feed-counts")
