@@ -58,9 +58,21 @@ def _kind(dtype: T.DataType) -> str:
     return "other"
 
 
+# Statistic families: a job computes only the ones it reads; the others come back null.
+ALL_FAMILIES = frozenset({"approx", "classes", "numeric", "summary"})
+PROFILE_FAMILIES = frozenset({"approx", "classes", "numeric"})
+
+
 def column_stats(df: DataFrame, group_cols: list[str] | tuple[str, ...] = (),
-                 columns: list[str] | None = None, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """One row per (group, column) with the fields of ``PROFILE_FIELDS``, in one scan."""
+                 columns: list[str] | None = None, rsd: float = DEFAULT_RSD,
+                 families: frozenset[str] = ALL_FAMILIES) -> DataFrame:
+    """One row per (group, column) with the fields of ``PROFILE_FIELDS``, in one scan.
+
+    Row and non-null counts are always computed; ``families`` adds the
+    approximate distinct count (``approx``), text value classes (``classes``),
+    numeric count, min, max and non-negative count (``numeric``) and numeric
+    sum, sum of squares, mean and standard deviation (``summary``).
+    """
     group_cols = list(group_cols)
     names = columns if columns is not None else df.columns
     kinds = {c: _kind(df.schema[c].dataType) for c in names}
@@ -68,12 +80,14 @@ def column_stats(df: DataFrame, group_cols: list[str] | tuple[str, ...] = (),
     for i, c in enumerate(names):
         v = col(c)
         prep.append(v.alias(f"__v{i}"))
-        if kinds[c] == "string":
+        if kinds[c] == "string" and families & {"classes", "numeric", "summary"}:
             prep.append(P.value_class(v).alias(f"__k{i}"))
     staged = df.select(*prep)
     # Numeric readings are computed from the staged class so each regex runs once per value.
     readings = []
     for i, c in enumerate(names):
+        if not families & {"numeric", "summary"}:
+            break
         if kinds[c] == "string":
             k = F.col(f"__k{i}")
             readings.append(F.when(k.isin("integral", "fractional"), F.col(f"__v{i}").try_cast("double"))
@@ -86,18 +100,20 @@ def column_stats(df: DataFrame, group_cols: list[str] | tuple[str, ...] = (),
     for i, c in enumerate(names):
         v, kind = F.col(f"__v{i}"), kinds[c]
         aggs.append(F.count(v).alias(f"__nn{i}"))
-        if kind != "nested":
+        if kind != "nested" and "approx" in families:
             aggs.append(F.approx_count_distinct(v, rsd).alias(f"__ad{i}"))
-        if kind == "string":
+        if kind == "string" and "classes" in families:
             k = F.col(f"__k{i}")
             for cls in ("integral", "fractional", "boolean", "string"):
                 aggs.append(F.count_if(k == cls).alias(f"__{cls}{i}"))
         if kind in ("string", "numeric"):
             r = F.col(f"__r{i}")
-            aggs += [F.count(r).alias(f"__rc{i}"), F.min(r).alias(f"__rmin{i}"), F.max(r).alias(f"__rmax{i}"),
-                     F.sum(r).alias(f"__rsum{i}"), F.sum(r * r).alias(f"__rsq{i}"),
-                     F.avg(r).alias(f"__ravg{i}"), F.stddev_pop(r).alias(f"__rsd{i}"),
-                     F.count_if(r >= 0).alias(f"__rnn{i}")]
+            if "numeric" in families:
+                aggs += [F.count(r).alias(f"__rc{i}"), F.min(r).alias(f"__rmin{i}"),
+                         F.max(r).alias(f"__rmax{i}"), F.count_if(r >= 0).alias(f"__rnn{i}")]
+            if "summary" in families:
+                aggs += [F.sum(r).alias(f"__rsum{i}"), F.sum(r * r).alias(f"__rsq{i}"),
+                         F.avg(r).alias(f"__ravg{i}"), F.stddev_pop(r).alias(f"__rsd{i}")]
     gcols = [F.col(f"__g{j}") for j in range(len(group_cols))]
     wide = staged.groupBy(*gcols).agg(*aggs) if gcols else staged.agg(*aggs)
 
@@ -107,31 +123,36 @@ def column_stats(df: DataFrame, group_cols: list[str] | tuple[str, ...] = (),
     entries = []
     for i, c in enumerate(names):
         kind = kinds[c]
-        has_num = kind in ("string", "numeric")
-        get = (lambda a, t, ok: F.col(a).cast(t) if ok else lit_null(t))
+        has_num = kind in ("string", "numeric") and "numeric" in families
+        has_sum = kind in ("string", "numeric") and "summary" in families
+        has_cls = kind == "string" and "classes" in families
+        has_ad = kind != "nested" and "approx" in families
+
+        def get(a, t, ok):
+            return F.col(a).cast(t) if ok else lit_null(t)
         entries.append(F.struct(
             F.lit(c).alias("column"),
             F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
             F.lit(kind).alias("kind"),
             F.col("__n").alias("n"),
             F.col(f"__nn{i}").alias("non_null"),
-            get(f"__ad{i}", "bigint", kind != "nested").alias("approx_distinct"),
-            get(f"__integral{i}", "bigint", kind == "string").alias("n_integral"),
-            get(f"__fractional{i}", "bigint", kind == "string").alias("n_fractional"),
-            get(f"__boolean{i}", "bigint", kind == "string").alias("n_boolean"),
-            get(f"__string{i}", "bigint", kind == "string").alias("n_string"),
+            get(f"__ad{i}", "bigint", has_ad).alias("approx_distinct"),
+            get(f"__integral{i}", "bigint", has_cls).alias("n_integral"),
+            get(f"__fractional{i}", "bigint", has_cls).alias("n_fractional"),
+            get(f"__boolean{i}", "bigint", has_cls).alias("n_boolean"),
+            get(f"__string{i}", "bigint", has_cls).alias("n_string"),
             get(f"__rc{i}", "bigint", has_num).alias("num_count"),
             get(f"__rmin{i}", "double", has_num).alias("num_min"),
             get(f"__rmax{i}", "double", has_num).alias("num_max"),
-            get(f"__rsum{i}", "double", has_num).alias("num_sum"),
-            get(f"__rsq{i}", "double", has_num).alias("num_sum_squares"),
-            get(f"__ravg{i}", "double", has_num).alias("num_mean"),
-            get(f"__rsd{i}", "double", has_num).alias("num_stddev"),
+            get(f"__rsum{i}", "double", has_sum).alias("num_sum"),
+            get(f"__rsq{i}", "double", has_sum).alias("num_sum_squares"),
+            get(f"__ravg{i}", "double", has_sum).alias("num_mean"),
+            get(f"__rsd{i}", "double", has_sum).alias("num_stddev"),
             get(f"__rnn{i}", "bigint", has_num).alias("n_non_negative"),
         ))
     long = wide.select(*[F.col(f"__g{j}").alias(g) for j, g in enumerate(group_cols)],
                        F.inline(F.array(*entries)))
-    detected = F.when(F.col("kind") == "string", P.detected_type(
+    detected = F.when((F.col("kind") == "string") & F.col("n_integral").isNotNull(), P.detected_type(
         F.col("n") - F.col("non_null"), F.col("n_integral"), F.col("n_fractional"),
         F.col("n_boolean"), F.col("n_string")))
     for c in names:
@@ -191,7 +212,7 @@ def profile(df: DataFrame, group_cols: list[str] | tuple[str, ...] = (), columns
     several times by rules, checks and reports.
     """
     group_cols = list(group_cols)
-    stats = cut_lineage(column_stats(df, group_cols, columns, rsd))
+    stats = cut_lineage(column_stats(df, group_cols, columns, rsd, PROFILE_FAMILIES))
     hist_all = cut_lineage(histograms(df, stats, group_cols))
     summary = histogram_summary(hist_all, group_cols)
     prof = stats.join(summary, group_cols + ["column"], "left").withColumn(

@@ -19,7 +19,7 @@ SKETCH_LG_K = 12
 
 def metric_states(df: DataFrame, by: list[str]) -> DataFrame:
     """One state row per (partition, column): rows, non_null and numeric count, sum, min, max, sum of squares."""
-    stats = column_stats(df, by, rsd=0.05)
+    stats = column_stats(df, by, families=frozenset({"numeric", "summary"}))
     return stats.select(
         *by, "column", F.col("n").alias("rows"), "non_null",
         F.coalesce(F.col("num_count"), F.lit(0)).alias("numeric_count"),

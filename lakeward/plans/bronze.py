@@ -112,7 +112,7 @@ def partition_metric_states(spark: SparkSession, root: str) -> DataFrame:
     """Metric states per ingest date and column, stored as a table partitioned by ingest date."""
     out = work_dir(spark, "metric-states")
     states = S.metric_states(_bronze(spark, root), INGEST_DATE)
-    append_partitioned(states, out, INGEST_DATE)
+    append_partitioned(states, out, INGEST_DATE, clustered=True)
     stored = spark.read.parquet(out)
     return stored.select(*INGEST_DATE, "column", "rows", "non_null", "numeric_count", "numeric_sum",
                          "numeric_min", "numeric_max", "sum_squares")
@@ -134,7 +134,7 @@ PARTITION_METRIC_STATES_SQL = _states_sql() + "\nSELECT * FROM states"
 def metric_state_merge(spark: SparkSession, root: str) -> DataFrame:
     """Whole-table metrics merged from the stored per-date states, without reading bronze again."""
     out = work_dir(spark, "metric-states")
-    append_partitioned(S.metric_states(_bronze(spark, root), INGEST_DATE), out, INGEST_DATE)
+    append_partitioned(S.metric_states(_bronze(spark, root), INGEST_DATE), out, INGEST_DATE, clustered=True)
     return S.merge_states(spark.read.parquet(out))
 
 
@@ -152,7 +152,7 @@ METRIC_STATE_MERGE_SQL = _merge_sql()
 def approx_distinct_state_merge(spark: SparkSession, root: str) -> DataFrame:
     """Distinct estimates per column and month and for the whole table, from stored daily sketches."""
     out = work_dir(spark, "distinct-sketches")
-    append_partitioned(S.distinct_sketches(_bronze(spark, root), INGEST_DATE), out, INGEST_DATE)
+    append_partitioned(S.distinct_sketches(_bronze(spark, root), INGEST_DATE), out, INGEST_DATE, clustered=True)
     stored = spark.read.parquet(out)
     monthly = S.merge_sketches(stored, ["year", "month"])
     whole = S.merge_sketches(stored, []).select(F.lit(None).cast("int").alias("year"),

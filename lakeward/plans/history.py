@@ -181,7 +181,7 @@ def run_results_history_read(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for kind, (name, payload) in _PAYLOADS.items():
         table = lake_table(spark, root, name)
-        append_partitioned(table, f"{out}/{RESULT_FOLDERS[kind]}", list(RUN_COLUMNS))
+        append_partitioned(table, f"{out}/{RESULT_FOLDERS[kind]}", list(RUN_COLUMNS), clustered=True)
         schema = T.StructType([table.schema[c] for c in payload])
         back = read_results(spark, out, kind, schema)
         parts.append(back.groupBy(*RUN_COLUMNS).agg(F.count(F.lit(1)).alias("row_count"))

@@ -43,13 +43,13 @@ def string_columns(df: DataFrame) -> list[str]:
 
 def column_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Share of non-null values in each bronze column; empty text counts as present."""
-    stats = column_stats(bronze(spark, root))
+    stats = column_stats(bronze(spark, root), families=frozenset())
     return stats.select("column", "non_null", "completeness")
 
 
 def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog++ estimate (relative standard deviation 0.05) of distinct non-null values per column."""
-    return column_stats(bronze(spark, root)).select("column", "approx_distinct")
+    return column_stats(bronze(spark, root), families=frozenset({"approx"})).select("column", "approx_distinct")
 
 
 def column_distinctness(spark: SparkSession, root: str) -> DataFrame:
@@ -74,14 +74,15 @@ def predicate_compliance(spark: SparkSession, root: str) -> DataFrame:
 def data_type_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Value-class counts of each text column and the column's detected type."""
     df = bronze(spark, root)
-    stats = column_stats(df, columns=string_columns(df))
+    stats = column_stats(df, columns=string_columns(df), families=frozenset({"classes"}))
     return stats.select("column", (F.col("n") - F.col("non_null")).alias("n_null"), "n_integral",
                         "n_fractional", "n_boolean", "n_string", "detected_type")
 
 
 def numeric_summary(spark: SparkSession, root: str) -> DataFrame:
     """Count, min, max, mean, sum and population standard deviation of numeric readings."""
-    stats = column_stats(bronze(spark, root), columns=MEASURE_COLUMNS)
+    stats = column_stats(bronze(spark, root), columns=MEASURE_COLUMNS,
+                         families=frozenset({"numeric", "summary"}))
     return stats.select("column", F.col("num_count").alias("count"), F.col("num_min").alias("min"),
                         F.col("num_max").alias("max"), F.col("num_mean").alias("mean"),
                         F.col("num_sum").alias("sum"), F.col("num_stddev").alias("stddev"))
@@ -261,7 +262,7 @@ def run_quality_per_partition(df: DataFrame, table_id: TableId, root: str,
     }
     for kind, frame in (("suggestion", catalog), ("check", verification), ("metric", analysis)):
         rows = frame.withColumns(runs).select(*payload[kind], *RUN_COLUMNS)
-        append_partitioned(rows, f"{root.rstrip('/')}/{RESULT_FOLDERS[kind]}", list(RUN_COLUMNS))
+        append_partitioned(rows, f"{root.rstrip('/')}/{RESULT_FOLDERS[kind]}", list(RUN_COLUMNS), clustered=True)
     return verification.select(date.alias("ingest_date"), *payload["check"])
 
 

@@ -33,14 +33,27 @@ def write_bronze(stream: DataFrame, root: str, checkpoint: str, trigger: dict |
 
 
 def write_results(df: DataFrame, root: str, kind: str, table_id: TableId, run_ts: datetime) -> None:
-    """Append one run's results under ``<kind folder>/team=/dataset=/table=/year=/month=/day=/hour=/min=``."""
-    out = df.withColumns(run_columns(table_id, run_ts))
+    """Append one run's results under ``<kind folder>/team=/dataset=/table=/year=/month=/day=/hour=/min=``.
+
+    One run's results hold a few rows per column of the checked table, so they
+    are written as one file.
+    """
+    out = df.withColumns(run_columns(table_id, run_ts)).coalesce(1)
     (out.write.mode("append").partitionBy(*RUN_COLUMNS)
      .parquet(f"{root.rstrip('/')}/{RESULT_FOLDERS[kind]}"))
 
 
-def append_partitioned(df: DataFrame, path: str, partition_by: list[str], max_records_per_file: int | None = None) -> None:
-    """Append ``df`` as Parquet partitioned by ``partition_by``; a failed write fails the job."""
+def append_partitioned(df: DataFrame, path: str, partition_by: list[str], max_records_per_file: int | None = None,
+                       clustered: bool = False) -> None:
+    """Append ``df`` as Parquet partitioned by ``partition_by``; a failed write fails the job.
+
+    ``clustered`` first gathers each partition's rows in one task, so a small
+    result table (metric states, run results) gets one file per partition
+    instead of one per task and partition.  Large tables leave it off, so a
+    big partition is still written by many tasks.
+    """
+    if clustered and partition_by:
+        df = df.repartition(*partition_by)
     writer = df.write.mode("append")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
