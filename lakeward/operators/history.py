@@ -28,7 +28,7 @@ def newest_runs(results: DataFrame) -> DataFrame:
 
 def previous_runs(results: DataFrame, newest: DataFrame) -> DataFrame:
     """(identity, run_no) of the run before each identity's newest one, where it exists."""
-    runs = with_run_number(results).select(*ID, "run_no")
+    runs = with_run_number(results).select(*ID, "run_no").distinct()
     earlier = runs.join(newest.withColumnRenamed("run_no", "newest_no"), ID).where(
         F.col("run_no") < F.col("newest_no"))
     return earlier.groupBy(*ID).agg(F.max("run_no").alias("run_no"))

@@ -297,6 +297,18 @@ def stream_feed_counts(spark: SparkSession, root: str) -> DataFrame:
     return R.latest_snapshot(spark, f"{base}/counts")
 
 
+STREAM_FEED_COUNTS_SQL = """
+WITH r AS (SELECT stream_name, CAST(timezone('UTC', approximate_arrival_ts) AS DATE) AS arrival_date,
+                  try(decode(data)) AS text FROM stream_records)
+SELECT stream_name, arrival_date, count(*) AS records,
+       count(*) FILTER (WHERE text IS NOT NULL AND json_valid(text)
+                        AND CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' ELSE false END) AS json_objects,
+       count(*) FILTER (WHERE text IS NULL) AS invalid_utf8,
+       count(*) FILTER (WHERE text IS NOT NULL AND NOT (json_valid(text)
+                        AND CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' ELSE false END)) AS other
+FROM r GROUP BY ALL"""
+
+
 def stream_payload_parse(spark: SparkSession, root: str) -> DataFrame:
     """Daily-cases stream payloads decoded and parsed straight into the bronze layout."""
     base = work_dir(spark, "stream-parse")

@@ -84,3 +84,55 @@ def _batches(rows):
     for r in rows:
         out.setdefault((r.file_key, r.batch_id), []).append(r)
     return out
+
+
+def test_stream_feed_counts_match_sql(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    assert_same(i.stream_feed_counts(spark, root), duck(root), i.STREAM_FEED_COUNTS_SQL)
+
+
+def test_feed_counts_resume_without_double_counting(spark, data_dir, tmp_path):
+    from lakeward.sources.streams import ENVELOPE_SCHEMA, read_records
+    from lakeward.streaming import records as R
+    from lakeward.streaming.runner import run_to_end
+    from pyspark.sql import functions as F
+    root = f"{data_dir}/sf0.01"
+    recs = spark.read.parquet(f"{root}/stream_records.parquet").select(*ENVELOPE_SCHEMA.fieldNames())
+    source, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    first = recs.where(F.month("approximate_arrival_ts") <= 6)
+    first.write.parquet(source, mode="append")
+    run_to_end(R.count_payload_kinds(read_records(spark, source), out, ckpt))
+    recs.subtract(first).write.parquet(source, mode="append")
+    run_to_end(R.count_payload_kinds(read_records(spark, source), out, ckpt))
+    run_to_end(R.count_payload_kinds(read_records(spark, source), out, ckpt))
+    got = R.latest_snapshot(spark, out)
+    assert_same(got, duck(root), i.STREAM_FEED_COUNTS_SQL)
+
+
+def test_stream_parse_decodes_like_python(spark, data_dir):
+    import json
+    root = f"{data_dir}/sf0.01"
+    got = {r.sequence_number: r for r in i.stream_payload_parse(spark, root).collect()}
+    src = spark.read.parquet(f"{root}/stream_records.parquet").where("stream_name = 'dailycases-stream'").collect()
+    assert len(got) == len(src)
+    for rec in src:
+        text = bytes(rec.data).decode("utf-8", "replace")
+        try:
+            obj = json.loads(text)
+        except ValueError:
+            obj = None
+        row = got[rec.sequence_number]
+        for k in DAILYCASES_HEADER:
+            if not isinstance(obj, dict):
+                assert row[k] is None
+            elif obj.get(k) is None:
+                assert row[k] is None
+            elif isinstance(obj[k], str):
+                assert row[k] == obj[k]
+
+
+def test_payload_schema_all_dailycases(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    got = {r.field: r.data_type for r in i.payload_schema_all(spark, root, feed="dailycases").collect()}
+    assert {k: v for k, v in got.items() if k != "null"} == {k: "STRING" for k in DAILYCASES_HEADER}
+    assert got.get("null", "ARRAY<STRING>") == "ARRAY<STRING>"
