@@ -38,8 +38,11 @@ def run_columns(table_id: TableId, run_ts: datetime) -> dict[str, Column]:
 
 
 def run_number() -> Column:
-    """Sortable number of a run's time, comparing the parts as integers so padding does not matter."""
-    y, mo, d, h, mi = (F.col(c).cast("bigint") for c in TIME_COLUMNS)
+    """Sortable number of a run's time, comparing the parts as integers so padding does not matter.
+
+    A run part that is not a number gives a null run number, so such a row never counts as newest.
+    """
+    y, mo, d, h, mi = (F.col(c).try_cast("bigint") for c in TIME_COLUMNS)
     return y * 100000000 + mo * 1000000 + d * 10000 + h * 100 + mi
 
 
