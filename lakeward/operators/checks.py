@@ -97,6 +97,15 @@ class Check:
     constraints: tuple[Constraint, ...] = ()
 
 
+def required_metrics(checks: list[Check]) -> list[tuple[str, str]]:
+    """(instance, metric name) pairs the checks need, each once, in first-use order."""
+    seen: dict[tuple[str, str], None] = {}
+    for check in checks:
+        for k in check.constraints:
+            seen.setdefault((k.metric_instance(), k.metric_name()), None)
+    return list(seen)
+
+
 def constraints_from_rows(rows) -> list[Constraint]:
     """Constraints from collected suggestion rows (column, rule, bound, data_type, values)."""
     return [Constraint(r["column"], r["rule"], r["bound"], r["data_type"],

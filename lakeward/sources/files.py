@@ -37,6 +37,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "data")
 
 
+def read_payloads(spark: SparkSession, path: str, format: str | None = None) -> DataFrame:
+    """Payloads of a source file in column ``data``: CSV rows as JSON objects, other files line by line.
+
+    The format is ``csv`` or ``text``; without it, a path ending in ``.csv``
+    (any case) is read as CSV.  An empty file gives no rows.
+    """
+    fmt = format or ("csv" if path.lower().endswith(".csv") else "text")
+    if fmt == "csv":
+        rows = read_csv(spark, path)
+        return rows.select(F.to_json(F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in rows.columns]),
+                                     {"ignoreNullFields": "false"}).alias("data"))
+    return read_lines(spark, path)
+
+
 def read_raw(spark: SparkSession, root: str, feed: str | None = None) -> DataFrame:
     """The raw zone under ``root``; with ``feed`` only that feed's partition is read.
 

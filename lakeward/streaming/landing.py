@@ -27,6 +27,11 @@ def stamp_ingest_date(df: DataFrame, as_of: date | Column | None = None) -> Data
     return df.withColumns({"year": F.year(d), "month": F.month(d), "day": F.dayofmonth(d)})
 
 
+def tag_feed(df: DataFrame, feed: str, name: str = "feed") -> DataFrame:
+    """Add a constant feed tag column."""
+    return df.withColumn(name, F.lit(feed))
+
+
 def decode_payload(records: DataFrame, col: str = "data") -> DataFrame:
     """Keep only the payload, bytes decoded as UTF-8; invalid bytes become U+FFFD and never fail."""
     return records.select(decode_utf8(F.col(col)).alias("data"))
@@ -36,7 +41,7 @@ def raw_rows(records: DataFrame, stream_name: str | None, feed: str, as_of=None)
     """Records of ``stream_name`` as raw-zone rows (data, feed, year, month, day); batch or stream."""
     if stream_name is not None:
         records = records.where(F.col("stream_name") == stream_name)
-    rows = decode_payload(records).withColumn("feed", F.lit(feed))
+    rows = tag_feed(decode_payload(records), feed)
     return stamp_ingest_date(rows, as_of).select("data", "feed", "year", "month", "day")
 
 

@@ -101,3 +101,24 @@ def test_schema_merge_over_all_records(spark):
     got = {r.field: r.data_type for r in payload_schema(spark.createDataFrame(rows, "data string")).collect()}
     assert got == {"n": "BIGINT", "f": "DOUBLE", "s": "STRING", "o": "STRUCT<j: STRING, k: BIGINT>",
                    "z": "STRING", "m": "STRING", "extra": "ARRAY<BIGINT>"}
+
+
+def test_read_payloads_dispatch(spark, tmp_path):
+    import json
+    from lakeward.sources.files import read_payloads
+    csv_path = tmp_path / "feed.CSV"
+    csv_path.write_text('id,name,n\n1,"a,b",\n2,"say ""hi""",5\n')
+    txt_path = tmp_path / "feed.txt"
+    txt_path.write_text('{"x": 1}\nfree text\n')
+    rows = [json.loads(r.data) for r in read_payloads(spark, str(csv_path)).collect()]
+    assert rows == [{"id": "1", "name": "a,b", "n": None}, {"id": "2", "name": 'say "hi"', "n": "5"}]
+    assert [r.data for r in read_payloads(spark, str(txt_path)).collect()] == ['{"x": 1}', "free text"]
+    empty = tmp_path / "empty.csv"
+    empty.write_text("")
+    assert read_payloads(spark, str(empty), "text").count() == 0
+
+
+def test_required_metrics_deduplicated():
+    k = C.Constraint("a", "complete")
+    check = C.Check(constraints=(k, C.Constraint("a", "retain_completeness", bound=0.5), k))
+    assert C.required_metrics([check]) == [("a", "Completeness")]
