@@ -14,7 +14,7 @@ from lakeward.operators import metrics as M
 from lakeward.operators.profile import col, column_stats, profile
 from lakeward.operators import suggest as S
 from lakeward.operators.history import latest_run
-from lakeward.session import lake_table, work_dir
+from lakeward.session import cut_lineage, lake_table, work_dir
 from lakeward.sources.files import RESULT_FOLDERS
 from lakeward.sources.sinks import append_partitioned, write_results
 
@@ -110,8 +110,14 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- suggestions
 
 def _suggestions(df: DataFrame, group_cols=()) -> tuple[DataFrame, DataFrame]:
+    """Suggestions and profile of ``df``.
+
+    Whole-table suggestions (at most six per column) are read by several
+    writers, so they are materialised once in one partition.
+    """
     prof, hist = profile(df, group_cols)
-    return S.suggest(prof, hist, group_cols), prof
+    sugg = S.suggest(prof, hist, group_cols)
+    return (sugg if group_cols else cut_lineage(sugg.coalesce(1))), prof
 
 
 def suggest_constraints(spark: SparkSession, root: str) -> DataFrame:
