@@ -209,3 +209,78 @@ SELECT DISTINCT 'Column' AS entity,
 FROM st WHERE metric IS NOT NULL
 UNION ALL
 SELECT 'Dataset', '*', 'Size', count(*) FROM bronze_cases"""
+
+
+# Stored enabled constraints of the newest epi/surveillance/dailycases suggestion run, verified on bronze_cases.
+_STR = '"((?:[^"\\\\]|\\\\.)*)"'
+QUALITY_RUN_WITH_STORED_CHECKS_SQL = f"""
+WITH runs AS (
+  SELECT *, CAST(year AS BIGINT) * 100000000 + CAST(month AS BIGINT) * 1000000 + CAST(day AS BIGINT) * 10000
+            + CAST(hour AS BIGINT) * 100 + CAST("min" AS BIGINT) AS run_no
+  FROM suggestion_history WHERE team = 'epi' AND dataset = 'surveillance' AND "table" = 'dailycases'),
+stored AS (
+  SELECT DISTINCT suggestion_hash_key, constraint_code FROM runs
+  WHERE run_no = (SELECT max(run_no) FROM runs) AND enable = 'Y'),
+parsed AS (
+  SELECT *,
+    regexp_replace(regexp_extract(constraint_code, '^\\.\\w+\\({_STR}', 1), '\\\\(.)', '\\1', 'g') AS col,
+    CASE WHEN constraint_code LIKE '.isComplete(%' THEN 'complete'
+         WHEN constraint_code LIKE '.hasCompleteness(%' THEN 'retain_completeness'
+         WHEN constraint_code LIKE '.hasDataType(%' THEN 'retain_type'
+         WHEN constraint_code LIKE '.isNonNegative(%' THEN 'non_negative'
+         WHEN constraint_code LIKE '.isContainedIn(%' THEN 'range' END AS rule,
+    TRY_CAST(NULLIF(regexp_extract(constraint_code, '_ >= ([0-9.eE+-]+)', 1), '') AS DOUBLE) AS bound,
+    regexp_extract(constraint_code, 'ConstrainableDataTypes\\.(\\w+)', 1) AS dtype,
+    list_transform(list_slice(regexp_extract_all(regexp_replace(constraint_code, '_ >= .*$', ''), '{_STR}', 1), 2, NULL),
+                   lambda x: regexp_replace(x, '\\\\(.)', '\\1', 'g')) AS vals
+  FROM stored),
+{_FULL_C},
+m AS (
+  SELECT p.suggestion_hash_key, p.constraint_code, p.col, p.rule, p.bound,
+    CASE
+      WHEN p.rule IN ('complete', 'retain_completeness') THEN count(f.v) / count(*)
+      WHEN p.rule = 'retain_type' THEN CASE WHEN count(f.v) = 0 THEN NULL ELSE count(*) FILTER (WHERE f.v IS NOT NULL AND (
+          (p.dtype = 'Integral' AND f.k = 'integral') OR (p.dtype = 'Fractional' AND f.k IN ('integral', 'fractional'))
+          OR (p.dtype = 'Boolean' AND f.k = 'boolean'))) / count(f.v) END
+      WHEN p.rule = 'range' THEN count(*) FILTER (WHERE f.v IS NULL OR list_contains(p.vals, f.v)) / count(*)
+      ELSE count(*) FILTER (WHERE f.v IS NULL OR f.r >= 0) / count(*)
+    END AS metric
+  FROM parsed p JOIN full_c f ON f."column" = p.col
+  GROUP BY p.suggestion_hash_key, p.constraint_code, p.col, p.rule, p.bound)
+SELECT p.suggestion_hash_key, p.constraint_code, p.col AS "column", m.metric,
+  CASE WHEN m.metric IS NOT NULL AND (
+         (p.rule IN ('retain_completeness') OR (p.rule = 'range' AND p.bound IS NOT NULL)) AND m.metric >= p.bound
+         OR NOT (p.rule IN ('retain_completeness') OR (p.rule = 'range' AND p.bound IS NOT NULL)) AND m.metric = 1)
+       THEN 'Success' ELSE 'Failure' END AS constraint_status
+FROM parsed p LEFT JOIN m USING (suggestion_hash_key, constraint_code)
+"""
+
+_SCALA = "'\"' || replace(replace({x}, '\\', '\\\\'), '\"', '\\\"') || '\"'"
+_HINT = "', _ >= ' || printf('%.2f', bound) || ', Some(\"It should be above ' || printf('%.2f', bound) || '!\"))'"
+_ARRAY = "'Array(' || array_to_string(list_transform(vals, lambda v: " + _SCALA.format(x="v") + "), ', ') || ')'"
+_LISTED = "array_to_string(list_transform(vals, lambda v: '''' || v || ''''), ', ')"
+
+# The numbered catalog of the bronze table's suggestions under identity epi/surveillance/dailycases.
+SUGGESTION_CATALOG_SQL = "WITH " + suggestions_cte("bronze_cases") + f""",
+t AS (SELECT *, {_SCALA.format(x='"column"')} AS c, '''' || "column" || '''' AS cq,
+             row_number() OVER (ORDER BY "column" COLLATE "binary", rule_order) AS num FROM s)
+SELECT "column",
+  CASE rule
+    WHEN 'complete' THEN cq || ' is not null'
+    WHEN 'retain_completeness' THEN cq || ' has less than ' || CAST(CAST(round((1 - bound) * 100) AS INTEGER) AS VARCHAR)
+                                     || '% missing values'
+    WHEN 'retain_type' THEN cq || ' has type ' || data_type
+    WHEN 'categorical_range' THEN cq || ' has value range ' || {_LISTED}
+    WHEN 'fractional_categorical_range' THEN cq || ' has value range ' || {_LISTED} || ' for at least '
+                                              || printf('%.1f', bound * 100) || '% of values'
+    ELSE cq || ' has no negative values' END AS "constraint",
+  CASE rule
+    WHEN 'complete' THEN '.isComplete(' || c || ')'
+    WHEN 'retain_completeness' THEN '.hasCompleteness(' || c || {_HINT}
+    WHEN 'retain_type' THEN '.hasDataType(' || c || ', ConstrainableDataTypes.' || data_type || ')'
+    WHEN 'categorical_range' THEN '.isContainedIn(' || c || ', ' || {_ARRAY} || ')'
+    WHEN 'fractional_categorical_range' THEN '.isContainedIn(' || c || ', ' || {_ARRAY} || {_HINT}
+    ELSE '.isNonNegative(' || c || ')' END AS constraint_code,
+  '##epi##surveillance##dailycases##' || "column" || '##' || CAST(num AS VARCHAR) AS suggestion_hash_key,
+  'Y' AS enable, 'epi-surveillance-dailycases' AS table_hash_key
+FROM t"""

@@ -36,11 +36,15 @@ def lake_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in a new shared folder and read it back.
 
-    Used where a result is read more than once or must stay identical when
-    recomputed after an executor loss.
+    Used where a result is read more than once or must stay identical if part
+    of the job is recomputed after an executor loss.  Unlike an eager
+    ``checkpoint()`` of an unpersisted plan, which runs the plan once to count
+    and again to save, this computes ``df`` exactly once.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -21,6 +21,8 @@ CASES = [
     (q.verify_constraints, sql.VERIFY_CONSTRAINTS_SQL),
     (q.verify_new_partitions, sql.VERIFY_NEW_PARTITIONS_SQL),
     (q.analyze_metrics, sql.ANALYZE_METRICS_SQL),
+    (q.quality_run_with_stored_checks, sql.QUALITY_RUN_WITH_STORED_CHECKS_SQL),
+    (q.suggestion_catalog, sql.SUGGESTION_CATALOG_SQL),
 ]
 
 
