@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeward.functions import patterns as P
@@ -107,6 +107,23 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
                        "detected_type", "has_histogram")
 
 
+def profile_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month change of each bronze column's completeness and detected type.
+
+    Profiles are computed per ingest month in one grouped scan; each month is
+    compared with the column's previous month present.  The window holds one
+    row per month and column, however many rows the table has.
+    """
+    stats = column_stats(bronze(spark, root), ["year", "month"], families=frozenset({"classes"}))
+    w = Window.partitionBy("column").orderBy("year", "month")
+    prev_c, prev_t = F.lag("completeness").over(w), F.lag("detected_type").over(w)
+    return stats.select(
+        "year", "month", "column", F.col("n").alias("rows"), "non_null", "completeness", "detected_type",
+        prev_c.alias("previous_completeness"), (F.col("completeness") - prev_c).alias("completeness_change"),
+        prev_t.alias("previous_detected_type"),
+        F.when(prev_t.isNotNull(), F.col("detected_type") != prev_t).alias("type_changed"))
+
+
 # ---------------------------------------------------------------- suggestions
 
 def _suggestions(df: DataFrame, group_cols=()) -> tuple[DataFrame, DataFrame]:

@@ -284,3 +284,11 @@ SELECT "column",
   '##epi##surveillance##dailycases##' || "column" || '##' || CAST(num AS VARCHAR) AS suggestion_hash_key,
   'Y' AS enable, 'epi-surveillance-dailycases' AS table_hash_key
 FROM t"""
+
+
+PROFILE_DRIFT_SQL = "WITH " + profile_cte("bronze_cases", "year, month") + """
+SELECT year, month, "column", n AS "rows", nn AS non_null, completeness, detected,
+       lag(completeness) OVER w AS previous_completeness, completeness - lag(completeness) OVER w AS completeness_change,
+       lag(detected) OVER w AS previous_detected_type,
+       CASE WHEN lag(detected) OVER w IS NULL THEN NULL ELSE detected <> lag(detected) OVER w END AS type_changed
+FROM d WINDOW w AS (PARTITION BY "column" ORDER BY year, month)"""

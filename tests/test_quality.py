@@ -23,6 +23,7 @@ CASES = [
     (q.analyze_metrics, sql.ANALYZE_METRICS_SQL),
     (q.quality_run_with_stored_checks, sql.QUALITY_RUN_WITH_STORED_CHECKS_SQL),
     (q.suggestion_catalog, sql.SUGGESTION_CATALOG_SQL),
+    (q.profile_drift, sql.PROFILE_DRIFT_SQL),
 ]
 
 
