@@ -122,3 +122,26 @@ def test_required_metrics_deduplicated():
     k = C.Constraint("a", "complete")
     check = C.Check(constraints=(k, C.Constraint("a", "retain_completeness", bound=0.5), k))
     assert C.required_metrics([check]) == [("a", "Completeness")]
+
+
+def test_publish_empty_source_gives_no_records(spark, tmp_path):
+    from lakeward.plans.ingest import publish_lines
+    empty = spark.createDataFrame([], "file_key string, line_no bigint, line string")
+    out = publish_lines(empty, str(tmp_path / "records"))
+    assert out.count() == 0
+
+
+def test_publish_skips_header_and_blank_lines(spark, tmp_path):
+    import json
+    from lakeward.plans.ingest import publish_lines
+    # Made-up source lines: a CSV file behind a byte-order mark with CRLF endings, and a text file.
+    lines = [("in/a.CSV", 1, "﻿id,name\r"), ("in/a.CSV", 2, "1,x\r"), ("in/a.CSV", 3, "\r"),
+             ("in/a.CSV", 4, "id,name"), ("in/a.CSV", 5, "2"), ("in/b.txt", 1, "free text"), ("in/b.txt", 2, "")]
+    df = spark.createDataFrame(lines, "file_key string, line_no bigint, line string")
+    out = {(r.file_key, r.line_no): r for r in publish_lines(df, str(tmp_path / "records")).collect()}
+    assert sorted(out) == [("in/a.CSV", 2), ("in/a.CSV", 4), ("in/a.CSV", 5), ("in/b.txt", 1)]
+    assert json.loads(bytes(out[("in/a.CSV", 2)].data)) == {"id": "1", "name": "x"}
+    assert json.loads(bytes(out[("in/a.CSV", 4)].data)) == {"id": "id", "name": "name"}
+    assert json.loads(bytes(out[("in/a.CSV", 5)].data)) == {"id": "2", "name": None}
+    assert bytes(out[("in/b.txt", 1)].data) == b"free text"
+    assert [out[k].batch_id for k in sorted(out)] == [0, 0, 0, 0]
