@@ -207,9 +207,9 @@ def profile(df: DataFrame, group_cols: list[str] | tuple[str, ...] = (), columns
             rsd: float = DEFAULT_RSD) -> tuple[DataFrame, DataFrame]:
     """Profile every column: (profile rows, exact histograms of histogram columns).
 
-    Two scans of ``df`` whatever the number of columns.  Both results are
-    materialised in the shared checkpoint folder, as they are small and read
-    several times by rules, checks and reports.
+    Two scans of ``df`` whatever the number of columns.  The statistics and
+    histograms are small and read several times by rules, checks and reports,
+    so each is written once to the shared folder; the profile is their join.
     """
     group_cols = list(group_cols)
     stats = cut_lineage(column_stats(df, group_cols, columns, rsd, PROFILE_FAMILIES))
@@ -219,7 +219,6 @@ def profile(df: DataFrame, group_cols: list[str] | tuple[str, ...] = (), columns
         "has_histogram",
         F.coalesce(F.col("distinct_values") <= HISTOGRAM_LIMIT, F.lit(False))
         & (F.col("approx_distinct") <= HISTOGRAM_CANDIDATE_LIMIT))
-    prof = cut_lineage(prof)
     keep = prof.where("has_histogram").select(*group_cols, "column")
     hist = hist_all.join(keep, group_cols + ["column"], "left_semi")
     return prof, hist
