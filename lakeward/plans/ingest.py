@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from lakeward.functions.json import is_json_object, object_entries, variant_type_to_ddl
 from lakeward.operators import lines as L
-from lakeward.session import cut_lineage, lake_table, work_dir
+from lakeward.session import lake_table, work_dir
 from lakeward.sources.files import read_raw
 from lakeward.sources.sinks import append_partitioned
 from lakeward.sources.streams import read_records
@@ -186,7 +186,8 @@ def quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Daily-cases raw rows split into bronze and a quarantine table; returns the quarantine."""
     out = work_dir(spark, "quarantine")
     raw = _raw(spark, root).where(F.col("feed") == DAILYCASES_FEED)
-    split = cut_lineage(split_quarantine(raw, L.DAILYCASES_HEADER))
+    # The reason is deterministic, so each output reads the feed itself rather than a full intermediate copy.
+    split = split_quarantine(raw, L.DAILYCASES_HEADER)
     bad = split.where(F.col("reason").isNotNull()).select("data", "year", "month", "day", "reason")
     good = split.where(F.col("reason").isNull())
     append_partitioned(bad, f"{out}/quarantine", [])
@@ -194,6 +195,17 @@ def quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+_HEADER_MATCH_SQL = " AND ".join(
+    f"json_extract_string(data, '$.\"{k}\"') = '{k}'" for k in L.DAILYCASES_HEADER)
+QUARANTINE_BAD_PAYLOADS_SQL = f"""
+SELECT data, year, month, day, reason FROM (
+  SELECT data, year, month, day,
+         CASE WHEN NOT ({_IS_OBJECT_SQL}) THEN 'not_object'
+              WHEN coalesce({_HEADER_MATCH_SQL}, false) THEN 'header' END AS reason
+  FROM raw_zone WHERE feed = 'dailycases')
+WHERE reason IS NOT NULL"""
+
+
 def payload_field_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and top-level key: parseable payloads, payloads holding the key non-null, and the share."""
     raw = _raw(spark, root).select("feed", object_entries(F.col("data")).alias("e")).where(F.col("e").isNotNull())

@@ -7,11 +7,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeward.functions import patterns as P
 from lakeward.functions.runs import RUN_COLUMNS, TableId, run_columns
 from lakeward.operators import checks as C
 from lakeward.operators import metrics as M
-from lakeward.operators.profile import col, column_stats, profile
+from lakeward.operators.profile import column_stats, profile
 from lakeward.operators import suggest as S
 from lakeward.operators.history import latest_run
 from lakeward.session import cut_lineage, lake_table, work_dir

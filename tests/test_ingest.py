@@ -17,6 +17,7 @@ CASES = [
     (i.malformed_payload_share, i.MALFORMED_PAYLOAD_SHARE_SQL),
     (i.payload_field_coverage, i.PAYLOAD_FIELD_COVERAGE_SQL),
     (i.shard_record_counts, i.SHARD_RECORD_COUNTS_SQL),
+    (i.quarantine_bad_payloads, i.QUARANTINE_BAD_PAYLOADS_SQL),
     (b.table_sizes, b.TABLE_SIZES_SQL),
     (b.hot_area_quality_by_day, b.HOT_AREA_QUALITY_BY_DAY_SQL),
     (b.report_lag_distribution, b.REPORT_LAG_DISTRIBUTION_SQL),
