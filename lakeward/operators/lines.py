@@ -107,11 +107,17 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return first.select("file_key", csv_fields(clean_line(F.col("line"))).alias("__header"))
 
 
-def _join_headers(data: DataFrame, headers: DataFrame) -> DataFrame:
-    """Attach each file's header; broadcast only when the number of files is known to be small."""
-    if headers.count() <= BROADCAST_HEADERS_MAX:
-        headers = F.broadcast(headers)
-    return data.join(headers, "file_key", "left")
+def join_per_file(data: DataFrame, per_file: DataFrame, how: str = "left") -> DataFrame:
+    """Join one-row-per-file values onto lines or records by ``file_key``.
+
+    One file may hold half of all lines, so a shuffle join on the file key
+    would put half the data in one task.  The per-file side is broadcast when
+    its counted size is within ``BROADCAST_HEADERS_MAX`` files; beyond that
+    the shuffle join relies on adaptive execution to split the hot file.
+    """
+    if per_file.count() <= BROADCAST_HEADERS_MAX:
+        per_file = F.broadcast(per_file)
+    return data.join(per_file, "file_key", how)
 
 
 def payload_records(lines: DataFrame, header: list[str] | None = None) -> DataFrame:
@@ -126,7 +132,7 @@ def payload_records(lines: DataFrame, header: list[str] | None = None) -> DataFr
     data = (lines.select("file_key", "line_no", csv.alias("__csv"), clean.alias("__clean"))
             .where((F.col("__clean") != "") & ~(F.col("__csv") & (F.col("line_no") == 1))))
     if header is None:
-        data = _join_headers(data, file_headers(lines))
+        data = join_per_file(data, file_headers(lines))
     else:
         data = data.withColumn("__header", F.array(*[F.lit(h) for h in header]))
     fields = csv_fields(F.col("__clean"))

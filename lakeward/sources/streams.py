@@ -32,6 +32,6 @@ def read_records(spark: SparkSession, path: str | None = None, format: str = "pa
     return reader.load(path) if path is not None else reader.load()
 
 
-def stream_raw(spark: SparkSession, root: str, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
+def stream_raw(spark: SparkSession, root: str, schema: T.StructType = RAW_SCHEMA, **options) -> DataFrame:
     """New raw-zone JSON files under a fixed schema, through the zone's commit log."""
-    return spark.readStream.schema(schema).json(root)
+    return spark.readStream.schema(schema).options(**options).json(root)

@@ -100,7 +100,9 @@ def fixed_schema(spark: SparkSession, raw_root: str, feed: str, checkpoint: str,
     if stored is not None:
         return stored
     if schema is None:
-        schema = infer_payload_schema(read_raw(spark, raw_root, feed), order_by=["year", "month", "day", "data"])
+        # Any one object record will do: the schema is stored on this first run and reused on every restart,
+        # so an unordered pick (which stops reading at the first match) keeps restarts repeatable.
+        schema = infer_payload_schema(read_raw(spark, raw_root, feed))
     schema = sorted_schema(schema)
     check_no_date_fields(schema)
     spark.createDataFrame([(json.dumps(schema.jsonValue()),)], "value string").coalesce(1) \
@@ -110,8 +112,11 @@ def fixed_schema(spark: SparkSession, raw_root: str, feed: str, checkpoint: str,
 
 def build_bronze(spark: SparkSession, raw_root: str, feed: str, root: str, checkpoint: str,
                  schema: T.StructType | None = None, as_of=None, trigger: dict | None = None,
-                 format: str = "parquet") -> StreamingQuery:
-    """Start the bronze stream for ``feed``: parse, flatten, stamp, append partitioned by ingest date."""
+                 format: str = "parquet", **source_options) -> StreamingQuery:
+    """Start the bronze stream for ``feed``: parse, flatten, stamp, append partitioned by ingest date.
+
+    ``source_options`` go to the raw-zone file source, e.g. ``maxFilesPerTrigger`` to bound micro-batches.
+    """
     payload_schema = fixed_schema(spark, raw_root, feed, checkpoint, schema)
-    raw = stream_raw(spark, raw_root).where(F.col("feed") == feed)
+    raw = stream_raw(spark, raw_root, **source_options).where(F.col("feed") == feed)
     return write_bronze(bronze_rows(raw, payload_schema, as_of), root, f"{checkpoint}/query", trigger, format)

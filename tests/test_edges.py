@@ -145,3 +145,40 @@ def test_publish_skips_header_and_blank_lines(spark, tmp_path):
     assert json.loads(bytes(out[("in/a.CSV", 5)].data)) == {"id": "2", "name": None}
     assert bytes(out[("in/b.txt", 1)].data) == b"free text"
     assert [out[k].batch_id for k in sorted(out)] == [0, 0, 0, 0]
+
+
+def _raw_zone(spark, base, rows):
+    from lakeward.sources.files import RAW_SCHEMA
+    from lakeward.sources.sinks import write_raw
+    from lakeward.streaming.runner import run_to_end
+    src = f"{base}/src"
+    spark.createDataFrame(rows, RAW_SCHEMA).write.mode("append").parquet(src)
+    run_to_end(write_raw(spark.readStream.schema(RAW_SCHEMA).parquet(src), f"{base}/raw", f"{base}/raw-ckpt"))
+    return f"{base}/raw"
+
+
+def test_bronze_infers_once_and_keeps_schema_on_restart(spark, tmp_path):
+    from lakeward.streaming.bronze import build_bronze
+    from lakeward.streaming.runner import run_to_end
+    base = str(tmp_path)
+    # Made-up payloads of one feed; another feed's rows must not reach bronze.
+    rows = [('{"b": "x", "a": "1"}', "f", 2021, 1, 1), ("{bad", "f", 2021, 1, 1), ('{"z": 1}', "g", 2021, 1, 1)]
+    raw = _raw_zone(spark, base, rows)
+    run_to_end(build_bronze(spark, raw, "f", f"{base}/bronze", f"{base}/ckpt", as_of=date(2021, 2, 3)))
+    first = spark.read.parquet(f"{base}/bronze")
+    assert first.columns == ["a", "b", "year", "month", "day"]
+    assert sorted(map(tuple, first.collect()), key=repr) == sorted(
+        [("1", "x", 2021, 2, 3), (None, None, 2021, 2, 3)], key=repr)
+    _raw_zone(spark, base, [('{"a": "2", "c": "new"}', "f", 2021, 1, 2)])
+    run_to_end(build_bronze(spark, raw, "f", f"{base}/bronze", f"{base}/ckpt", as_of=date(2021, 2, 3)))
+    again = spark.read.parquet(f"{base}/bronze")
+    assert again.columns == ["a", "b", "year", "month", "day"]
+    assert again.count() == 3
+
+
+def test_bronze_rejects_date_named_payload_fields(spark, tmp_path):
+    from lakeward.streaming.bronze import build_bronze
+    base = str(tmp_path)
+    raw = _raw_zone(spark, base, [('{"Year": "2020", "a": "1"}', "f", 2021, 1, 1)])
+    with pytest.raises(ValueError, match="collide"):
+        build_bronze(spark, raw, "f", f"{base}/bronze", f"{base}/ckpt")
