@@ -94,3 +94,17 @@ def test_typed_testing_bronze_matches_model(spark, data_dir, folder):
         want.append(m[0] if m is not None else [None] * len(names))
     got = sorted((_row(r, names) for r in out.collect()), key=repr)
     assert got == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rows_to_json_round_trip(spark, data_dir, folder):
+    from pyspark.sql import functions as F
+
+    from lakeward.plans.bronze import rows_to_json_payloads
+    root = f"{data_dir}/{folder}"
+    table = spark.read.parquet(f"{root}/bronze_cases.parquet")
+    payloads = rows_to_json_payloads(spark, root)
+    back = payloads.select(F.from_json("data", table.schema).alias("r")).select("r.*")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, table.collect()), key=repr)
+    first = json.loads(payloads.first().data)
+    assert list(first) == table.columns
