@@ -11,8 +11,9 @@ The candidate limit is exact for the histogram decision: Spark's HyperLogLog++
 at relative standard deviation 0.05 has 512 registers and, below its switch
 point, returns the linear-counting estimate ``512 * ln(512 / empty)``.  A column
 with at most 120 distinct values leaves at least 392 registers empty, so its
-estimate is at most 137 and it is always a candidate.  The limit of 120 is then
-applied to exact counts.
+estimate is at most 137 and it is always a candidate.  Smaller deviations mean
+more registers and smaller estimates, so :func:`profile` accepts any deviation
+up to 0.05.  The limit of 120 is then applied to exact counts.
 """
 
 from __future__ import annotations
@@ -211,6 +212,8 @@ def profile(df: DataFrame, group_cols: list[str] | tuple[str, ...] = (), columns
     histograms are small and read several times by rules, checks and reports,
     so each is written once to the shared folder; the profile is their join.
     """
+    if rsd > DEFAULT_RSD:
+        raise ValueError(f"profile needs rsd <= {DEFAULT_RSD}: coarser sketches could hide histogram columns")
     group_cols = list(group_cols)
     stats = cut_lineage(column_stats(df, group_cols, columns, rsd, PROFILE_FAMILIES))
     hist_all = cut_lineage(histograms(df, stats, group_cols))

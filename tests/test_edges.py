@@ -182,3 +182,9 @@ def test_bronze_rejects_date_named_payload_fields(spark, tmp_path):
     raw = _raw_zone(spark, base, [('{"Year": "2020", "a": "1"}', "f", 2021, 1, 1)])
     with pytest.raises(ValueError, match="collide"):
         build_bronze(spark, raw, "f", f"{base}/bronze", f"{base}/ckpt")
+
+
+def test_profile_refuses_coarse_sketches(spark):
+    df = spark.createDataFrame([("a",)], "a string")
+    with pytest.raises(ValueError, match="rsd"):
+        profile(df, rsd=0.2)
