@@ -137,3 +137,31 @@ def test_payload_schema_all_dailycases(spark, data_dir):
     got = {r.field: r.data_type for r in i.payload_schema_all(spark, root, feed="dailycases").collect()}
     assert {k: v for k, v in got.items() if k != "null"} == {k: "STRING" for k in DAILYCASES_HEADER}
     assert got.get("null", "ARRAY<STRING>") == "ARRAY<STRING>"
+
+
+def test_stream_parse_resumes_without_repeats(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lakeward.sources.streams import ENVELOPE_SCHEMA, read_records
+    from lakeward.streaming import records as R
+    from lakeward.streaming.runner import run_to_end
+    root = f"{data_dir}/odd"
+    recs = spark.read.parquet(f"{root}/stream_records.parquet").select(*ENVELOPE_SCHEMA.fieldNames())
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def run():
+        stream = read_records(spark, src).where(F.col("stream_name") == "dailycases-stream")
+        parsed = R.parsed_records(stream, i.dailycases_schema(), ["sequence_number", "approximate_arrival_ts"])
+        run_to_end(parsed.writeStream.format("parquet").option("checkpointLocation", ckpt).option("path", out)
+                   .trigger(availableNow=True).start())
+
+    half = recs.where(F.month("approximate_arrival_ts") <= 6)
+    half.write.parquet(src)
+    run()
+    recs.subtract(half).write.mode("append").parquet(src)
+    run()
+    run()
+    got = spark.read.parquet(out)
+    want = recs.where(F.col("stream_name") == "dailycases-stream").count()
+    assert got.count() == want
+    assert got.select("sequence_number").distinct().count() == want
