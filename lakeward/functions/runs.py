@@ -58,13 +58,19 @@ def run_time_from_number(run_no: Column) -> Column:
     )
 
 
-def suggestion_key(table_id: TableId, column: Column, n: Column) -> Column:
-    """``##team##dataset##table##column##n``; null when the column name is null."""
+def suggestion_key(table_id: TableId, column: Column, n: Column, table: Column | None = None) -> Column:
+    """``##team##dataset##table##column##n``; null when the column name is null.
+
+    ``table`` overrides the identity's table name per row, as for per-partition runs.
+    """
+    table = table if table is not None else F.lit(table_id.table)
     return F.concat(
-        F.lit(f"##{table_id.team}##{table_id.dataset}##{table_id.table}##"),
+        F.lit(f"##{table_id.team}##{table_id.dataset}##"), table, F.lit("##"),
         column, F.lit("##"), n.cast("string"),
     )
 
 
-def table_key(table_id: TableId) -> Column:
-    return F.lit(f"{table_id.team}-{table_id.dataset}-{table_id.table}")
+def table_key(table_id: TableId, table: Column | None = None) -> Column:
+    """``team-dataset-table``, with ``table`` overriding the table name per row when given."""
+    table = table if table is not None else F.lit(table_id.table)
+    return F.concat(F.lit(f"{table_id.team}-{table_id.dataset}-"), table)

@@ -156,9 +156,12 @@ def with_constraint_text(suggestions: DataFrame) -> DataFrame:
     })
 
 
-def suggestion_catalog(suggestions: DataFrame, table_id: TableId, group_cols=()) -> DataFrame:
+def suggestion_catalog(suggestions: DataFrame, table_id: TableId, group_cols=(), table: Column | None = None
+                       ) -> DataFrame:
     """Number suggestions 1..N per group by column then rule, and key them by table identity.
 
+    ``table`` gives each group's table name where groups are separate runs.
+
     The numbering window holds one group's suggestions, at most six per
     column, so its single partition per group stays small.
     """
@@ -168,7 +171,7 @@ def suggestion_catalog(suggestions: DataFrame, table_id: TableId, group_cols=())
     numbered = with_constraint_text(suggestions).withColumn("n", F.row_number().over(w))
     return numbered.select(
         *g, "column", "constraint", "constraint_code",
-        suggestion_key(table_id, F.col("column"), F.col("n")).alias("suggestion_hash_key"),
+        suggestion_key(table_id, F.col("column"), F.col("n"), table).alias("suggestion_hash_key"),
         F.lit("Y").alias("enable"),
-        table_key(table_id).alias("table_hash_key"),
+        table_key(table_id, table).alias("table_hash_key"),
     )

@@ -267,12 +267,9 @@ def run_quality_per_partition(df: DataFrame, table_id: TableId, root: str,
     sugg, prof = _suggestions(df, g)
     date = F.make_date(*[F.col(c) for c in g])
     table = F.concat(F.lit(table_id.table + "@"), F.date_format(date, "yyyy-MM-dd"))
-    runs = {k: v for k, v in run_columns(table_id, run_ts).items()}
+    runs = dict(run_columns(table_id, run_ts))
     runs["table"] = table
-    catalog = suggestion_catalog_of(sugg, table_id, g)
-    catalog = catalog.withColumn("suggestion_hash_key", F.concat(
-        F.lit(f"##{table_id.team}##{table_id.dataset}##"), table, F.lit("##"),
-        F.regexp_extract("suggestion_hash_key", r"([^#]*##[0-9]+)\z", 1)))
+    catalog = S.suggestion_catalog(sugg, table_id, g, table=table)
     verification = C.check_results(sugg, g)
     analysis = M.analysis_from_suggestions(sugg, prof, g)
     payload = {

@@ -59,3 +59,19 @@ def test_stored_checks_agree_with_metrics(spark, data_dir):
             assert (r.constraint_status == "Success") == (r.metric == 1.0)
         elif code.startswith(".hasCompleteness("):
             assert r.metric == completeness[r.column]
+
+
+def test_per_partition_catalog_keys_carry_the_partition(spark):
+    from lakeward.plans.quality import run_quality_per_partition
+    # Made-up rows on two ingest dates; column names hold a '#'.
+    rows = [("v", "1", 2021, 1, 1), ("v", "2", 2021, 1, 1), ("w", "3", 2021, 1, 2)]
+    df = spark.createDataFrame(rows, "`a#b` string, c string, year int, month int, day int")
+    out = work_dir(spark, "test-per-partition")
+    run_quality_per_partition(df, TableId("t", "d", "x"), out, datetime(2022, 1, 5, 9, 7)).collect()
+    schema = T.StructType([T.StructField("column", T.StringType()), T.StructField("suggestion_hash_key", T.StringType()),
+                           T.StructField("table_hash_key", T.StringType())])
+    cat = read_results(spark, out, "suggestion", schema).collect()
+    assert {r.table for r in cat} == {"x@2021-01-01", "x@2021-01-02"}
+    for r in cat:
+        assert r.suggestion_hash_key.startswith(f"##t##d##{r.table}##{r.column}##")
+        assert r.table_hash_key == f"t-d-{r.table}"
