@@ -107,15 +107,18 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return first.select("file_key", csv_fields(clean_line(F.col("line"))).alias("__header"))
 
 
-def join_per_file(data: DataFrame, per_file: DataFrame, how: str = "left") -> DataFrame:
+def join_per_file(data: DataFrame, per_file: DataFrame, how: str = "left", count_first: bool = True) -> DataFrame:
     """Join one-row-per-file values onto lines or records by ``file_key``.
 
     One file may hold half of all lines, so a shuffle join on the file key
-    would put half the data in one task.  The per-file side is broadcast when
-    its counted size is within ``BROADCAST_HEADERS_MAX`` files; beyond that
-    the shuffle join relies on adaptive execution to split the hot file.
+    would put half the data in one task.  With ``count_first`` the per-file
+    side is broadcast when its counted size is within ``BROADCAST_HEADERS_MAX``
+    files.  Otherwise, or beyond that size, the join is left to adaptive
+    execution, which measures the per-file side once it is computed and
+    broadcasts it when small, or splits the hot file's partition.  Callers
+    skip the count when it would cost a pass over large data.
     """
-    if per_file.count() <= BROADCAST_HEADERS_MAX:
+    if count_first and per_file.count() <= BROADCAST_HEADERS_MAX:
         per_file = F.broadcast(per_file)
     return data.join(per_file, "file_key", how)
 

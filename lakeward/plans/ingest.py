@@ -93,7 +93,9 @@ def publish_lines(lines: DataFrame, target: str, stream_name: str = DAILYCASES_S
     records = L.to_envelopes(L.payload_records(lines))
     numbered = L.number_rows(records, ["file_key", "line_no"])
     firsts = numbered.groupBy("file_key").agg(F.min("ordinal").alias("__first"))
-    per_file = L.join_per_file(numbered, firsts, "inner").withColumn("__in_file", F.col("ordinal") - F.col("__first"))
+    # Counting the files first would read every record once more; the runtime-sized join needs no extra pass.
+    per_file = L.join_per_file(numbered, firsts, "inner", count_first=False).withColumn(
+        "__in_file", F.col("ordinal") - F.col("__first"))
     out = per_file.select(
         F.lpad(F.col("ordinal").cast("string"), 56, "0").alias("sequence_number"),
         F.concat(F.lit("shardId-"), F.lpad(F.pmod(F.xxhash64("partition_key"), F.lit(shards)).cast("string"),
