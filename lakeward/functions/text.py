@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field per match: a field starts the line or follows a comma, and is
-# either a double-quoted run (a doubled quote stands for one quote) or any
-# text up to the next comma.  The pattern is linear in the line length.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field per match on the line with one comma put in front: each field
+# follows a comma and is either a double-quoted run (a doubled quote stands
+# for one quote) or any text up to the next comma.  Every match consumes its
+# comma, so none is empty and a leading empty field is never skipped.  The
+# pattern is linear in the line length.
+CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def strip_bom(c: Column) -> Column:
@@ -27,7 +29,7 @@ def clean_line(c: Column) -> Column:
 
 def csv_raw_fields(line: Column) -> Column:
     """Split a CSV line into its fields, quotes still in place."""
-    return F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
 
 
 def csv_fields(line: Column) -> Column:

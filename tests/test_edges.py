@@ -32,10 +32,11 @@ def test_payload_parsing(spark):
 
 
 def test_csv_lines(spark):
-    lines = ['1,"a,b",', '2,"say ""hi""",5', "3,é", "4,x,1,extra"]
+    lines = ['1,"a,b",', '2,"say ""hi""",5', "3,é", "4,x,1,extra", ",", ",b", '"",x']
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     out = [r.f for r in df.select(csv_fields(F.col("line")).alias("f")).collect()]
-    assert out == [["1", "a,b", None], ["2", 'say "hi"', "5"], ["3", "é"], ["4", "x", "1", "extra"]]
+    assert out == [["1", "a,b", None], ["2", 'say "hi"', "5"], ["3", "é"], ["4", "x", "1", "extra"],
+                   [None, None], [None, "b"], [None, "x"]]
 
 
 def test_date_field_collision(spark):

@@ -56,3 +56,23 @@ def test_land_raw_keeps_each_record_of_the_stream(spark, data_dir):
     src = spark.read.parquet(f"{root}/stream_records.parquet").where(F.col("stream_name") == "dailycases-stream")
     assert sorted(r.data for r in raw) == sorted(bytes(r.data).decode("utf-8", "replace") for r in src.collect())
     assert {r.feed for r in raw} == {"dailycases"}
+
+
+FIELD_TEXT = st.text(alphabet=st.sampled_from(list('ab ,"é\t') + ["x"]), max_size=6)
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(FIELD_TEXT, min_size=1, max_size=6))
+def test_csv_tokenizer_matches_python_csv(spark, fields):
+    import csv
+    import io
+
+    from lakeward.functions.text import csv_fields
+    buf = io.StringIO()
+    csv.writer(buf, quoting=csv.QUOTE_MINIMAL, lineterminator="").writerow(fields)
+    line = buf.getvalue()
+    if line == "":
+        return
+    want = [f if f != "" else None for f in next(csv.reader(io.StringIO(line)))]
+    got = spark.createDataFrame([(line,)], "line string").select(csv_fields(F.col("line")).alias("f")).first().f
+    assert got == want, line
