@@ -76,3 +76,41 @@ def test_csv_tokenizer_matches_python_csv(spark, fields):
     want = [f if f != "" else None for f in next(csv.reader(io.StringIO(line)))]
     got = spark.createDataFrame([(line,)], "line string").select(csv_fields(F.col("line")).alias("f")).first().f
     assert got == want, line
+
+
+JSONISH = st.lists(st.sampled_from(['{', '}', '[', ']', '"a"', '"b"', ':', ',', '1', '-2.5', 'true', 'null', ' ',
+                                    '\n', 'x']), max_size=12).map("".join)
+
+
+def _python_object(text):
+    import json
+
+    def no_duplicates(pairs):
+        keys = [k for k, _ in pairs]
+        if len(keys) != len(set(keys)):
+            raise ValueError("duplicate key")
+        return dict(pairs)
+    try:
+        return isinstance(json.loads(text, object_pairs_hook=no_duplicates), dict)
+    except ValueError:
+        return False
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(JSONISH, min_size=1, max_size=20))
+def test_json_object_predicate_matches_python(spark, texts):
+    from lakeward.functions.json import is_json_object
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.ok for r in df.select(is_json_object(F.col("t")).alias("ok")).collect()]
+    assert got == [_python_object(t) for t in texts]
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from(["f1", "f2", "big"]), st.integers(1, 10_000)), min_size=1, max_size=300,
+                unique=True), st.integers(1, 9))
+def test_global_numbering_is_gap_free(spark, rows, parts):
+    from lakeward.operators.lines import number_rows
+    df = spark.createDataFrame(rows, "file_key string, line_no bigint").repartition(parts)
+    got = [(r.file_key, r.line_no, r.ordinal) for r in number_rows(df, ["file_key", "line_no"]).collect()]
+    want = [(k, n, i + 1) for i, (k, n) in enumerate(sorted(rows))]
+    assert sorted(got, key=lambda x: x[2]) == want
