@@ -75,3 +75,18 @@ def test_per_partition_catalog_keys_carry_the_partition(spark):
     for r in cat:
         assert r.suggestion_hash_key.startswith(f"##t##d##{r.table}##{r.column}##")
         assert r.table_hash_key == f"t-d-{r.table}"
+
+
+def test_stored_checks_append_results_under_the_run(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    out = work_dir(spark, "test-stored-checks")
+    stored = q.stored_checks(lake_table(spark, root, "suggestion_history"), q.DAILYCASES_ID)
+    result = q.verify_stored_checks(lake_table(spark, root, "bronze_cases"), stored, q.DAILYCASES_ID, out,
+                                    datetime(2022, 3, 4, 5, 6))
+    n = result.count()
+    written = read_results(spark, out, "check", T.StructType([T.StructField("constraint_status", T.StringType())]))
+    rows = written.collect()
+    readable = sum(1 for r in stored.collect() if q.C.parse_constraint_code(r.constraint_code) is not None)
+    assert len(rows) == readable <= n
+    assert {(r.team, r.dataset, r.table, r.year, r.month, r.day, r.hour, r.min) for r in rows} == {
+        ("epi", "surveillance", "dailycases", "2022", "03", "04", "05", "06")}
