@@ -114,3 +114,23 @@ def test_global_numbering_is_gap_free(spark, rows, parts):
     got = [(r.file_key, r.line_no, r.ordinal) for r in number_rows(df, ["file_key", "line_no"]).collect()]
     want = [(k, n, i + 1) for i, (k, n) in enumerate(sorted(rows))]
     assert sorted(got, key=lambda x: x[2]) == want
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(VALUES, st.integers(1, 3), st.integers(1, 4)), min_size=1, max_size=80))
+def test_merged_states_equal_whole_table(spark, rows):
+    import math
+
+    from lakeward.operators.profile import column_stats
+    from lakeward.operators.states import merge_states, metric_states
+    df = spark.createDataFrame([(v, 2021, m, d) for v, m, d in rows], "v string, year int, month int, day int")
+    merged = {r.column: r for r in merge_states(metric_states(df, ["year", "month", "day"])).collect()}
+    whole = {r.column: r for r in column_stats(df.select("v"), families=frozenset({"numeric", "summary"})).collect()}
+    m, w = merged["v"], whole["v"]
+    assert (m.size, m.numeric_count) == (w.n, w.num_count)
+    assert m.completeness == w.completeness
+    assert (m.min, m.max) == (w.num_min, w.num_max)
+    for a, b in ((m.mean, w.num_mean), (m.stddev, w.num_stddev)):
+        assert (a is None) == (b is None)
+        if a is not None:
+            assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
