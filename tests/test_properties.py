@@ -134,3 +134,28 @@ def test_merged_states_equal_whole_table(spark, rows):
         assert (a is None) == (b is None)
         if a is not None:
             assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+
+
+CLASS_TEXT = st.text(alphabet=st.sampled_from(list("0123456789+-.eE tfrualsx\n")), max_size=8)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.one_of(st.none(), CLASS_TEXT), min_size=1, max_size=30))
+def test_value_classes_match_python_regex(spark, values):
+    import re
+
+    from lakeward.functions.patterns import value_class
+
+    def model(v):
+        if v is None:
+            return "null"
+        if re.fullmatch(r"[+-]?[0-9]+", v):
+            return "integral"
+        if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v):
+            return "fractional"
+        if v in ("true", "false"):
+            return "boolean"
+        return "string"
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r.k for r in df.select(value_class(F.col("v")).alias("k")).collect()]
+    assert got == [model(v) for v in values]
