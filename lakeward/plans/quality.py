@@ -128,12 +128,14 @@ def profile_drift(spark: SparkSession, root: str) -> DataFrame:
 def _suggestions(df: DataFrame, group_cols=()) -> tuple[DataFrame, DataFrame]:
     """Suggestions and profile of ``df``.
 
-    Whole-table suggestions (at most six per column) are read by several
-    writers, so they are materialised once in one partition.
+    Suggestions (at most six per column and group) are read by several
+    writers, so they are materialised once: in one partition for a whole
+    table, in as many as the session's shuffle partitions when grouped.
     """
     prof, hist = profile(df, group_cols)
     sugg = S.suggest(prof, hist, group_cols)
-    return (sugg if group_cols else cut_lineage(sugg.coalesce(1))), prof
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) if group_cols else 1
+    return cut_lineage(sugg.coalesce(parts), "suggestions"), prof
 
 
 def suggest_constraints(spark: SparkSession, root: str) -> DataFrame:
