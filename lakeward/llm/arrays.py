@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 21
 BASE = 0x9E3779B97F4A7C15
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
