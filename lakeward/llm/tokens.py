@@ -13,6 +13,7 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,73 +23,94 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakeward.llm import arrays, huffman
-from lakeward.session import lake_table, work_dir
+from lakeward.session import cut_lineage, lake_table, work_dir
 
 END = 2
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 20
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+LETTERS = np.isin(np.arange(256), np.arange(97, 123))
+STOPS = np.isin(np.arange(256), list(b".,"))
+IDS_SCHEMA = "part int, start long, doc_ids array<long>, counts array<long>, ids binary"
 BLOCK_SCHEMA = "part int, start long, doc_ids array<long>, counts array<long>, checkpoints array<long>, bits binary"
 
 
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of a chunk, with a full stop or comma that closes an a-z word as a word of its own."""
+    starts, ends, first = arrays.word_spans(data, offsets)
+    closed = np.flatnonzero((ends - starts > 1) & STOPS[data[ends - 1]] & LETTERS[data[ends - 2]])
+    stops = ends[closed] - 1
+    ends[closed] -= 1
+    starts = np.insert(starts, closed + 1, stops)
+    return starts, np.insert(ends, closed + 1, stops + 1), first + np.searchsorted(closed, first)
+
+
 @lru_cache(maxsize=1)
 def _word_encoder(model: str) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
     """Ids of all words of a chunk and their number per document; each distinct word is encoded once.
 
-    White space only ever separates tokens of such a tokenizer, so a text's ids are those
-    of its words one after another.
+    For a tokenizer that lower-cases, drops white space and splits letters from
+    punctuation, a text's ids are those of its words one after another.
     """
     tokenizer = Tokenizer.from_str(model)
     known: dict[bytes, int] = {}
-    ids, size = np.zeros(0, np.int32), np.zeros(0, np.int64)
+    ids, at = np.zeros(0, np.uint16), np.zeros(1, np.int64)
 
     def encode(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        nonlocal ids, size
+        nonlocal ids, at
         if len(known) > CACHED_WORDS:
             known.clear()
-            ids, size = np.zeros(0, np.int32), np.zeros(0, np.int64)
-        starts, ends, first = arrays.word_spans(data, offsets)
+            ids, at = ids[:0], at[:1]
+        data = LOWER[data]
+        starts, ends, first = _pieces(data, offsets)
         words = arrays.binary_column(*arrays.gather(data, starts, ends - starts)).dictionary_encode()
         distinct = words.dictionary.to_pylist()
         new = [w for w in distinct if w not in known]
         if new:
             found = [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
-            known.update(zip(new, range(len(size), len(size) + len(new))))
-            ids = np.concatenate([ids, *(np.array(x, np.int32) for x in found)])
-            size = np.concatenate([size, np.fromiter(map(len, found), np.int64, len(found))])
-        word = np.fromiter((known[w] for w in distinct), np.int64, len(distinct))[words.indices.to_numpy()]
-        out, at = arrays.gather(ids, (np.cumsum(size) - size)[word], size[word])
-        return out, np.diff(at[first])
+            known.update(zip(new, range(len(at) - 1, len(at) - 1 + len(new))))
+            at = np.append(at, at[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))
+            ids = np.append(ids, np.fromiter(chain.from_iterable(found), np.uint16))
+        word = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        out, offset = arrays.gather(ids, at[word], at[word + 1] - at[word])
+        return out, np.diff(offset[first])
 
     return encode
 
 
-def _documents(batch: pa.RecordBatch, model: str) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of every document of a batch, each closed by the end id, and their numbers."""
-    ids, counts = _word_encoder(model)(*arrays.text_bytes(batch.column("text")))
-    return np.insert(ids, np.cumsum(counts), END), counts + 1
-
-
-def _count(model: str):
+def _tokenize(model: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
+        start, part = 0, TaskContext.get().partitionId()
         for batch in arrays.chunks(batches):
-            counts = np.bincount(_documents(batch, model)[0], minlength=len(total))
-            counts[:len(total)] += total
-            total = counts
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
+            ids, counts = _word_encoder(model)(*arrays.text_bytes(batch.column("text")))
+            ids = np.insert(ids, np.cumsum(counts), END)
+            yield _block(part, start, batch.column("doc_id").to_numpy(zero_copy_only=False), counts + 1, ids=ids.tobytes())
+            start += len(ids)
 
     return run
 
 
-def _encode(model: str, lengths: np.ndarray):
+def _block(part: int, start: int, docs: np.ndarray, counts: np.ndarray, **rest: np.ndarray | bytes) -> pa.RecordBatch:
+    row = {"part": pa.array([part], pa.int32()), "start": pa.array([start], pa.int64()), "doc_ids": pa.array([pa.array(docs, pa.int64(), from_pandas=True)], pa.list_(pa.int64())), "counts": pa.array([counts])}
+    return pa.RecordBatch.from_pydict(row | {k: pa.array([v]) for k, v in rest.items()})
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(1 << 16, np.int64)
+    for batch in batches:
+        for ids in batch.column("ids"):
+            total += np.bincount(np.frombuffer(ids.as_buffer(), np.uint16), minlength=len(total))
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
+
+
+def _encode(lengths: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, start, part = huffman.codes(lengths), 0, TaskContext.get().partitionId()
-        for batch in arrays.chunks(batches):
-            ids, counts = _documents(batch, model)
-            bits, checkpoints = huffman.encode(ids, lengths, code)
-            row = {"part": part, "start": start, "doc_ids": batch.column("doc_id").to_pylist(), "counts": counts, "checkpoints": checkpoints, "bits": bits}
-            yield pa.RecordBatch.from_arrays([pa.array([row["part"]], pa.int32()), pa.array([start]), pa.array([row["doc_ids"]], pa.list_(pa.int64())), pa.array([counts]), pa.array([checkpoints]), pa.array([bits])], list(row))
-            start += len(ids)
+        code = huffman.codes(lengths)
+        for batch in batches:
+            for part, start, docs, counts, ids in zip(*(batch.column(c) for c in ("part", "start", "doc_ids", "counts", "ids"))):
+                bits, checkpoints = huffman.encode(np.frombuffer(ids.as_buffer(), np.uint16), lengths, code)
+                yield _block(part.as_py(), start.as_py(), docs.values.to_numpy(zero_copy_only=False), counts.values.to_numpy(), checkpoints=checkpoints, bits=bits)
 
     return run
 
@@ -98,18 +120,19 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str) -> None:
 
     A null or empty text gives the end id alone.  Documents are written in ascending doc_id
     order, nulls first; rows that share a doc_id stay together.  Other columns are ignored.
+    The tokenizer must have fewer than 65,536 ids.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         model = f.read()
-    spark, texts = docs.sparkSession, docs.select("doc_id", "text")
+    spark = docs.sparkSession
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ids = cut_lineage(ordered.mapInArrow(_tokenize(model), IDS_SCHEMA), "ids")
     # One row per id of the vocabulary, however large the corpus.
-    counts = texts.mapInArrow(_count(model), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    totals = np.bincount(counts["id"], counts["n"]) if len(counts) else np.zeros(0)
-    lengths = huffman.code_lengths(totals)
+    counts = ids.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    lengths = huffman.code_lengths(np.bincount(counts["id"], counts["n"]) if len(counts) else np.zeros(1))
     book = [(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)]
     spark.createDataFrame(book, "id int, length int").coalesce(1).write.parquet(f"{path}/codebook")
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(_encode(model, lengths), BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
+    ids.mapInArrow(_encode(lengths), BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
 
 
 def _decode(lengths: np.ndarray):
