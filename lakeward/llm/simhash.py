@@ -118,7 +118,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, distance: int = 4) ->
     prints = cut_lineage(fingerprints(docs, words), "fingerprints")
     nodes = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "nodes")
     masks = [sum(0xFF << 8 * i for i in kept) for kept in combinations(range(8), 8 - distance)]
-    keys = F.explode(F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m - (m >> 63 << 64)))) for i, m in enumerate(masks)]))
+    keys = F.explode_outer(F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m - (m >> 63 << 64)))) for i, m in enumerate(masks)]))
     postings = nodes.where("node is not null").select(keys.alias("key"), "node", "fingerprint")
     links = postings.repartition("key").mapInArrow(_links(distance), "a long, b long")
     named = nodes.join(components(links), "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
