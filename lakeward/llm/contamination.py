@@ -10,22 +10,15 @@ for which Spark adds no filters that would split the texts once more.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward.llm.columns import plain_words
 from lakeward.session import cut_lineage, lake_table
 
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # of text whose A-Z are lower case
-ANY_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BROADCAST_ROWS = 500_000
 
 
-def _words(text: str) -> Column:
-    lowered = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
-    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
-
-
 def _small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
@@ -41,7 +34,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFr
     must be equal.
     """
     texts = docs.select("doc_id", "text")
-    worded = items.select(F.col("item_id").cast("string").alias("item_id"), _words("text").alias("words")).where("size(words) > 0")
+    worded = items.select(F.col("item_id").cast("string").alias("item_id"), plain_words("text").alias("words")).where("size(words) > 0")
     starts = F.expr(f"sequence(0, greatest(size(words) - {window}, 0))")
     windows = worded.select("item_id", "words", F.explode_outer(starts).alias("at")).select(F.slice("words", F.col("at") + 1, window).alias("window"), "item_id")
     windows = cut_lineage(windows.groupBy("window").agg(F.collect_set("item_id").alias("item_ids")), "windows")
@@ -49,26 +42,25 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFr
     vocabulary = places.select("word").distinct()
     rows = windows.count() * window
 
-    counts = texts.select(F.explode_outer(_words("text")).alias("word")).join(_small(vocabulary, rows), "word").groupBy("word").agg(F.count("*").alias("n"))
+    counts = texts.select(F.explode_outer(plain_words("text")).alias("word")).join(_small(vocabulary, rows), "word").groupBy("word").agg(F.count("*").alias("n"))
     rarest = places.join(counts, "word", "left").groupBy("window", "item_ids").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "offset")).alias("rare"))
     prefixes = cut_lineage(rarest.where("rare.n > 0").select("rare.word", "rare.offset", "window", "item_ids"), "prefixes")
 
     by_word = prefixes.groupBy("word").agg(F.collect_list(F.struct("offset", "window", "item_ids")).alias("windows"))
-    spots = texts.select("doc_id", F.explode_outer(F.array(_words("text"))).alias("words")).select("doc_id", F.size("words").alias("n_words"), F.posexplode_outer("words").alias("pos", "word"))
+    spots = texts.select("doc_id", F.explode_outer(F.array(plain_words("text"))).alias("words")).select("doc_id", F.size("words").alias("n_words"), F.posexplode_outer("words").alias("pos", "word"))
     found = spots.join(_small(by_word, rows), "word").select("doc_id", "n_words", "pos", F.inline("windows"))
     begin = F.col("pos") - F.col("offset")
     found = found.where((begin >= 0) & (begin + F.size("window") <= F.col("n_words")))
     maybe = found.groupBy("doc_id").agg(F.collect_set(F.struct(begin.alias("at"), "window", "item_ids")).alias("maybe"))
 
     # explode_outer() of one element keeps Spark from splitting the text anew for every comparison.
-    words = F.explode_outer(F.array(F.when(F.col("maybe").isNotNull(), _words("text")))).alias("words")
-    held = texts.join(maybe, "doc_id", "left").select("doc_id", "text", "maybe", words)
+    held = texts.join(maybe, "doc_id", "left").select("doc_id", "maybe", F.explode_outer(F.array(plain_words("text"))).alias("words"))
     hits = F.filter("maybe", lambda m: F.slice("words", m["at"] + 1, F.size(m["window"])) == m["window"])
-    held = held.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(ANY_WORD)), F.lit(0)).cast("long").alias("n_words"), hits.alias("hits"))
+    held = held.select("doc_id", F.coalesce(F.size("words"), F.lit(0)).cast("long").alias("n_words"), hits.alias("hits"))
     held = held.select("doc_id", "n_words", F.explode_outer(F.array("hits")).alias("hits"))
     covered = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.sequence(h["at"], h["at"] + F.size(h["window"]) - 1))))
     found = F.array_sort(F.array_distinct(F.flatten("hits.item_ids")))
-    out = held.select("doc_id", "n_words", F.coalesce(F.size(covered), F.lit(0)).alias("n_hit"), F.coalesce(found, F.array().cast("array<string>")).alias("item_ids"))
+    out = held.select("doc_id", F.greatest("n_words", F.lit(0).cast("long")).alias("n_words"), F.coalesce(F.size(covered), F.lit(0)).alias("n_hit"), F.coalesce(found, F.array().cast("array<string>")).alias("item_ids"))
     hit = F.greatest("n_hit", F.lit(0)).cast("long")
     return out.select("doc_id", "n_words", hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"), "item_ids", ((hit > 0) & (20 * hit >= F.col("n_words"))).alias("contaminated"))
 
