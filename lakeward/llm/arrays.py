@@ -69,7 +69,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Rabin-Karp hash (mod 2**64) of each slice ``values[start:end]``, equal for equal slices."""
-    size = 1 << max(len(values), CHUNK_BYTES - 1).bit_length()
+    size = 1 << max(len(values), 1 << 19).bit_length()
     powers, inverse = _powers(size)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers[:len(values)], out=sums[1:])

@@ -72,9 +72,10 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(pooled @ self.weights + self.bias, -30, 30).astype(np.float64)))
 
 
-def _joined(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    encoded = [(t or "").encode() for t in texts]
-    return np.frombuffer(b"".join(encoded), np.uint8), np.append(0, np.cumsum([len(t) for t in encoded])).astype(np.int64)
+def _joined(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Texts as byte arrays with offsets, a quarter of a million bytes or one text at a time."""
+    for batch in arrays.chunks([pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})], limit=1 << 18):
+        yield arrays.text_bytes(batch.column("text"))
 
 
 def _best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
@@ -90,7 +91,10 @@ def _best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
 def train(texts: list[str | None], toxic: list[int], languages: list[str | None], epochs: int = 2, rate: float = 0.05, seed: int = 0) -> ToxicityModel:
     """Fit the classifier, then set one threshold per language and one for all others."""
     rng, truth = np.random.default_rng(seed), np.asarray(toxic, float)
-    buckets, first = word_buckets(*_joined(texts))
+    parts = [word_buckets(*part) for part in _joined(texts)]
+    buckets = np.concatenate([p[0] for p in parts]) if parts else np.zeros((0, len(STEMS) + 1), np.int32)
+    first = np.append(0, np.cumsum(np.concatenate([np.diff(p[1]) for p in parts]))) if parts else np.zeros(1, np.int64)
+    del parts
     seen = np.ones((2, BUCKETS))
     for i, label in enumerate(toxic):
         seen[int(label)][np.unique(buckets[first[i]:first[i + 1]])] += 1
@@ -123,10 +127,10 @@ def train(texts: list[str | None], toxic: list[int], languages: list[str | None]
                     model.embed[word] -= back[c] * kernel[j, :, c % FILTERS]
                     kernel[j, :, c % FILTERS] -= 0.01 * back[c] * vector
     if 0 < truth.sum() < len(truth):
-        scores = model.scores(*_joined(texts))
+        scores = np.concatenate([model.scores(*part) for part in _joined(texts)])
         middle = np.clip(_best_threshold(scores, truth), 1e-6, 1 - 1e-6)
         model.bias -= float(np.log(middle / (1 - middle)))  # the best common threshold becomes 0.5
-        scores = model.scores(*_joined(texts))
+        scores = np.concatenate([model.scores(*part) for part in _joined(texts)])
         for language in set(languages) - {None}:
             own = np.array([x == language for x in languages])
             if 0 < truth[own].sum() < own.sum():
