@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text that can only be one JSON object: '{' first and '}' last, white space aside.
-_OBJECT_SHAPE = r"\A\s*\{[\s\S]*\}\s*\z"
-
-
 def parse_object(c: Column) -> Column:
-    """The payload as a VARIANT when it is exactly one JSON object, else null."""
-    v = F.try_parse_json(c)
-    is_object = c.rlike(_OBJECT_SHAPE) & F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
-    return F.when(is_object, v)
+    """The payload as a VARIANT when it is exactly one JSON object, else null.
+
+    The text is parsed once, as the first element of an array closed by a hash of the
+    text: only a text that is one whole JSON value leaves that hash in second place, so
+    anything after the object makes the payload malformed.  So does a repeated key.
+    """
+    mark = F.xxhash64(c)
+    both = F.try_parse_json(F.concat(F.lit("["), c, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(both, "$[1]", "long") == mark) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    value = F.try_variant_get(both, "$[0]", "variant")
+    return F.when(alone & F.schema_of_variant(value).startswith("OBJECT"), value)
 
 
 def is_json_object(c: Column) -> Column:

@@ -91,12 +91,13 @@ def conforms(c: Column, type_name: str, dtype: T.DataType) -> Column:
     """Whether a non-null value belongs to ``type_name`` (integral text also counts as fractional)."""
     if not isinstance(dtype, T.StringType):
         declared = declared_type_name(dtype)
-        ok = declared == type_name or (declared == "Integral" and type_name == "Fractional")
+        numeric = declared in ("Integral", "Fractional")
+        ok = declared == type_name or (declared == "Integral" and type_name == "Fractional") or (numeric and type_name == "Numeric")
         return F.lit(ok)
     if type_name == "Integral":
         return is_integral(c)
-    if type_name == "Fractional":
+    if type_name in ("Fractional", "Numeric"):
         return is_fractional(c)
     if type_name == "Boolean":
         return is_boolean(c)
-    return F.lit(True)
+    return F.lit(type_name == "String")

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 # One CSV field per match on the line with one comma put in front: each field
 # follows a comma and is either a double-quoted run (a doubled quote stands
-# for one quote) or any text up to the next comma.  Every match consumes its
-# comma, so none is empty and a leading empty field is never skipped.  The
-# pattern is linear in the line length.
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# for one quote), with any text between its closing quote and the next comma, or
+# any text up to the next comma.  Every match consumes its comma, so none is
+# empty and a leading empty field is never skipped.  Possessive repeats keep the
+# pattern linear in the line length and its stack flat for fields of any length.
+CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+
+QUOTED_PATTERN = r'\A("(?:[^"]++|"")*+")'
 
 
 def strip_bom(c: Column) -> Column:
@@ -36,12 +39,13 @@ def csv_fields(line: Column) -> Column:
     """Split a CSV line into field values.
 
     A quoted field loses its quotes and a doubled quote inside it becomes one;
-    an empty field becomes null.  Unquoted text is kept exactly.
+    text that follows the closing quote stays behind it; an empty field becomes
+    null.  Unquoted text is kept exactly.
     """
     def unquote(x: Column) -> Column:
-        quoted = (F.length(x) >= 2) & x.startswith('"') & x.endswith('"')
-        inner = F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
-        value = F.when(quoted, inner).otherwise(x)
+        quoted = F.regexp_extract(x, QUOTED_PATTERN, 1)
+        inner = F.replace(F.substring(quoted, F.lit(2), F.length(quoted) - 2), F.lit('""'), F.lit('"'))
+        value = F.when(quoted != "", F.concat(inner, F.substring(x, F.length(quoted) + 1, F.length(x)))).otherwise(x)
         return F.nullif(value, F.lit(""))
 
     return F.transform(csv_raw_fields(line), unquote)

@@ -186,13 +186,15 @@ def verify(df: DataFrame, constraints: list[Constraint], group_cols=(), check: C
 
     Returns one row per (group, constraint): column, rule, constraint text,
     metric, constraint_status, constraint_message, plus check, check_level and
-    check_status (the level when any constraint of the group failed).
+    check_status (the level when any constraint of the group failed).  Without
+    constraints there are no rows.
     """
     g = list(group_cols)
     schema = df.schema
+    if not constraints:
+        # The columns of a result, without rows and without reading the table.
+        return verify(df.limit(0), [Constraint("", "complete")], group_cols, check).where(F.lit(False))
     aggs = [k.metric(schema).alias(f"__m{i}") for i, k in enumerate(constraints)]
-    if not aggs:
-        aggs = [F.count(F.lit(1)).alias("__n")]
     wide = df.groupBy(*[col(x) for x in g]).agg(*aggs) if g else df.agg(*aggs)
     return _results(wide, constraints, g, check)
 
