@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 
 def parse_object(c: Column) -> Column:
     """The payload as a VARIANT when it is exactly one JSON object, else null.
@@ -29,14 +33,21 @@ def object_entries(c: Column) -> Column:
     return F.try_variant_get(parse_object(c), "$", "map<string,variant>")
 
 
-def variant_type_to_ddl(type_text: Column) -> Column:
-    """Turn a variant schema text into the DDL type a JSON reader would use.
+def variant_type(type_text: str) -> T.DataType:
+    """The type a column needs to hold every value of a merged variant schema.
 
-    Objects become structs; decimals become DOUBLE; fields seen only as null
-    and fields with conflicting types become STRING.
+    Objects become structs, numbers with a fraction DOUBLE; fields seen only as
+    null and fields of conflicting types become STRING.  Keys are kept as written.
     """
-    t = F.regexp_replace(type_text, r"OBJECT<", "STRUCT<")
-    t = F.regexp_replace(t, r"DECIMAL\(\d+,\s*\d+\)", "DOUBLE")
-    t = F.regexp_replace(t, r"\bVOID\b", "STRING")
-    t = F.regexp_replace(t, r"\bVARIANT\b", "STRING")
-    return t
+    ddl = re.sub(r"`(?:[^`]|``)*`|OBJECT<", lambda m: "STRUCT<" if m[0] == "OBJECT<" else m[0], type_text)
+    return _storable(T.DataType.fromDDL(ddl))
+
+
+def _storable(t: T.DataType) -> T.DataType:
+    if isinstance(t, T.StructType):
+        return T.StructType([T.StructField(f.name, _storable(f.dataType)) for f in sorted(t, key=lambda f: f.name)])
+    if isinstance(t, T.ArrayType):
+        return T.ArrayType(_storable(t.elementType))
+    if isinstance(t, T.DecimalType):
+        return T.DoubleType()
+    return T.StringType() if isinstance(t, (T.NullType, T.VariantType)) else t

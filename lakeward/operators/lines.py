@@ -19,8 +19,6 @@ DAILYCASES_HEADER = ["report_date", "area_code", "area_name", "parent_area", "co
                      "fatality_ratio", "note"]
 CHUNK_SIZE = 50_000
 BATCH_SIZE = 500
-# Largest number of per-file headers broadcast to the line scan.
-BROADCAST_HEADERS_MAX = 100_000
 
 
 def is_csv(file_key: Column) -> Column:
@@ -101,26 +99,22 @@ def assign_batches(df: DataFrame, order_by: list[str], chunk_size: int = CHUNK_S
     })
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """(file_key, header fields) from line 1 of every CSV file."""
-    first = lines.where(is_csv(F.col("file_key")) & (F.col("line_no") == 1))
-    return first.select("file_key", csv_fields(clean_line(F.col("line"))).alias("__header"))
+def header_names(fields: Column) -> Column:
+    """Usable JSON keys for header fields: an empty name becomes ``_c`` and its position from 0.
 
+    When names repeat, every name gets ``_`` and its position, so that no value is lost.
+    """
+    named = F.transform(fields, lambda x, i: F.coalesce(x, F.concat(F.lit("_c"), i.cast("string"))))
+    numbered = F.transform(named, lambda x, i: F.concat(x, F.lit("_"), i.cast("string")))
+    return F.when(F.size(F.array_distinct(named)) == F.size(named), named).otherwise(numbered)
 
-def join_per_file(data: DataFrame, per_file: DataFrame, how: str = "left", count_first: bool = True) -> DataFrame:
-    """Join one-row-per-file values onto lines or records by ``file_key``.
 
-    One file may hold half of all lines, so a shuffle join on the file key
-    would put half the data in one task.  With ``count_first`` the per-file
-    side is broadcast when its counted size is within ``BROADCAST_HEADERS_MAX``
-    files.  Otherwise, or beyond that size, the join is left to adaptive
-    execution, which measures the per-file side once it is computed and
-    broadcasts it when small, or splits the hot file's partition.  Callers
-    skip the count when it would cost a pass over large data.
-    """
-    if count_first and per_file.count() <= BROADCAST_HEADERS_MAX:
-        per_file = F.broadcast(per_file)
-    return data.join(per_file, "file_key", how)
+def file_headers(lines: DataFrame) -> DataFrame:
+    """(file_key, header names) from line 1 of every CSV file whose first line is not blank."""
+    clean = clean_line(F.col("line"))
+    first = lines.where(is_csv(F.col("file_key")) & (F.col("line_no") == 1) & (clean != ""))
+    return first.groupBy("file_key").agg(F.min(clean).alias("__line")).select(
+        "file_key", header_names(csv_fields(F.col("__line"))).alias("__header"))
 
 
 def payload_records(lines: DataFrame, header: list[str] | None = None) -> DataFrame:
@@ -128,21 +122,25 @@ def payload_records(lines: DataFrame, header: list[str] | None = None) -> DataFr
 
     CSV lines become JSON objects keyed by the file's header (or ``header``
     when given), empty and missing fields as null; other lines pass through.
-    Blank lines and CSV line 1 are skipped.
+    Blank lines and CSV line 1 are skipped.  Rows of a CSV file without a
+    header line keep all their fields, named ``_c0``, ``_c1`` and so on.
+
+    One file may hold half of all lines; its headers are one small row per
+    file, which adaptive execution measures and broadcasts, or else splits the
+    hot file's partition.
     """
     clean = clean_line(F.col("line"))
     csv = is_csv(F.col("file_key"))
     data = (lines.select("file_key", "line_no", csv.alias("__csv"), clean.alias("__clean"))
             .where((F.col("__clean") != "") & ~(F.col("__csv") & (F.col("line_no") == 1))))
     if header is None:
-        data = join_per_file(data, file_headers(lines))
+        data = data.join(file_headers(lines), "file_key", "left")
     else:
         data = data.withColumn("__header", F.array(*[F.lit(h) for h in header]))
-    fields = csv_fields(F.col("__clean"))
-    names = F.coalesce(F.col("__header"), F.array().cast("array<string>"))
-    values = F.transform(F.sequence(F.lit(0), F.size(names) - 1), lambda i: F.get(fields, i))
-    as_json = F.to_json(F.map_from_arrays(names, F.when(F.size(names) > 0, values)
-                                          .otherwise(F.array().cast("array<string>"))))
+    data = data.withColumn("__fields", F.when(F.col("__csv"), csv_fields(F.col("__clean"))))
+    fields = F.col("__fields")
+    names = F.coalesce(F.col("__header"), header_names(F.transform(fields, lambda x: F.lit(None).cast("string"))))
+    as_json = F.to_json(F.map_from_arrays(names, F.transform(names, lambda x, i: F.get(fields, i))))
     text = F.when(F.col("__csv"), as_json).otherwise(F.col("__clean"))
     return data.select("file_key", "line_no", text.alias("data"))
 

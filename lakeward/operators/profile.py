@@ -28,8 +28,6 @@ from lakeward.session import cut_lineage
 HISTOGRAM_LIMIT = 120
 HISTOGRAM_CANDIDATE_LIMIT = 240
 DEFAULT_RSD = 0.05
-# Largest number of (group, column) candidate pairs broadcast to the histogram scan.
-BROADCAST_CANDIDATES_MAX = 1_000_000
 
 PROFILE_FIELDS = [
     ("n", "bigint"), ("non_null", "bigint"), ("approx_distinct", "bigint"),
@@ -187,10 +185,7 @@ def histograms(df: DataFrame, stats: DataFrame, group_cols: list[str] | tuple[st
         return df.sparkSession.createDataFrame([], schema)
     values = unpivot_values(df, names, group_cols)
     if group_cols:
-        pairs = candidates.select(*group_cols, "column")
-        if pairs.count() <= BROADCAST_CANDIDATES_MAX:
-            pairs = F.broadcast(pairs)
-        values = values.join(pairs, group_cols + ["column"], "left_semi")
+        values = values.join(candidates.select(*group_cols, "column"), group_cols + ["column"], "left_semi")
     return values.groupBy(*group_cols, "column", "value").agg(F.count(F.lit(1)).alias("count"))
 
 

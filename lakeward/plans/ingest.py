@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeward.functions.json import is_json_object, object_entries, variant_type_to_ddl
+from lakeward.functions.json import is_json_object, object_entries
 from lakeward.operators import lines as L
 from lakeward.session import lake_table, work_dir
-from lakeward.sources.files import read_raw
+from lakeward.sources.files import read_file_lines, read_raw
 from lakeward.sources.sinks import append_partitioned
 from lakeward.sources.streams import read_records
 from lakeward.streaming import bronze as B
@@ -27,6 +28,7 @@ TESTING_SCHEMA = ("area_code STRING, lab_id STRING, meta STRUCT<batch: BIGINT, d
                   "pending BIGINT, positive BIGINT, rate DOUBLE, retest BOOLEAN, sample_date STRING, tests BIGINT")
 TESTING_BRONZE_SCHEMA = TESTING_SCHEMA.replace("tests BIGINT", "tests STRING")
 SHARDS = 8
+SEQUENCE_DIGITS = 56
 
 
 def dailycases_schema() -> T.StructType:
@@ -80,6 +82,17 @@ def source_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     return L.source_inventory(_lines(spark, root), L.DAILYCASES_HEADER)
 
 
+def _last_sequence_number(spark: SparkSession, target: str) -> int:
+    """The greatest sequence number published into ``target``; 0 when it holds no records yet."""
+    try:
+        newest = spark.read.schema("sequence_number string").parquet(target).agg(F.max("sequence_number")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    return int(newest or 0)
+
+
 def publish_lines(lines: DataFrame, target: str, stream_name: str = DAILYCASES_STREAM,
                   batch_size: int = L.BATCH_SIZE, shards: int = SHARDS) -> DataFrame:
     """Publish source lines as stream records into ``target``, where the landing job reads them.
@@ -87,31 +100,34 @@ def publish_lines(lines: DataFrame, target: str, stream_name: str = DAILYCASES_S
     CSV rows become JSON objects, other lines pass through; each record gets
     a random UUID partition key, a shard derived from it, a sequence number in
     publish order and ``batch_id``, its file's publish batch of at most
-    ``batch_size`` records.  Files hold at most ``batch_size`` records each.
-    An empty input writes no records.  Returns the written records.
+    ``batch_size`` records.  Sequence numbers continue after those already in
+    ``target``; one job at a time may publish into it.  An empty input writes
+    no records.  Returns the records of this call.
     """
+    spark = lines.sparkSession
+    last = _last_sequence_number(spark, target)
     records = L.to_envelopes(L.payload_records(lines))
     numbered = L.number_rows(records, ["file_key", "line_no"])
     firsts = numbered.groupBy("file_key").agg(F.min("ordinal").alias("__first"))
-    # Counting the files first would read every record once more; the runtime-sized join needs no extra pass.
-    per_file = L.join_per_file(numbered, firsts, "inner", count_first=False).withColumn(
-        "__in_file", F.col("ordinal") - F.col("__first"))
+    # One small row per file: adaptive execution broadcasts it, or splits the partition of a hot file.
+    per_file = numbered.join(firsts, "file_key").withColumn("__in_file", F.col("ordinal") - F.col("__first"))
+    number = (F.col("ordinal") + F.lit(last)).cast("string")
     out = per_file.select(
-        F.lpad(F.col("ordinal").cast("string"), 56, "0").alias("sequence_number"),
+        F.lpad(number, SEQUENCE_DIGITS, "0").alias("sequence_number"),
         F.concat(F.lit("shardId-"), F.lpad(F.pmod(F.xxhash64("partition_key"), F.lit(shards)).cast("string"),
                                            12, "0")).alias("shard_id"),
         "partition_key", "data", F.lit(stream_name).alias("stream_name"),
         F.current_timestamp().alias("approximate_arrival_ts"),
         "file_key", "line_no", F.floor(F.col("__in_file") / batch_size).cast("bigint").alias("batch_id"),
     )
-    append_partitioned(out, target, [], max_records_per_file=batch_size)
-    return lines.sparkSession.read.parquet(target)
+    append_partitioned(out, target, [])
+    return spark.read.schema(out.schema).parquet(target).where(
+        F.col("sequence_number") > str(last).zfill(SEQUENCE_DIGITS))
 
 
-def publish_file(spark: SparkSession, path: str, target: str, stream_name: str = DAILYCASES_STREAM,
-                 format: str = "parquet") -> DataFrame:
-    """Entry point: publish the source lines stored at ``path`` as records under ``target``."""
-    return publish_lines(spark.read.format(format).load(path), target, stream_name)
+def publish_file(spark: SparkSession, path: str, target: str, stream_name: str = DAILYCASES_STREAM) -> DataFrame:
+    """Entry point: publish the CSV or text file at ``path``, or every file below that folder, into ``target``."""
+    return publish_lines(read_file_lines(spark, path), target, stream_name)
 
 
 def publish_file_records(spark: SparkSession, root: str) -> DataFrame:
@@ -134,28 +150,30 @@ RAW_FEED_SCAN_SQL = "SELECT data, year, month, day FROM raw_zone WHERE feed = 'd
 _IS_OBJECT_SQL = "CASE WHEN json_valid(data) THEN json_type(data) = 'OBJECT' ELSE false END"
 
 
-def payload_schema(raw: DataFrame) -> DataFrame:
-    """(field, data_type) of every top-level key in any JSON-object payload, types merged over all records.
+def schema_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A schema as rows (field, data_type), types written as in a table definition."""
+    return spark.createDataFrame([(f.name, _type_text(f.dataType)) for f in schema.fields],
+                                 "field string, data_type string")
+
 
-    The per-key type merge runs as a partial aggregate, so no record or key
-    reaches one task whole.
-    """
-    entries = raw.select(F.explode(object_entries(F.col("data"))).alias("field", "value"))
-    merged = entries.groupBy("field").agg(F.schema_of_variant_agg("value").alias("t"))
-    return merged.select("field", variant_type_to_ddl(F.col("t")).alias("data_type"))
+def _type_text(t: T.DataType) -> str:
+    if isinstance(t, T.StructType):
+        return "STRUCT<" + ", ".join(f"{f.name}: {_type_text(f.dataType)}" for f in t) + ">"
+    if isinstance(t, T.ArrayType):
+        return f"ARRAY<{_type_text(t.elementType)}>"
+    return t.simpleString().upper()
 
 
 def payload_schema_all(spark: SparkSession, root: str, feed: str = TESTING_FEED) -> DataFrame:
     """A feed's payload schema inferred from all its records."""
-    return payload_schema(_raw(spark, root).where(F.col("feed") == feed))
+    return schema_rows(spark, B.merged_payload_schema(_raw(spark, root).where(F.col("feed") == feed)))
 
 
 def payload_schema_one_record(spark: SparkSession, root: str, feed: str = DAILYCASES_FEED) -> DataFrame:
-    """A feed's payload schema inferred from its first JSON-object record, as the bronze job does."""
+    """A feed's payload schema inferred from its first JSON-object record only."""
     raw = _raw(spark, root).where(F.col("feed") == feed)
     schema = B.infer_payload_schema(raw, order_by=["year", "month", "day", "data"])
-    return spark.createDataFrame([(f.name, f.dataType.simpleString().upper()) for f in schema.fields],
-                                 "field string, data_type string")
+    return schema_rows(spark, schema)
 
 
 def parse_payloads_keep_corrupt(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,11 +25,12 @@ RESULT_FOLDERS = {
 
 
 def read_csv(spark: SparkSession, path: str, empty_as_null: bool = True) -> DataFrame:
-    """CSV files whose first line names the columns; every value is text."""
-    reader = spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
-    if not empty_as_null:
-        reader = reader.option("nullValue", None).option("emptyValue", "")
-    return reader.csv(path)
+    """CSV files whose first line names the columns; every value is text.
+
+    Without ``empty_as_null`` an empty or missing field is empty text.
+    """
+    rows = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    return rows if empty_as_null else rows.na.fill("")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -37,6 +38,25 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "data")
 
 
+def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the files at ``path``, a file or a folder, as (file_key, line_no, line).
+
+    ``file_key`` is the file's path and ``line_no`` counts from 1; only a
+    newline ends a line.  Large files are read in blocks by many tasks: a
+    line's number is its place within its block plus the lines of the blocks
+    before it, so only one row per block is shuffled.
+    """
+    block = ["file_key", "__start"]
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path).select(
+        F.col("_metadata.file_path").alias("file_key"), F.col("_metadata.file_block_start").alias("__start"),
+        F.col("value").alias("line"), F.monotonically_increasing_id().alias("__id"))
+    blocks = lines.groupBy(*block).agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy("file_key").orderBy("__start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
+    return lines.join(blocks, block).select(
+        "file_key", (F.col("__id") - F.col("__first") + F.col("__before") + 1).alias("line_no"), "line")
+
+
 def read_payloads(spark: SparkSession, path: str, format: str | None = None) -> DataFrame:
     """Payloads of a source file in column ``data``: CSV rows as JSON objects, other files line by line.
 

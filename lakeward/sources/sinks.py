@@ -43,8 +43,7 @@ def write_results(df: DataFrame, root: str, kind: str, table_id: TableId, run_ts
      .parquet(f"{root.rstrip('/')}/{RESULT_FOLDERS[kind]}"))
 
 
-def append_partitioned(df: DataFrame, path: str, partition_by: list[str], max_records_per_file: int | None = None,
-                       clustered: bool = False) -> None:
+def append_partitioned(df: DataFrame, path: str, partition_by: list[str], clustered: bool = False) -> None:
     """Append ``df`` as Parquet partitioned by ``partition_by``; a failed write fails the job.
 
     ``clustered`` first gathers each partition's rows in one task, so a small
@@ -55,8 +54,6 @@ def append_partitioned(df: DataFrame, path: str, partition_by: list[str], max_re
     if clustered and partition_by:
         df = df.repartition(*partition_by)
     writer = df.write.mode("append")
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeward.functions.json import is_json_object
+from lakeward.functions.json import is_json_object, object_entries, variant_type
 from lakeward.sources.files import read_raw
 from lakeward.sources.sinks import write_bronze
 from lakeward.sources.streams import stream_raw
@@ -23,10 +23,15 @@ def sorted_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(sorted(schema.fields, key=lambda f: f.name))
 
 
-def check_no_date_fields(schema: T.StructType) -> None:
+def check_field_names(schema: T.StructType) -> None:
+    """Raise when a field cannot be a column of its own beside the ingest date, case ignored."""
     clash = [f.name for f in schema.fields if f.name.lower() in DATE_PARTS]
     if clash:
         raise ValueError(f"payload fields {clash} collide with the ingest-date columns year, month, day")
+    lower = [f.name.lower() for f in schema.fields]
+    alike = [f.name for f in schema.fields if lower.count(f.name.lower()) > 1]
+    if alike:
+        raise ValueError(f"payload fields {alike} differ only in case; give a schema that names one of them")
 
 
 def ddl_to_schema(spark: SparkSession, ddl: str) -> T.StructType:
@@ -34,6 +39,17 @@ def ddl_to_schema(spark: SparkSession, ddl: str) -> T.StructType:
     return spark.range(0).select(F.from_json(F.lit("{}"), ddl).alias("x")).schema["x"].dataType
 
 
+def merged_payload_schema(df: DataFrame, col: str = "data") -> T.StructType:
+    """Schema of every key that any JSON-object payload holds, types merged over all records.
+
+    Types merge in a partial aggregate per key, so only one row per key reaches
+    the driver.  Without any JSON object the schema has no fields.
+    """
+    entries = df.select(F.explode(object_entries(F.col(col))).alias("field", "value"))
+    merged = entries.groupBy("field").agg(F.schema_of_variant_agg("value").alias("type")).collect()
+    return sorted_schema(T.StructType([T.StructField(r["field"], variant_type(r["type"])) for r in merged]))
+
+
 def infer_payload_schema(df: DataFrame, col: str = "data", order_by: list[str] | None = None) -> T.StructType:
     """Schema of one payload: the first JSON-object record in ``order_by`` order.
 
@@ -67,15 +83,10 @@ def parse_payload(df: DataFrame, schema: T.StructType, col: str = "data", corrup
     return F.struct(*fields, corrupt.alias(corrupt_col))
 
 
-def flatten_payload(df: DataFrame, col: str = "payload") -> DataFrame:
-    """Promote the payload's top-level fields to columns; deeper structs stay nested."""
-    return df.select(f"{col}.*", *[c for c in df.columns if c != col])
-
-
 def bronze_rows(raw: DataFrame, schema: T.StructType, as_of=None) -> DataFrame:
     """Raw rows to bronze rows: payload fields sorted by name, then the ingest date parts."""
     schema = sorted_schema(schema)
-    check_no_date_fields(schema)
+    check_field_names(schema)
     parsed = raw.select(parse_payload(raw, schema).alias("payload"))
     flat = parsed.select(*[F.col("payload")[f.name].alias(f.name) for f in schema.fields])
     return stamp_ingest_date(flat, as_of)
@@ -94,17 +105,18 @@ def fixed_schema(spark: SparkSession, raw_root: str, feed: str, checkpoint: str,
     """The payload schema of a bronze stream: stored with its checkpoint on the first run.
 
     A restart reads the stored schema and never infers again.  Without an
-    explicit ``schema`` the first run infers it from one raw record of the feed.
+    explicit ``schema`` the first run infers it from all raw records of the feed,
+    so that no field is lost.
     """
     stored = _stored_schema(spark, checkpoint)
     if stored is not None:
         return stored
     if schema is None:
-        # Any one object record will do: the schema is stored on this first run and reused on every restart,
-        # so an unordered pick (which stops reading at the first match) keeps restarts repeatable.
-        schema = infer_payload_schema(read_raw(spark, raw_root, feed))
+        schema = merged_payload_schema(read_raw(spark, raw_root, feed))
+        if not schema.fields:
+            raise ValueError(f"no payload of feed {feed} is a JSON object, so no schema can be inferred")
     schema = sorted_schema(schema)
-    check_no_date_fields(schema)
+    check_field_names(schema)
     spark.createDataFrame([(json.dumps(schema.jsonValue()),)], "value string").coalesce(1) \
         .write.mode("errorifexists").text(f"{checkpoint}/payload_schema")
     return schema

@@ -10,8 +10,9 @@ from lakeward.functions.text import csv_fields
 from lakeward.operators import checks as C
 from lakeward.operators.profile import profile
 from lakeward.operators.suggest import suggest, suggestion_catalog
-from lakeward.plans.ingest import payload_schema
-from lakeward.streaming.bronze import bronze_rows, check_no_date_fields, ddl_to_schema, parse_payload
+from lakeward.plans.ingest import schema_rows
+from lakeward.streaming.bronze import (bronze_rows, check_field_names, ddl_to_schema, merged_payload_schema,
+                                         parse_payload)
 
 
 def test_payload_parsing(spark):
@@ -41,7 +42,7 @@ def test_csv_lines(spark):
 
 def test_date_field_collision(spark):
     with pytest.raises(ValueError, match="collide"):
-        check_no_date_fields(ddl_to_schema(spark, "Year STRING, a STRING"))
+        check_field_names(ddl_to_schema(spark, "Year STRING, a STRING"))
 
 
 def test_odd_keys_survive_parse_profile_verify(spark):
@@ -99,7 +100,8 @@ def test_schema_merge_over_all_records(spark):
     rows = [('{"n": 1, "f": 1, "s": "a", "o": {"k": 1}, "z": null, "m": 1}',),
             ('{"n": 2, "f": 2.5, "o": {"j": "x"}, "z": null, "m": "t", "extra": [1, 2]}',),
             ("not json",)]
-    got = {r.field: r.data_type for r in payload_schema(spark.createDataFrame(rows, "data string")).collect()}
+    got = {r.field: r.data_type
+           for r in schema_rows(spark, merged_payload_schema(spark.createDataFrame(rows, "data string"))).collect()}
     assert got == {"n": "BIGINT", "f": "DOUBLE", "s": "STRING", "o": "STRUCT<j: STRING, k: BIGINT>",
                    "z": "STRING", "m": "STRING", "extra": "ARRAY<BIGINT>"}
 
