@@ -26,6 +26,8 @@ from lakeward.functions import patterns as P
 from lakeward.operators.profile import col
 
 BOUNDED_RULES = ("retain_completeness", "fractional_categorical_range")
+# Rule of constraint code that cannot be read: its metric is null, so it always fails.
+UNREADABLE = "unreadable"
 CHECK_NAME = "data constraints"
 CHECK_LEVEL = "Error"
 
@@ -51,25 +53,45 @@ class Constraint:
             return f"{self.column} is non-negative"
         return self.column
 
-    def metric(self, schema: T.StructType) -> Column:
-        """The constraint's metric as an aggregate expression over rows of ``schema``."""
-        if self.column not in schema.fieldNames():
-            return F.lit(None).cast("double")
+    def conforms(self, schema: T.StructType) -> Column:
+        """Whether a row's non-null value is one the constraint allows."""
         dtype = schema[self.column].dataType
         c = col(self.column)
-        n = F.count(F.lit(1))
         if self.rule in ("complete", "retain_completeness"):
-            return F.try_divide(F.count(c), n)
+            return F.lit(True)
         if self.rule == "retain_type":
-            return F.try_divide(F.count_if(c.isNotNull() & P.conforms(c, self.data_type, dtype)), F.count(c))
+            return P.conforms(c, self.data_type, dtype)
         if self.rule in ("categorical_range", "fractional_categorical_range"):
             text = c if isinstance(dtype, T.StringType) else c.cast("string")
-            return F.try_divide(F.count_if(c.isNull() | text.isin(*(self.values or ()))), n)
+            return text.isin(*(self.values or ()))
         if self.rule == "non_negative":
-            reading = P.numeric_reading(c, dtype)
-            return F.try_divide(F.count_if(c.isNull() | (reading >= 0)), n)
+            return F.coalesce(P.numeric_reading(c, dtype) >= 0, F.lit(False))
         raise ValueError(f"unknown rule {self.rule}")
 
+    def broken(self, schema: T.StructType) -> Column:
+        """Whether a single row breaks the constraint: a missing value for ``complete``, else one not allowed."""
+        c = col(self.column)
+        return c.isNull() if self.rule == "complete" else c.isNotNull() & ~self.conforms(schema)
+
+    def counts(self, schema: T.StructType) -> tuple[Column, Column]:
+        """Aggregates over rows of ``schema``: rows that meet the constraint, and rows it is asked of.
+
+        Both are null when the column is missing.  They add up over parts of a table.
+        """
+        if self.column not in schema.fieldNames():
+            return F.lit(None).cast("bigint"), F.lit(None).cast("bigint")
+        c = col(self.column)
+        n = F.count(F.lit(1))
+        if self.rule in ("complete", "retain_completeness"):
+            return F.count(c), n
+        if self.rule == "retain_type":
+            return F.count_if(c.isNotNull() & self.conforms(schema)), F.count(c)
+        return F.count_if(c.isNull() | self.conforms(schema)), n
+
+    def metric(self, schema: T.StructType) -> Column:
+        """The constraint's metric as an aggregate expression over rows of ``schema``."""
+        return F.try_divide(*self.counts(schema))
+
     def passes(self, metric: Column) -> Column:
         if self.rule in BOUNDED_RULES:
             return metric >= F.lit(self.bound)
@@ -78,6 +100,8 @@ class Constraint:
     def text(self) -> str:
         """Constraint text of a verification result."""
         c = self.column
+        if self.rule == UNREADABLE:
+            return self.values[0]
         if self.rule in ("complete", "retain_completeness"):
             return f"CompletenessConstraint(Completeness({c},None))"
         if self.rule == "retain_type":
@@ -199,6 +223,25 @@ def verify(df: DataFrame, constraints: list[Constraint], group_cols=(), check: C
     return _results(wide, constraints, g, check)
 
 
+def verify_checks(df: DataFrame, checks: list[Check]) -> DataFrame:
+    """Verify any number of checks in one aggregate over ``df``.
+
+    One row per check and constraint in it, as :func:`verify` gives; a check's
+    status looks at its own constraints only.  A constraint that belongs to
+    several checks is measured once.
+    """
+    constraints = list(dict.fromkeys(k for check in checks for k in check.constraints))
+    measured = verify(df, constraints).drop("check", "check_level", "check_status")
+    members = df.sparkSession.createDataFrame(
+        [(i, check.description, check.level, constraints.index(k))
+         for i, check in enumerate(checks) for k in dict.fromkeys(check.constraints)],
+        "__check int, check string, check_level string, idx int")
+    # A window over one check's constraints: a few rows per column.
+    failed = F.max(F.col("constraint_status") == "Failure").over(Window.partitionBy("__check"))
+    return members.join(measured, "idx").withColumn(
+        "check_status", F.when(failed, F.col("check_level")).otherwise("Success")).drop("__check", "idx")
+
+
 def check_results(suggestions: DataFrame, group_cols=(), check: Check = Check()) -> DataFrame:
     """Check-result rows for suggestions verified on the very rows that suggested them.
 

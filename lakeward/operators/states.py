@@ -3,15 +3,20 @@
 States are kept per ingest-date partition.  Counts and sums merge by
 addition, minimum and maximum by min and max, the standard deviation from
 count, sum and sum of squares, and distinct counts by a union of HyperLogLog
-sketches.  Running totals carry each column's counts forward day by day.
+sketches.  Running totals are stored per date and continued from the newest one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lakeward.operators.profile import col, column_stats, unpivot_values
+from lakeward.operators.profile import col, column_stats
+from lakeward.sources.files import read_if_present
+from lakeward.sources.sinks import append_partitioned
 
 # log2 of the sketch's register count: relative standard error 1.04 / sqrt(2^12), about 1.6%.
 SKETCH_LG_K = 12
@@ -47,22 +52,17 @@ def merge_states(states: DataFrame, by: list[str] = ()) -> DataFrame:
 
 
 def distinct_sketches(df: DataFrame, by: list[str], lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """One HyperLogLog sketch of non-null values per (partition, column); integers stay integers."""
-    columns = [c for c in df.columns if c not in by]
-    text_cols = [c for c in columns if df.schema[c].dataType.simpleString() == "string"]
-    int_cols = [c for c in columns if c not in text_cols]
-    parts = []
-    if text_cols:
-        values = unpivot_values(df, text_cols, by)
-        parts.append(values.groupBy(*by, "column").agg(F.hll_sketch_agg("value", lg_k).alias("sketch")))
-    for c in int_cols:
-        parts.append(df.groupBy(*[col(b) for b in by]).agg(
-            F.hll_sketch_agg(col(c).cast("bigint"), lg_k).alias("sketch")).select(*by, F.lit(c).alias("column"),
-                                                                                  "sketch"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One HyperLogLog sketch of non-null values per (partition, column), the ``by`` columns included.
+
+    Integers are sketched as integers, everything else as text.
+    """
+    def value(name: str) -> Column:
+        integral = isinstance(df.schema[name].dataType, T.IntegralType)
+        return col(name).cast("bigint" if integral else "string")
+
+    sketches = [F.hll_sketch_agg(value(c), lg_k).alias(f"__s{i}") for i, c in enumerate(df.columns)]
+    entries = [F.struct(F.lit(c).alias("column"), F.col(f"__s{i}").alias("sketch")) for i, c in enumerate(df.columns)]
+    return df.groupBy(*[col(b) for b in by]).agg(*sketches).select(*[col(b) for b in by], F.inline(F.array(*entries)))
 
 
 def merge_sketches(sketches: DataFrame, by: list[str]) -> DataFrame:
@@ -71,26 +71,34 @@ def merge_sketches(sketches: DataFrame, by: list[str]) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("approx_distinct"))
 
 
-def running_totals(states: DataFrame, order: list[str]) -> DataFrame:
-    """Carry rows and non-null counts forward in ``order``: each date adds to the totals before it.
+def _after(order: list[str], newest: Row) -> Column:
+    """Rows that come after ``newest`` in ``order``, as plain comparisons that prune partitions."""
+    later = F.lit(False)
+    for name in reversed(order):
+        later = (col(name) > newest[name]) | ((col(name) == newest[name]) & later)
+    return later
+
+
+def carry_totals(df: DataFrame, root: str, order: list[str], key: str,
+                 daily: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Carry counts forward over the dates of ``df`` in the table at ``root``; return that table.
 
-    The window runs over one row per (column, date), a state table whose size
-    is set by the number of dates, not by the number of rows.
+    ``daily`` turns rows into one row of counts per date (``order``) and
+    ``key``.  The table holds, per date and key, the totals up to that date.  Only
+    dates after the newest stored one are read from ``df`` and added to its
+    totals, so dates must arrive in order and complete.
     """
-    w = Window.partitionBy("column").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return states.select(
-        *order, "column",
-        F.sum("rows").over(w).alias("rows_to_date"),
-        F.sum("non_null").over(w).alias("non_null_to_date"),
-    ).withColumn("completeness_to_date", F.col("non_null_to_date") / F.col("rows_to_date"))
-
-
-def accumulate(previous: DataFrame, day: DataFrame, order: list[str]) -> DataFrame:
-    """One day's step of :func:`running_totals`: previous totals per column plus that day's states."""
-    prev = previous.select("column", "rows_to_date", "non_null_to_date")
-    joined = day.join(prev, "column", "left")
-    return joined.select(
-        *order, "column",
-        (F.coalesce(F.col("rows_to_date"), F.lit(0)) + F.col("rows")).alias("rows_to_date"),
-        (F.coalesce(F.col("non_null_to_date"), F.lit(0)) + F.col("non_null")).alias("non_null_to_date"),
-    ).withColumn("completeness_to_date", F.col("non_null_to_date") / F.col("rows_to_date"))
+    stored = read_if_present(df.sparkSession, root)
+    newest = stored and stored.select(F.max(F.struct(*order)).alias("newest")).first()["newest"]
+    days = daily(df.where(_after(order, newest)) if newest else df)
+    counts = [c for c in days.columns if c not in [*order, key]]
+    # One row per date and key: a state table whose size does not depend on the number of rows.
+    w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = days.select(*order, key, *[F.sum(c).over(w).alias(c) for c in counts])
+    if newest:
+        at_newest = stored.where(F.struct(*order) == F.struct(*[F.lit(v) for v in newest]))
+        before = at_newest.select(key, *[F.col(c).alias(f"__{c}") for c in counts])
+        totals = totals.join(before, key, "left").select(
+            *order, key, *[(F.col(c) + F.coalesce(F.col(f"__{c}"), F.lit(0))).alias(c) for c in counts])
+    append_partitioned(totals, root, [])
+    return df.sparkSession.read.schema(totals.schema).parquet(root)

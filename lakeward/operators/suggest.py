@@ -23,6 +23,8 @@ RULES = (
     "fractional_categorical_range",
     "non_negative",
 )
+# Rules that need the histograms of a profile.
+RANGE_RULES = {"categorical_range", "fractional_categorical_range"}
 RULE_ORDER = {r: i for i, r in enumerate(RULES)}
 SUGGESTION_COLUMNS = ["column", "rule", "bound", "data_type", "values", "metric"]
 
@@ -50,7 +52,10 @@ def _shape(df: DataFrame, group_cols, rule: str, bound=None, data_type=None, val
 
 
 def suggest(prof: DataFrame, hist: DataFrame, group_cols=(), rules=RULES) -> DataFrame:
-    """One row per (group, column, rule) that fires: bound, data_type, values and the rule's metric."""
+    """One row per (group, column, rule) that fires: bound, data_type, values and the rule's metric.
+
+    ``hist`` may be None when ``rules`` holds no range rule.
+    """
     g = list(group_cols)
     n, nn = F.col("n"), F.col("non_null")
     p = F.col("completeness")
@@ -69,7 +74,8 @@ def suggest(prof: DataFrame, hist: DataFrame, group_cols=(), rules=RULES) -> Dat
                       .otherwise(F.col("n_boolean")))
         out.append(_shape(rows, g, "retain_type", data_type=detected,
                           metric=F.try_divide(conforming, nn)))
-    string_hist = prof.where((detected == "String") & F.col("has_histogram") & (F.col("distinct_values") > 0))
+    ranges = not RANGE_RULES.isdisjoint(rules)
+    string_hist = ranges and prof.where((detected == "String") & F.col("has_histogram") & (F.col("distinct_values") > 0))
     if "categorical_range" in rules:
         fires = string_hist.where(F.col("singletons") * 10 <= F.col("distinct_values"))
         vals = (hist.where(F.col("value").isNotNull()).join(fires.select(*g, "column"), g + ["column"], "left_semi")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeward.functions import patterns as P
 from lakeward.operators import states as S
+from lakeward.operators.lines import DAILYCASES_HEADER
+from lakeward.operators.metrics import numeric_text
+from lakeward.operators.profile import column_stats
 from lakeward.session import lake_table, work_dir
 from lakeward.sources.sinks import append_partitioned
 
@@ -163,8 +166,18 @@ def approx_distinct_state_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_metric_accumulation(spark: SparkSession, root: str) -> DataFrame:
     """Rows and non-null counts per column carried forward over ingest dates, with completeness to date."""
-    states = S.metric_states(_bronze(spark, root), INGEST_DATE).select(*INGEST_DATE, "column", "rows", "non_null")
-    return S.running_totals(states, INGEST_DATE)
+    return carry_completeness(_bronze(spark, root), work_dir(spark, "running-totals"))
+
+
+def carry_completeness(df: DataFrame, totals_root: str) -> DataFrame:
+    """Completeness to date per ingest date and column, continued from the totals stored at ``totals_root``."""
+    def daily(rows: DataFrame) -> DataFrame:
+        stats = column_stats(rows, INGEST_DATE, families=frozenset())
+        return stats.select(*INGEST_DATE, "column", F.col("n").alias("rows_to_date"),
+                            F.col("non_null").alias("non_null_to_date"))
+
+    totals = S.carry_totals(df, totals_root, INGEST_DATE, "column", daily)
+    return totals.withColumn("completeness_to_date", F.col("non_null_to_date") / F.col("rows_to_date"))
 
 
 DAILY_METRIC_ACCUMULATION_SQL = _states_sql() + """
@@ -172,3 +185,40 @@ SELECT year, month, day, "column",
        sum("rows") OVER w AS rows_to_date, sum(non_null) OVER w AS non_null_to_date,
        sum(non_null) OVER w / sum("rows") OVER w AS completeness_to_date
 FROM states WINDOW w AS (PARTITION BY "column" ORDER BY year, month, day)"""
+
+
+def report_time(text: Column) -> Column:
+    """A report's update time in UTC, written yyyy-MM-dd HH:mm:ss or dd/MM/yyyy HH:mm; null for other text."""
+    parts = F.regexp_replace(text, r"\A(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)\z", "$3-$2-$1 $4:00")
+    return F.when(parts.rlike(r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"),
+                  F.concat(parts, F.lit("Z")).try_cast("timestamp"))
+
+
+def newest_reports(df: DataFrame) -> DataFrame:
+    """The newest report per area and report date, typed: one row of ``df`` each, chosen by update time.
+
+    Rows without an area code or a valid report date are no reports.  Equal
+    update times are settled by the other columns in name order, so reruns agree.
+    The choice is a partial aggregate, so a hot area never reaches one task whole.
+    """
+    day = F.when(F.col("report_date").rlike(r"\A\d{4}-\d\d-\d\d\z"), F.col("report_date").try_cast("date"))
+    texts = sorted(c for c in DAILYCASES_HEADER if c not in ("area_code", "report_date"))
+    reports = df.where(F.col("area_code").rlike(r"\S") & day.isNotNull())
+    newest = reports.groupBy("area_code", day.alias("report_date")).agg(
+        F.max(F.struct(report_time(F.col("updated_at")).alias("time"), *texts)).alias("r"))
+
+    def whole(name: str) -> Column:
+        return F.when(P.is_integral(F.col(f"r.{name}")), F.col(f"r.{name}").try_cast("bigint")).alias(name)
+
+    def number(name: str) -> Column:
+        return numeric_text(F.col(f"r.{name}")).alias(name)
+
+    return newest.select(
+        "area_code", "report_date", "r.area_name", "r.parent_area", "r.country", F.col("r.time").alias("updated_at"),
+        number("lat"), number("lon"), *map(whole, ("confirmed", "deaths", "recovered", "active", "tests_done")),
+        number("incidence_rate"), number("fatality_ratio"), "r.note")
+
+
+def current_case_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze as a typed table of the newest report per area and report date."""
+    return newest_reports(_bronze(spark, root))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +11,7 @@ from pyspark.sql import types as T
 from lakeward.functions.json import is_json_object, object_entries
 from lakeward.operators import lines as L
 from lakeward.session import lake_table, work_dir
-from lakeward.sources.files import read_file_lines, read_raw
+from lakeward.sources.files import read_file_lines, read_if_present, read_raw
 from lakeward.sources.sinks import append_partitioned
 from lakeward.sources.streams import read_records
 from lakeward.streaming import bronze as B
@@ -84,13 +83,8 @@ def source_file_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def _last_sequence_number(spark: SparkSession, target: str) -> int:
     """The greatest sequence number published into ``target``; 0 when it holds no records yet."""
-    try:
-        newest = spark.read.schema("sequence_number string").parquet(target).agg(F.max("sequence_number")).first()[0]
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0
-    return int(newest or 0)
+    published = read_if_present(spark, target)
+    return int(published.agg(F.max("sequence_number")).first()[0] or 0) if published else 0
 
 
 def publish_lines(lines: DataFrame, target: str, stream_name: str = DAILYCASES_STREAM,

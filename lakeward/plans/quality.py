@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from lakeward.functions.runs import RUN_COLUMNS, TableId, run_columns
 from lakeward.operators import checks as C
 from lakeward.operators import metrics as M
-from lakeward.operators.profile import column_stats, profile
+from lakeward.operators.profile import col, column_stats, profile
 from lakeward.operators import suggest as S
 from lakeward.operators.history import latest_run
+from lakeward.operators.states import carry_totals
 from lakeward.session import cut_lineage, lake_table, work_dir
-from lakeward.sources.files import RESULT_FOLDERS
+from lakeward.sources.files import RESULT_FOLDERS, read_table
 from lakeward.sources.sinks import append_partitioned, write_results
 
 INGEST_DATE = ["year", "month", "day"]
@@ -23,6 +24,8 @@ MEASURE_COLUMNS = ["confirmed", "deaths", "recovered", "active", "tests_done", "
                    "fatality_ratio", "lat", "lon", "year", "month", "day"]
 # Countries the daily-cases feed reports on, as spelled in the feed.
 KNOWN_COUNTRIES = ["Arvenia", "Bostrel", "Calimar", "Dunesk", "Estoria", "Fenwald"]
+EVENTS_ID = TableId("shared", "stream", "events")
+CHECK_RESULT = ["check", "check_level", "check_status", "constraint", "constraint_status", "constraint_message"]
 DAILYCASES_ID = TableId("epi", "surveillance", "dailycases")
 
 
@@ -125,15 +128,18 @@ def profile_drift(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- suggestions
 
-def _suggestions(df: DataFrame, group_cols=()) -> tuple[DataFrame, DataFrame]:
-    """Suggestions and profile of ``df``.
+def _suggestions(df: DataFrame, group_cols=(), rules=S.RULES) -> tuple[DataFrame, DataFrame]:
+    """Suggestions of ``rules`` and profile of ``df``; histograms are built only for range rules.
 
     Suggestions (at most six per column and group) are read by several
     writers, so they are materialised once: in one partition for a whole
     table, in as many as the session's shuffle partitions when grouped.
     """
-    prof, hist = profile(df, group_cols)
-    sugg = S.suggest(prof, hist, group_cols)
+    if S.RANGE_RULES.isdisjoint(rules):
+        prof, hist = cut_lineage(column_stats(df, list(group_cols)), "profile"), None
+    else:
+        prof, hist = profile(df, group_cols)
+    sugg = S.suggest(prof, hist, group_cols, rules)
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) if group_cols else 1
     return cut_lineage(sugg.coalesce(parts), "suggestions"), prof
 
@@ -145,8 +151,7 @@ def suggest_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rule(spark, root, rule) -> DataFrame:
-    sugg, _ = _suggestions(bronze(spark, root))
-    return sugg.where(F.col("rule") == rule)
+    return _suggestions(bronze(spark, root), rules=(rule,))[0]
 
 
 def suggest_complete(spark: SparkSession, root: str) -> DataFrame:
@@ -214,26 +219,44 @@ def verify_new_partitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def analyze_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Metrics needed by the bronze table's suggested constraints, computed in one scan."""
+    """Metrics needed by the bronze table's suggested constraints, as its profile measured them."""
+    return M.analysis_from_suggestions(*_suggestions(bronze(spark, root)))
+
+
+def verify_several_checks(spark: SparkSession, root: str) -> DataFrame:
+    """First-half-year constraints in three checks (ingest date, payload, completeness), verified in one scan."""
     df = bronze(spark, root)
-    sugg, _ = _suggestions(df)
-    return M.analyze(df, C.constraints_of(sugg))
+    found = _first_half_constraints(df)
+    result = C.verify_checks(df, [
+        C.Check("Error", "ingest date", tuple(k for k in found if k.column in INGEST_DATE)),
+        C.Check("Warning", "payload", tuple(k for k in found if k.column not in INGEST_DATE)),
+        C.Check("Error", "completeness", tuple(k for k in found if k.rule in ("complete", "retain_completeness"))),
+    ])
+    return result.select("check", "check_level", "check_status", "column", "rule", "metric", "constraint_status")
 
 
 # ---------------------------------------------------------------- quality runs
 
 def run_quality(df: DataFrame, table_id: TableId, root: str, run_ts: datetime | None = None,
-                checks: list[C.Constraint] | None = None) -> DataFrame:
+                checks: list[C.Constraint] | None = None, rules=S.RULES) -> DataFrame:
     """Suggest, verify and analyze ``df``; append the three results under the run's partitions.
 
     ``run_ts`` is read from the clock once when not given.  Without ``checks``
     the suggested constraints are verified on the data that suggested them,
     using the metrics the profile already measured (two scans in all);
     with ``checks`` those constraints are verified and analyzed in one more scan.
+    ``rules`` names the suggestion rules to apply.
     Returns the verification rows with their run columns.
     """
     run_ts = run_ts or datetime.now(timezone.utc)
-    sugg, prof = _suggestions(df)
+    _, verification = _append_run(df, table_id, root, run_ts, checks, rules)
+    return verification.select(*CHECK_RESULT).withColumns(run_columns(table_id, run_ts))
+
+
+def _append_run(df: DataFrame, table_id: TableId, root: str, run_ts: datetime, checks, rules
+                ) -> tuple[DataFrame, DataFrame]:
+    """Compute one run's suggestions and check results, append all three result tables, and return those two."""
+    sugg, prof = _suggestions(df, rules=rules)
     catalog = suggestion_catalog_of(sugg, table_id)
     if checks is None:
         verification = C.check_results(sugg)
@@ -241,18 +264,39 @@ def run_quality(df: DataFrame, table_id: TableId, root: str, run_ts: datetime |
     else:
         verification = C.verify(df, checks)
         analysis = M.analyze(df, checks)
-    checks_out = verification.select("check", "check_level", "check_status", "constraint",
-                                     "constraint_status", "constraint_message")
     write_results(catalog, root, "suggestion", table_id, run_ts)
-    write_results(checks_out, root, "check", table_id, run_ts)
+    write_results(verification.select(*CHECK_RESULT), root, "check", table_id, run_ts)
     write_results(analysis, root, "metric", table_id, run_ts)
-    return checks_out.withColumns(run_columns(table_id, run_ts))
+    return sugg, verification
 
 
 def quality_run(spark: SparkSession, root: str) -> DataFrame:
     """The quality job on the whole bronze table, results appended under a new run folder."""
-    out = work_dir(spark, "quality-run")
-    return run_quality(bronze(spark, root), DAILYCASES_ID, out)
+    return check_table(spark, f"{root}/bronze_cases.parquet", DAILYCASES_ID, work_dir(spark, "quality-run"))
+
+
+def check_table(spark: SparkSession, location: str, table_id: TableId, root: str, run_ts: datetime | None = None,
+                rules=S.RULES, format: str = "parquet") -> DataFrame:
+    """Entry point: run the quality job on the table stored at ``location``; results go below ``root``."""
+    return run_quality(read_table(spark, location, format), table_id, root, run_ts, rules=rules)
+
+
+def check_table_as_text(spark: SparkSession, location: str, table_id: TableId, root: str,
+                        run_ts: datetime | None = None, rules=S.RULES, format: str = "parquet") -> DataFrame:
+    """The job of :func:`check_table` on the table as a CSV feed would deliver it, every value as text.
+
+    Returns one row per constraint: column, rule, its type or bound, metric and statuses.
+    """
+    table = read_table(spark, location, format)
+    text = table.select(*[col(c).cast("string").alias(c) for c in table.columns])
+    sugg, verification = _append_run(text, table_id, root, run_ts or datetime.now(timezone.utc), None, rules)
+    return sugg.select("column", "rule", "data_type", "bound").join(
+        verification.select("column", "rule", "metric", "constraint_status", "check_status"), ["column", "rule"])
+
+
+def events_quality_run(spark: SparkSession, root: str) -> DataFrame:
+    """The quality job on the events table with every value as text."""
+    return check_table_as_text(spark, f"{root}/events.parquet", EVENTS_ID, work_dir(spark, "events-quality-run"))
 
 
 def run_quality_per_partition(df: DataFrame, table_id: TableId, root: str,
@@ -301,33 +345,97 @@ def stored_checks(suggestions: DataFrame, table_id: TableId) -> DataFrame:
         "suggestion_hash_key", "constraint_code").distinct()
 
 
+def read_stored_checks(stored: DataFrame) -> tuple[list[C.Constraint], DataFrame]:
+    """The constraints of stored code, and (idx, suggestion_hash_key, constraint_code, column) pointing at them.
+
+    The stored set is one run's enabled suggestions, at most six per column, so
+    it is collected to build aggregates from it.
+    """
+    pairs = stored.orderBy("suggestion_hash_key", "constraint_code").collect()
+    found = [C.parse_constraint_code(r["constraint_code"]) or C.Constraint("", C.UNREADABLE, values=(r["constraint_code"],))
+             for r in pairs]
+    constraints = list(dict.fromkeys(found))
+    keyed = stored.sparkSession.createDataFrame(
+        [(constraints.index(k), r["suggestion_hash_key"], r["constraint_code"], k.column or None)
+         for r, k in zip(pairs, found)],
+        "idx int, suggestion_hash_key string, constraint_code string, column string")
+    return constraints, keyed
+
+
 def verify_stored_checks(df: DataFrame, stored: DataFrame, table_id: TableId, root: str,
                          run_ts: datetime | None = None) -> DataFrame:
     """Verify ``df`` against stored constraint code, one aggregate scan; append the check results.
 
-    The stored set is one run's enabled suggestions, at most six per column,
-    so it is collected to build the aggregate.  Code that cannot be read and
-    columns missing from ``df`` give a null metric and a failure.
+    Code that cannot be read and columns missing from ``df`` give a null metric and a failure.
     """
-    pairs = stored.orderBy("suggestion_hash_key", "constraint_code").collect()
-    constraints = []
-    for r in pairs:
-        parsed = C.parse_constraint_code(r["constraint_code"])
-        constraints.append(parsed or C.Constraint("", "unreadable"))
-    readable = [k for k in constraints if k.rule != "unreadable"]
-    results = C.verify(df, readable)
-    metric_cols = results.select("column", "rule", "constraint", "metric", "constraint_status",
-                                 "constraint_message", "check", "check_level", "check_status")
-    run_ts = run_ts or datetime.now(timezone.utc)
-    write_results(metric_cols.select("check", "check_level", "check_status", "constraint", "constraint_status",
-                                     "constraint_message"), root, "check", table_id, run_ts)
-    keyed = df.sparkSession.createDataFrame(
-        [(r["suggestion_hash_key"], r["constraint_code"], k.column if k.rule != "unreadable" else None,
-          readable.index(k) if k.rule != "unreadable" else None) for r, k in zip(pairs, constraints)],
-        "suggestion_hash_key string, constraint_code string, column string, idx int")
-    return keyed.join(results.select("idx", "metric", "constraint_status"), "idx", "left").select(
-        "suggestion_hash_key", "constraint_code", "column", "metric",
-        F.coalesce(F.col("constraint_status"), F.lit("Failure")).alias("constraint_status"))
+    constraints, keyed = read_stored_checks(stored)
+    results = C.verify(df, constraints)
+    write_results(results.select("check", "check_level", "check_status", "constraint", "constraint_status",
+                                 "constraint_message"), root, "check", table_id, run_ts or datetime.now(timezone.utc))
+    return keyed.join(results.drop("column"), "idx").select(
+        "suggestion_hash_key", "constraint_code", "column", "metric", "constraint_status")
+
+
+def _stored(spark: SparkSession, root: str) -> tuple[list[C.Constraint], DataFrame]:
+    return read_stored_checks(stored_checks(lake_table(spark, root, "suggestion_history"), DAILYCASES_ID))
+
+
+def stored_checks_by_partition(spark: SparkSession, root: str) -> DataFrame:
+    """Every ingest date of bronze verified alone against the stored constraints, in one grouped scan."""
+    constraints, keyed = _stored(spark, root)
+    results = C.verify(bronze(spark, root), constraints, INGEST_DATE)
+    return keyed.join(results.drop("column"), "idx").select(
+        *INGEST_DATE, "suggestion_hash_key", "constraint_code", "column", "metric", "constraint_status", "check_status")
+
+
+def rows_breaking(df: DataFrame, constraints: list[C.Constraint], keyed: DataFrame) -> DataFrame:
+    """Rows of ``df`` that break a constraint asked of every row, with the keys of those they break in ``broken``."""
+    keys: dict[int, list[str]] = {}
+    for r in keyed.collect():
+        keys.setdefault(r["idx"], []).append(r["suggestion_hash_key"])
+    tests = [F.when(k.broken(df.schema), F.array(*map(F.lit, keys[i]))).otherwise(F.array().cast("array<string>"))
+             for i, k in enumerate(constraints) if k.column in df.columns and k.rule not in C.BOUNDED_RULES]
+    broken = F.array_sort(F.array_distinct(F.concat(F.array().cast("array<string>"), *tests)))
+    return df.withColumn("broken", broken).where(F.size("broken") > 0)
+
+
+def rows_breaking_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze rows that break a stored constraint, with the constraints they break."""
+    return rows_breaking(bronze(spark, root), *_stored(spark, root))
+
+
+def verify_growing(df: DataFrame, constraints: list[C.Constraint], totals_root: str) -> DataFrame:
+    """Every constraint verified on all rows up to each ingest date: (date, idx, rows_to_date, metric, status).
+
+    Counts are carried in the table at ``totals_root``, so a later call reads only the dates that came since.
+    """
+    if not constraints:
+        return C.verify(df, [], INGEST_DATE).select(*INGEST_DATE, "idx", F.lit(0).cast("bigint").alias("rows_to_date"),
+                                                    "metric", "constraint_status")
+
+    def daily(rows: DataFrame) -> DataFrame:
+        counts = [k.counts(rows.schema) for k in constraints]
+        aggs = [c.alias(f"__{name}{i}") for i, pair in enumerate(counts) for name, c in zip(("met", "asked"), pair)]
+        entries = [F.struct(F.lit(i).alias("idx"), F.col("rows_to_date"), F.col(f"__met{i}").alias("met"),
+                            F.col(f"__asked{i}").alias("asked")) for i in range(len(constraints))]
+        return rows.groupBy(*INGEST_DATE).agg(F.count(F.lit(1)).alias("rows_to_date"), *aggs).select(
+            *INGEST_DATE, F.inline(F.array(*entries)))
+
+    totals = carry_totals(df, totals_root, INGEST_DATE, "idx", daily)
+    # A share is at most 1, so "equals 1" and "at least the bound" are one comparison.
+    bounds = F.array(*[F.lit(float(k.bound if k.rule in C.BOUNDED_RULES else 1.0)) for k in constraints])
+    metric = F.try_divide("met", "asked")
+    ok = F.coalesce(metric >= F.get(bounds, F.col("idx")), F.lit(False))
+    return totals.select(*INGEST_DATE, "idx", "rows_to_date", metric.alias("metric"),
+                         F.when(ok, "Success").otherwise("Failure").alias("constraint_status"))
+
+
+def verify_growing_table(spark: SparkSession, root: str) -> DataFrame:
+    """Stored constraints verified on the bronze table as it stood after each ingest date, from carried counts."""
+    constraints, keyed = _stored(spark, root)
+    results = verify_growing(bronze(spark, root), constraints, work_dir(spark, "constraint-totals"))
+    return keyed.join(results, "idx").select(*INGEST_DATE, "suggestion_hash_key", "constraint_code", "rows_to_date",
+                                             "metric", "constraint_status")
 
 
 def quality_run_with_stored_checks(spark: SparkSession, root: str) -> DataFrame:
