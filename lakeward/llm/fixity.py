@@ -18,16 +18,20 @@ BITS = 6
 def hash_tree(records: DataFrame) -> list[DataFrame]:
     """Levels of (node, hash) over ``records`` (offset, payload), records first.
 
-    A null payload hashes like none; rows without an offset are left out, and rows that
-    share one are hashed together.
+    A null payload differs from an empty one; rows without an offset are left out.  Rows that
+    share an offset are hashed together by adding up pieces of their payloads' hashes, so any
+    number of them is summed before the shuffle and their order doesn't matter.
     """
-    payload = F.coalesce(F.sha2(F.col("payload").cast("binary"), 256), F.lit(""))
-    leaves = records.where("offset is not null").groupBy(F.col("offset").alias("node")).agg(F.sha2(F.array_join(F.array_sort(F.collect_list(payload)), ","), 256).alias("hash"))
+    digest = F.coalesce(F.sha2(F.col("payload").cast("binary"), 256), F.sha2(F.lit("null"), 224))
+    pieces = [F.sum(F.conv(F.substring(digest, start, 14), 16, 10).cast("decimal(20,0)")) for start in (1, 15, 29, 43)]
+    leaf = F.sha2(F.concat_ws(":", F.count(F.lit(1)), *pieces), 256)
+    leaves = records.where("offset is not null").groupBy(F.col("offset").alias("node")).agg(leaf.alias("hash"))
     levels = [cut_lineage(leaves, "hashes")]
-    widest = levels[0].agg(F.max(F.when(F.col("node") < 0, -F.col("node")).otherwise(F.col("node")))).first()[0] or 0
+    widest = levels[0].agg(F.max(F.abs("node"))).first()[0] or 0
     while widest:
         child = F.concat_ws(":", F.col("node").cast("string"), "hash")
-        up = levels[-1].groupBy(F.shiftright("node", BITS).alias("node")).agg(F.sha2(F.array_join(F.array_sort(F.collect_list(child)), ","), 256).alias("hash"))
+        children = F.array_join(F.array_sort(F.collect_list(child)), ",")
+        up = levels[-1].groupBy(F.shiftright("node", BITS).alias("node")).agg(F.sha2(children, 256).alias("hash"))
         levels.append(cut_lineage(up, "hashes"))
         widest >>= BITS
     return levels
