@@ -26,7 +26,8 @@ from lakeward.llm import arrays, huffman
 from lakeward.session import cut_lineage, lake_table, work_dir
 
 END = 2
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 19
+WORDS_A_CALL = 1 << 13  # the tokenizer's results take about a kilobyte a word until their ids are copied
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 LETTERS = np.isin(np.arange(256), np.arange(97, 123))
@@ -67,7 +68,8 @@ def _word_encoder(model: str) -> Callable[[np.ndarray, np.ndarray], tuple[np.nda
         distinct = words.dictionary.to_pylist()
         new = [w for w in distinct if w not in known]
         if new:
-            found = [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
+            found = [e.ids for at_word in range(0, len(new), WORDS_A_CALL)
+                     for e in tokenizer.encode_batch_fast([w.decode() for w in new[at_word:at_word + WORDS_A_CALL]], add_special_tokens=False)]
             known.update(zip(new, range(len(at) - 1, len(at) - 1 + len(new))))
             at = np.append(at, at[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))
             ids = np.append(ids, np.fromiter(chain.from_iterable(found), np.uint16))
