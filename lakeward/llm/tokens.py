@@ -30,14 +30,15 @@ CACHED_WORDS = 1 << 19
 WORDS_A_CALL = 1 << 13  # the tokenizer's results take about a kilobyte a word until their ids are copied
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-LETTERS = np.isin(np.arange(256), np.arange(97, 123))
+LETTERS = np.isin(np.arange(256), np.r_[65:91, 97:123])
+CASED = np.isin(np.arange(256), np.r_[ord("<"), 128:256])  # a word with one of these keeps its case
 STOPS = np.isin(np.arange(256), list(b".,"))
 IDS_SCHEMA = "part int, start long, doc_ids array<long>, counts array<long>, ids binary"
 BLOCK_SCHEMA = "part int, start long, doc_ids array<long>, counts array<long>, checkpoints array<long>, bits binary"
 
 
 def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words of a chunk, with a full stop or comma that closes an a-z word as a word of its own."""
+    """Words of a chunk, with a full stop or comma after an ASCII letter at a word's end as a word of its own."""
     starts, ends, first = arrays.word_spans(data, offsets)
     closed = np.flatnonzero((ends - starts > 1) & STOPS[data[ends - 1]] & LETTERS[data[ends - 2]])
     stops = ends[closed] - 1
@@ -46,6 +47,16 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, np.insert(ends, closed + 1, stops + 1), first + np.searchsorted(closed, first)
 
 
+def _lower_plain(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Words with A-Z in lower case where that can't change their ids.
+
+    A tokenizer looks for its added tokens, such as <|endoftext|>, and composes characters
+    before it lower-cases, so words with "<" or non-ASCII characters stay as they are.
+    """
+    cased = np.append(0, np.cumsum(CASED[data]))[offsets]
+    return np.where(np.repeat(cased[1:] == cased[:-1], np.diff(offsets)), LOWER[data], data)
+
+
 @lru_cache(maxsize=1)
 def _word_encoder(model: str) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
     """Ids of all words of a chunk and their number per document; each distinct word is encoded once.
@@ -62,14 +73,14 @@ def _word_encoder(model: str) -> Callable[[np.ndarray, np.ndarray], tuple[np.nda
         if len(known) > CACHED_WORDS:
             known.clear()
             ids, at = ids[:0], at[:1]
-        data = LOWER[data]
         starts, ends, first = _pieces(data, offsets)
-        words = arrays.binary_column(*arrays.gather(data, starts, ends - starts)).dictionary_encode()
+        text, at_word = arrays.gather(data, starts, ends - starts)
+        words = arrays.binary_column(_lower_plain(text, at_word), at_word).dictionary_encode()
         distinct = words.dictionary.to_pylist()
         new = [w for w in distinct if w not in known]
         if new:
-            found = [e.ids for at_word in range(0, len(new), WORDS_A_CALL)
-                     for e in tokenizer.encode_batch_fast([w.decode() for w in new[at_word:at_word + WORDS_A_CALL]], add_special_tokens=False)]
+            found = [e.ids for i in range(0, len(new), WORDS_A_CALL)
+                     for e in tokenizer.encode_batch_fast([w.decode() for w in new[i:i + WORDS_A_CALL]], add_special_tokens=False)]
             known.update(zip(new, range(len(at) - 1, len(at) - 1 + len(new))))
             at = np.append(at, at[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))
             ids = np.append(ids, np.fromiter(chain.from_iterable(found), np.uint16))

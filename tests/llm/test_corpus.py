@@ -175,6 +175,15 @@ def test_mixing_meets_its_targets(docs, rows, empty):
     assert mixing.targets([10, 100, 100], [1, 1, 1]) == [30.0, 90.0, 90.0]
 
 
+def test_token_files_keep_case_that_changes_ids(spark):
+    # Texts made up for this test: end marks in both cases, and letters followed by combining marks.
+    texts = ["a <|ENDOFTEXT|> b", "a<|endoftext|>b", "J\u030c H\u0331, T\u0308.", "THE End. <B>Ok</B>", "\u00c9LAN, ELAN,"]
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = tokens.token_digests(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), work_dir(spark, "test-tokens"), file)
+    ids = [np.array(Tokenizer.from_file(file).encode(t, add_special_tokens=False).ids + [2], "<u4") for t in texts]
+    assert {r.doc_id: (r.n_tokens, r.ids_crc32) for r in found.collect()} == {i: (len(x), zlib.crc32(x.tobytes())) for i, x in enumerate(ids)}
+
+
 def test_token_files_round_trip(spark, docs, rows, empty):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, start, want = Tokenizer.from_file(file), 0, {}
