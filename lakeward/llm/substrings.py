@@ -75,12 +75,17 @@ def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(doc[again]), pa.array(anchor[again])], ["doc_id", "anchor"])
 
 
-def _settle(same: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """True for every row but the earliest of those with equal ``same``."""
+def _settle(same: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a row of equal ``same`` starts earlier, and whether a row is the first of the earliest.
+
+    Rows of one doc_id and start come from repeated rows of a document: none of them is
+    earlier, and one speaks for all, as spans apply to every row of a doc_id.
+    """
     order = np.lexsort((start, doc, same))
-    settled = np.ones(len(same), bool)
-    settled[order[arrays.runs(same[order])[:-1]]] = False
-    return settled
+    cut = arrays.runs(same[order])
+    lowest = np.empty(len(same), np.int64)
+    lowest[order] = np.repeat(order[cut[:-1]], np.diff(cut))
+    return (doc != doc[lowest]) | (start != start[lowest]), lowest == np.arange(len(same))
 
 
 def _candidates(window: int):
@@ -97,7 +102,8 @@ def _candidates(window: int):
                 continue
             length = windows + window - 1
             doc, start = batch.column("doc_id").to_numpy()[row], begin - offsets[row]
-            settled = _settle(arrays.span_hashes(data, begin, begin + length) + length.astype(np.uint64), doc, start)
+            settled, first = _settle(arrays.span_hashes(data, begin, begin + length) + length.astype(np.uint64), doc, start)
+            begin, windows, anchor, length, doc, start, settled = (x[settled | first] for x in (begin, windows, anchor, length, doc, start, settled))
             key = np.where(settled, arrays.mix(doc.astype(np.uint64)), anchor).view(np.int64)
             text = arrays.binary_column(*arrays.gather(data, begin, np.where(settled, 0, length)))
             yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc), pa.array(start), pa.array(windows), text], ["key", "doc_id", "start", "windows", "text"])
@@ -118,7 +124,7 @@ def _repeats_in(data: np.ndarray, lengths: np.ndarray, doc: np.ndarray, start: n
     classes = np.cumsum(shared[order] < window)[full]
     at = order[full]
     again = np.zeros(len(text), bool)
-    again[at] = _settle(classes, doc[of[at]], start[of[at]] + inside[at])
+    again[at], _ = _settle(classes, doc[of[at]], start[of[at]] + inside[at])
     hit = np.flatnonzero(again)
     cut = arrays.runs(hit - np.arange(len(hit)), of[hit])
     return of[hit[cut[:-1]]], inside[hit[cut[:-1]]], inside[hit[cut[1:] - 1]]
@@ -137,11 +143,11 @@ def _repeated(window: int):
         del parts
         offsets = np.append(0, np.cumsum(length))
         open_ = np.flatnonzero(length)
-        settled = np.ones(len(key), bool)
-        settled[open_] = _settle(arrays.mix(same[open_]) + length[open_].astype(np.uint64), doc[open_], start[open_])
+        settled = length == 0
+        settled[open_], first = _settle(arrays.mix(same[open_]) + length[open_].astype(np.uint64), doc[open_], start[open_])
         spans = [(doc[settled], start[settled], start[settled] + windows[settled] - 1 + window)]
         # What is left differs in text; an anchor with one such stretch holds no further repeat.
-        left = np.flatnonzero(~settled)
+        left = open_[first]
         left = left[np.argsort(key[left], kind="stable")]
         cut = arrays.runs(key[left])
         several = np.repeat(np.diff(cut) > 1, np.diff(cut))
@@ -166,7 +172,8 @@ def repeated_substrings(docs: DataFrame, window: int = 100) -> DataFrame:
     """Byte spans [start, end) of ``docs`` made of windows that also start earlier.
 
     Earlier means in a document with a smaller doc_id, or before in the same document.
-    Spans of one document may touch or overlap.  Rows without a doc_id take no part.
+    Spans of one document may touch or overlap.  Rows without a doc_id take no part; rows
+    that share a doc_id must be equal and count as one document.
     """
     texts = docs.select("doc_id", "text")
     anchors = texts.where("doc_id is not null").mapInArrow(_anchors(window), ANCHOR_SCHEMA).repartition("key").mapInArrow(_shared_anchors, "doc_id long, anchor long")
@@ -199,7 +206,7 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 100) -> DataFrame:
     Strings are judged on the input, may overlap, and never cross documents.  Returns
     doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept (the other bytes;
     a cut may fall inside a character), one row per input row.  A null text is empty;
-    other columns are ignored.
+    other columns are ignored.  Rows that share a doc_id must be equal and keep the same bytes.
     """
     spans = repeated_substrings(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return docs.select("doc_id", "text").join(spans, "doc_id", "left").mapInArrow(_strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

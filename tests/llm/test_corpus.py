@@ -87,6 +87,14 @@ def test_repeated_substrings(docs, rows, empty):
     assert substrings.remove_repeated_substrings(empty).collect() == []
 
 
+def test_repeated_rows_keep_their_text(spark):
+    text = " ".join(map(str, range(100)))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, "x" + text), (2, "x" + text)], "doc_id long, text string")
+    for parts in (1, 4):
+        kept = substrings.remove_repeated_substrings(docs.repartition(parts)).collect()
+        assert sorted((r.doc_id, bytes(r.kept)) for r in kept) == [(1, text.encode())] * 2 + [(2, b"x")] * 2
+
+
 @pytest.mark.parametrize("size,letters", [(1, 1), (2, 1), (60, 2), (400, 2), (2000, 4), (3000, 256)])
 def test_suffix_array(size, letters):
     text = np.random.default_rng(size).integers(0, letters, size).astype(np.uint8)
