@@ -7,8 +7,10 @@ window meet in one partition.  There a suffix array is built over the distinct s
 (see ``suffixes``), and windows that share their whole length with a neighbour in the array
 form one class, whose earliest member stays.
 
-Identical stretches are settled inside each task before anything is sent, so a passage
-shared by millions of documents sends one row per task.
+Identical stretches are settled inside each chunk of a few megabytes before anything is
+sent, so a passage shared by millions of documents sends one row per chunk.  Around an anchor
+with more than ``crowd`` stretches, such as a common line, each window travels on its own,
+keyed by its 64-bit hash, so that different texts around the line don't meet in one task.
 """
 
 from __future__ import annotations
@@ -21,12 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm import arrays, suffixes
-from lakeward.session import lake_table
+from lakeward.session import cut_lineage, lake_table
 
 GRAM = 32
 PIECE_BYTES = 1 << 20
+CROWD = 1 << 12  # stretches around one anchor that fit a piece
 SEPARATOR = 0xFF  # never part of UTF-8 text
-ANCHOR_SCHEMA = "key long, doc_id long, anchor long, seen int"
+ANCHOR_SCHEMA = "key long, doc_id long, anchor long, seen long"
 STRETCH_SCHEMA = "key long, doc_id long, start long, windows long, text binary"
 SPAN_SCHEMA = "doc_id long, start long, end long"
 
@@ -53,8 +56,8 @@ def _anchors(window: int):
             doc, anchor = doc[order], anchor[order]
             cut = arrays.runs(anchor)
             # One row per anchor asks the other tasks; the rest of a group is known to repeat (seen = 0).
-            seen = np.zeros(len(doc), np.int32)
-            seen[cut[:-1]] = np.minimum(np.diff(cut), 2)
+            seen = np.zeros(len(doc), np.int64)
+            seen[cut[:-1]] = np.diff(cut)
             new = (seen > 0) | np.append(True, (doc[1:] != doc[:-1]) | (anchor[1:] != anchor[:-1]))
             key = np.where(seen > 0, anchor, arrays.mix(anchor + doc.astype(np.uint64))).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(x[new]) for x in (key, doc, anchor.view(np.int64), seen)], ["key", "doc_id", "anchor", "seen"])
@@ -62,17 +65,24 @@ def _anchors(window: int):
     return run
 
 
-def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = [[b.column(c).to_numpy() for c in ("doc_id", "anchor", "seen")] for b in batches if b.num_rows]
-    if parts:
-        doc, anchor, seen = (np.concatenate(x) for x in zip(*parts))
-        del parts
-        order = np.argsort(anchor, kind="stable")
-        cut = arrays.runs(anchor[order])
-        again = np.empty(len(doc), bool)
-        again[order] = np.repeat(np.add.reduceat(seen[order], cut[:-1]) > 1, np.diff(cut))
-        again |= seen == 0
-        yield pa.RecordBatch.from_arrays([pa.array(doc[again]), pa.array(anchor[again])], ["doc_id", "anchor"])
+def _shared_anchors(crowd: int):
+    """Anchors that repeat, per document; those with more than ``crowd`` stretches once more without a doc_id."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [[b.column(c).to_numpy() for c in ("doc_id", "anchor", "seen")] for b in batches if b.num_rows]
+        if parts:
+            doc, anchor, seen = (np.concatenate(x) for x in zip(*parts))
+            del parts
+            order = np.argsort(anchor, kind="stable")
+            cut = arrays.runs(anchor[order])
+            total = np.add.reduceat(seen[order], cut[:-1])
+            again = np.empty(len(doc), bool)
+            again[order] = np.repeat(total > 1, np.diff(cut))
+            again |= seen == 0
+            crowded = anchor[order[cut[:-1][total > crowd]]]
+            docs = pa.concat_arrays([pa.array(doc[again]), pa.nulls(len(crowded), pa.int64())])
+            yield pa.RecordBatch.from_arrays([docs, pa.array(np.append(anchor[again], crowded))], ["doc_id", "anchor"])
+
+    return run
 
 
 def _settle(same: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +98,24 @@ def _settle(same: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.nd
     return (doc != doc[lowest]) | (start != start[lowest]), lowest == np.arange(len(same))
 
 
-def _candidates(window: int):
+def _single_windows(data: np.ndarray, begin: np.ndarray, windows: np.ndarray, doc: np.ndarray, start: np.ndarray, window: int) -> pa.RecordBatch:
+    """Stretches as one row per distinct window, with its hash for text, and one per run of windows that also start earlier."""
+    of = np.repeat(np.arange(len(begin)), windows)
+    inside = np.arange(len(of)) - np.repeat(np.cumsum(windows) - windows, windows)
+    at = begin[of] + inside
+    same = arrays.span_hashes(data, at, at + window)
+    settled, first = _settle(same, doc[of], start[of] + inside)
+    hit, new = np.flatnonzero(settled), np.flatnonzero(first)
+    cut = arrays.runs(hit - np.arange(len(hit)), of[hit])
+    rows = np.append(hit[cut[:-1]], new)
+    key = np.append(arrays.mix(doc[of[hit[cut[:-1]]]].astype(np.uint64)), same[new]).view(np.int64)
+    sizes = np.append(np.zeros(len(cut) - 1, np.int64), np.full(len(new), 8))
+    text = arrays.binary_column(same[new].view(np.uint8), np.append(0, np.cumsum(sizes)))
+    length = np.append(np.diff(cut), np.ones(len(new), np.int64))
+    return pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc[of[rows]]), pa.array(start[of[rows]] + inside[rows]), pa.array(length), text], ["key", "doc_id", "start", "windows", "text"])
+
+
+def _candidates(window: int, crowded: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.chunks(batches):
             data, offsets = arrays.text_bytes(batch.column("text"))
@@ -104,6 +131,10 @@ def _candidates(window: int):
             doc, start = batch.column("doc_id").to_numpy()[row], begin - offsets[row]
             settled, first = _settle(arrays.span_hashes(data, begin, begin + length) + length.astype(np.uint64), doc, start)
             begin, windows, anchor, length, doc, start, settled = (x[settled | first] for x in (begin, windows, anchor, length, doc, start, settled))
+            apart = ~settled & np.isin(anchor, crowded)
+            if apart.any():
+                yield _single_windows(data, *(x[apart] for x in (begin, windows, doc, start)), window)
+                begin, windows, anchor, length, doc, start, settled = (x[~apart] for x in (begin, windows, anchor, length, doc, start, settled))
             key = np.where(settled, arrays.mix(doc.astype(np.uint64)), anchor).view(np.int64)
             text = arrays.binary_column(*arrays.gather(data, begin, np.where(settled, 0, length)))
             yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc), pa.array(start), pa.array(windows), text], ["key", "doc_id", "start", "windows", "text"])
@@ -168,18 +199,25 @@ def _repeated(window: int):
     return run
 
 
-def repeated_substrings(docs: DataFrame, window: int = 100) -> DataFrame:
+def shared_stretches(docs: DataFrame, window: int = 100, crowd: int = CROWD) -> DataFrame:
+    """Stretches of ``docs`` that can hold a repeat; equal windows have equal keys, and settled stretches no text."""
+    texts = docs.select("doc_id", "text")
+    anchors = texts.where("doc_id is not null").mapInArrow(_anchors(window), ANCHOR_SCHEMA).repartition("key")
+    anchors = cut_lineage(anchors.mapInArrow(_shared_anchors(crowd), "doc_id long, anchor long"), "anchors")
+    # At most one anchor in ``crowd`` stretches reaches the driver.
+    crowded = anchors.where("doc_id is null").select("anchor").toPandas()["anchor"].to_numpy(np.int64).view(np.uint64)
+    wanted = anchors.where("doc_id is not null").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    return texts.join(wanted, "doc_id").mapInArrow(_candidates(window, crowded), STRETCH_SCHEMA)
+
+
+def repeated_substrings(docs: DataFrame, window: int = 100, crowd: int = CROWD) -> DataFrame:
     """Byte spans [start, end) of ``docs`` made of windows that also start earlier.
 
     Earlier means in a document with a smaller doc_id, or before in the same document.
     Spans of one document may touch or overlap.  Rows without a doc_id take no part; rows
     that share a doc_id must be equal and count as one document.
     """
-    texts = docs.select("doc_id", "text")
-    anchors = texts.where("doc_id is not null").mapInArrow(_anchors(window), ANCHOR_SCHEMA).repartition("key").mapInArrow(_shared_anchors, "doc_id long, anchor long")
-    wanted = anchors.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    near = texts.join(wanted, "doc_id").mapInArrow(_candidates(window), STRETCH_SCHEMA)
-    return near.repartition("key").mapInArrow(_repeated(window), SPAN_SCHEMA)
+    return shared_stretches(docs, window, crowd).repartition("key").mapInArrow(_repeated(window), SPAN_SCHEMA)
 
 
 def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +238,7 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (total, removed, runs)), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeated_substrings(docs: DataFrame, window: int = 100) -> DataFrame:
+def remove_repeated_substrings(docs: DataFrame, window: int = 100, crowd: int = CROWD) -> DataFrame:
     """Each document's UTF-8 bytes without those covered by a ``window``-byte string that also starts earlier.
 
     Strings are judged on the input, may overlap, and never cross documents.  Returns
@@ -208,7 +246,7 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 100) -> DataFrame:
     a cut may fall inside a character), one row per input row.  A null text is empty;
     other columns are ignored.  Rows that share a doc_id must be equal and keep the same bytes.
     """
-    spans = repeated_substrings(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = repeated_substrings(docs, window, crowd).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return docs.select("doc_id", "text").join(spans, "doc_id", "left").mapInArrow(_strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

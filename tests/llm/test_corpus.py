@@ -83,10 +83,19 @@ def test_repeated_substrings(docs, rows, empty):
                 cut[i:i + 100] = b"\1" * 100
             seen.add(data[i:i + 100])
         want[doc] = (len(data), sum(cut), len(re.findall(b"\1+", cut)), bytes(b for b, c in zip(data, cut) if not c))
-    assert {r[0]: (*r[1:4], bytes(r[4])) for r in substrings.remove_repeated_substrings(docs).collect()} == want
+    for crowd in (substrings.CROWD, 1):
+        assert {r[0]: (*r[1:4], bytes(r[4])) for r in substrings.remove_repeated_substrings(docs, crowd=crowd).collect()} == want
     assert substrings.remove_repeated_substrings(empty).collect() == []
 
 
+def test_texts_around_a_common_line_are_dealt_out(spark):
+    rng = random.Random(1)
+    say = lambda: "".join(rng.choices("abcdefgh ", k=90))
+    docs = spark.createDataFrame([(i, f"{say()} one line that all of these documents share {say()}") for i in range(5000)], "doc_id long, text string")
+    sizes = substrings.shared_stretches(docs).where("length(text) > 0").groupBy("key").count()
+    assert sizes.agg({"count": "max"}).first()[0] < 100
+
+
 def test_repeated_rows_keep_their_text(spark):
     text = " ".join(map(str, range(100)))
     docs = spark.createDataFrame([(1, text), (1, text), (2, "x" + text), (2, "x" + text)], "doc_id long, text string")
