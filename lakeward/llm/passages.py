@@ -3,9 +3,11 @@
 Every window of ``window`` consecutive words gets a Rabin-Karp hash.  Consecutive
 windows that share an anchor (the smallest hash of a half-window inside them) travel as
 one row, keyed by the anchor, so all copies of a window meet in one partition, where
-equal hashes are counted.  Within a task, runs of windows already seen in an earlier
-document are settled at once; a passage that millions of documents share therefore
-sends one row per task, not one per document.
+equal hashes are counted.  Runs of windows already seen in an earlier document of the same
+chunk of a few megabytes are settled at once, so the inside of a passage that millions of
+documents share sends one row per chunk, not one per document.  At its edges every document
+has a run of its own; where more than ``crowd`` runs share an anchor, each window travels on
+its own, keyed by anchor and hash, after all but the earliest copies in a task are settled.
 
 Windows are equal when their anchors (64 bits) and 40 further hash bits are equal.
 """
@@ -20,9 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm import arrays
-from lakeward.session import lake_table
+from lakeward.session import cut_lineage, lake_table
 
 HASH_BYTES = 5
+CROWD = 1 << 12
+HELD_BYTES = 1 << 24
 RUN_SCHEMA = "key long, doc_id long, start long, length long, hashes binary"
 SPAN_SCHEMA = "doc_id long, start long, end long"
 
@@ -66,6 +70,59 @@ def _window_runs(window: int):
     return run
 
 
+def _codes(key: np.ndarray, data: np.ndarray, sent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Anchor and hash of every window in one number, and the run it belongs to."""
+    hashes = np.zeros((int(sent.sum()), 8), np.uint8)
+    hashes[:, :HASH_BYTES] = data.reshape(-1, HASH_BYTES)
+    of = np.repeat(np.arange(len(sent)), sent)
+    return arrays.mix(hashes.view(np.uint64).ravel() + arrays.mix(key.view(np.uint64))[of]), of
+
+
+def _in_earlier(code: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """True for windows that a document with a smaller doc_id holds too."""
+    again = np.zeros(len(code), bool)
+    if len(code):
+        order = np.argsort(code)
+        group = arrays.runs(code[order])
+        again[order] = doc[order] > np.repeat(np.minimum.reduceat(doc[order], group[:-1]), np.diff(group))
+    return again
+
+
+def _single_windows(runs: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Runs as one row per window, and one per stretch of windows that an earlier document holds too."""
+    key, doc, start, length = (np.concatenate([b.column(c).to_numpy() for b in runs]) for c in ("key", "doc_id", "start", "length"))
+    data = np.concatenate([arrays.text_bytes(b.column("hashes"))[0] for b in runs])
+    code, of = _codes(key, data, length)
+    place = start[of] + np.arange(len(of)) - np.repeat(np.cumsum(length) - length, length)
+    again = _in_earlier(code, doc[of])
+    hit, new = np.flatnonzero(again), np.flatnonzero(~again)
+    cut = arrays.runs(hit - np.arange(len(hit)), of[hit])
+    rows = np.append(hit[cut[:-1]], new)
+    key = np.append(arrays.mix(doc[of[hit[cut[:-1]]]].astype(np.uint64)), code[new]).view(np.int64)
+    offsets = np.append(np.zeros(len(cut) - 1, np.int64), np.arange(len(new) + 1) * HASH_BYTES)
+    hashes = arrays.binary_column(data.reshape(-1, HASH_BYTES)[new].ravel(), offsets)
+    length = np.append(np.diff(cut), np.ones(len(new), np.int64))
+    return pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc[of[rows]]), pa.array(place[rows]), pa.array(length), hashes], ["key", "doc_id", "start", "length", "hashes"])
+
+
+def _dealt(crowded: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            apart = np.isin(batch.column("key").to_numpy(), crowded)
+            yield batch.filter(pa.array(~apart))
+            if apart.any():
+                held.append(batch.filter(pa.array(apart)))
+                size += held[-1].nbytes
+            if size > HELD_BYTES:
+                yield _single_windows(held)
+                held, size = [], 0
+        if held:
+            yield _single_windows(held)
+
+    return run
+
+
 def _repeated(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [(*(b.column(c).to_numpy() for c in ("key", "doc_id", "start", "length")), *arrays.text_bytes(b.column("hashes"))) for b in batches if b.num_rows]
@@ -73,17 +130,10 @@ def _repeated(window: int):
             return
         key, doc, start, length = (np.concatenate([p[i] for p in parts]) for i in range(4))
         sent = np.concatenate([np.diff(p[5]) for p in parts]) // HASH_BYTES
-        hashes = np.zeros((int(sent.sum()), 8), np.uint8)
-        hashes[:, :HASH_BYTES] = np.concatenate([p[4] for p in parts]).reshape(-1, HASH_BYTES)
+        data = np.concatenate([p[4] for p in parts])
         del parts
-        of = np.repeat(np.arange(len(sent)), sent)
-        code = arrays.mix(hashes.view(np.uint64).ravel() + arrays.mix(key.view(np.uint64))[of])
-        order = np.argsort(code)
-        group = arrays.runs(code[order])
-        docs = doc[of]
-        again = np.zeros(len(of), bool)
-        if len(of):
-            again[order] = docs[order] > np.repeat(np.minimum.reduceat(docs[order], group[:-1]), np.diff(group))
+        code, of = _codes(key, data, sent)
+        again = _in_earlier(code, doc[of])
         # Repeated windows that follow one another in a run make one span.
         hit = np.flatnonzero(again)
         step = arrays.runs(hit - np.arange(len(hit)), of[hit])
@@ -101,13 +151,21 @@ def _repeated(window: int):
     return run
 
 
-def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
+def window_runs(docs: DataFrame, window: int = 50, crowd: int = CROWD) -> DataFrame:
+    """Runs of windows with their hashes; equal windows have equal keys, and settled runs no hashes."""
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    found = cut_lineage(texts.mapInArrow(_window_runs(window), RUN_SCHEMA), "window-runs")
+    # At most one anchor in ``crowd`` runs reaches the driver.
+    crowded = found.where("length(hashes) > 0").groupBy("key").count().where(F.col("count") > crowd).select("key").toPandas()
+    return found.mapInArrow(_dealt(crowded["key"].to_numpy(np.int64)), RUN_SCHEMA) if len(crowded) else found
+
+
+def repeated_spans(docs: DataFrame, window: int = 50, crowd: int = CROWD) -> DataFrame:
     """Word spans [start, end) of ``docs`` whose windows also start in a document with a smaller doc_id.
 
     Spans of one document may touch or overlap.  Rows without a doc_id take no part.
     """
-    texts = docs.select("doc_id", "text").where("doc_id is not null")
-    return texts.mapInArrow(_window_runs(window), RUN_SCHEMA).repartition("key").mapInArrow(_repeated(window), SPAN_SCHEMA)
+    return window_runs(docs, window, crowd).repartition("key").mapInArrow(_repeated(window), SPAN_SCHEMA)
 
 
 def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +184,7 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, crowd: int = CROWD) -> DataFrame:
     """Each document without the words that lie in a window already seen in a document with a smaller doc_id.
 
     Words are separated by white space and compared unchanged; windows are judged on the
@@ -134,7 +192,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     words joined by one space), one row per input row.  A null text has no words; texts
     shorter than a window are never cut; other columns are ignored.
     """
-    spans = repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = repeated_spans(docs, window, crowd).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return docs.select("doc_id", "text").join(spans, "doc_id", "left").mapInArrow(_strip, "doc_id long, n_words long, n_removed long, kept_text string")
 
 

@@ -68,11 +68,21 @@ def test_repeated_passages(docs, rows, empty):
             if first[tuple(words[i:i + 50])] < doc:
                 keep[i:i + 50] = [False] * 50
         want[doc] = (len(words), len(words) - sum(keep), " ".join(w for w, k in zip(words, keep) if k))
-    assert {r[0]: tuple(r[1:]) for r in passages.remove_repeated_passages(docs).collect()} == want
+    for crowd in (passages.CROWD, 0):
+        assert {r[0]: tuple(r[1:]) for r in passages.remove_repeated_passages(docs, crowd=crowd).collect()} == want
     assert sum(v[1] for v in want.values()) > 9000
     assert passages.remove_repeated_passages(empty).collect() == []
 
 
+def test_texts_around_a_common_passage_are_dealt_out(spark):
+    rng = random.Random(1)
+    say = lambda: " ".join(str(rng.randrange(10**6)) for _ in range(30))
+    passage = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(i, f"{say()} {passage} {say()}") for i in range(20000)], "doc_id long, text string")
+    sizes = passages.window_runs(docs).where("length(hashes) > 0").groupBy("key").count()
+    assert sizes.agg({"count": "max"}).first()[0] <= passages.CROWD
+
+
 def test_repeated_substrings(docs, rows, empty):
     seen, want = set(), {}
     for text, doc, *_ in sorted(rows, key=lambda r: r[1]):
