@@ -20,10 +20,18 @@ def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return toxicity.drop_toxic(docs, toxicity.fit(docs, lake_table(spark, root, "labels")))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` written once with a key per row, as a doc_id can be missing or repeated."""
+    return cut_lineage(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+
+
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest doc_id."""
-    kept = simhash.near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Of each group of near duplicates, one row: the one with the smallest doc_id, or any if none has a doc_id."""
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

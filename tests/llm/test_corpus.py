@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lakeward.llm import contamination, exact, languages, mixing, passages, simhash, substrings, suffixes, tokens, toxicity
 from lakeward.llm.cuckoo import DigestIndex
 from lakeward.session import work_dir
@@ -137,6 +138,14 @@ def test_near_duplicates(docs, rows, empty):
     assert simhash.near_duplicate_groups(empty).collect() == []
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    texts = ["a clean text without an id", "one text twice under one id", "copies with and without an id", "copies without any id"]
+    ids = [[None], [4, 4], [None, 9, 7], [None, None]]
+    docs = spark.createDataFrame([(i, t) for t, group in zip(texts, ids) for i in group], "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.without_near_copies(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted(zip(texts, [None, 4, 7, None]))
+
+
 def test_large_posting_is_connected_without_all_pairs():
     rng = np.random.default_rng(2)
     prints = np.unique(np.uint64(77) ^ (np.uint64(1) << rng.integers(0, 32, 300).astype(np.uint64)) ^ (np.uint64(1) << rng.integers(0, 32, 300).astype(np.uint64)))
