@@ -36,8 +36,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that don't consist of benchmark passages to a twentieth or more."""
-    found = contamination.contamination(docs, lake_table(spark, root, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    found = contamination.contamination(keyed.select(F.col("row_key").alias("doc_id"), "text"), lake_table(spark, root, "benchmark"))
+    return keyed.join(found.where("contaminated").select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -30,10 +30,11 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFr
     (item_id, text) shorter than a window is one window; one without words has none.
     n_hit counts words inside any occurrence of a window, item_ids lists the items found,
     sorted as strings, and a document is contaminated when at least a twentieth of its words
-    are hit.  A null text has no words.  One row per input row; rows that share a doc_id
-    must be equal.
+    are hit.  A null text has no words.  One row per input row; a doc_id can be missing
+    or repeated.
     """
-    texts = docs.select("doc_id", "text")
+    # Rows with one text share their candidates, whatever their ids; each is compared word by word.
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("same"))
     worded = items.select(F.col("item_id").cast("string").alias("item_id"), plain_words("text").alias("words")).where("size(words) > 0")
     starts = F.expr(f"sequence(0, greatest(size(words) - {window}, 0))")
     windows = worded.select("item_id", "words", F.explode_outer(starts).alias("at")).select(F.slice("words", F.col("at") + 1, window).alias("window"), "item_id")
@@ -47,14 +48,14 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFr
     prefixes = cut_lineage(rarest.where("rare.n > 0").select("rare.word", "rare.offset", "window", "item_ids"), "prefixes")
 
     by_word = prefixes.groupBy("word").agg(F.collect_list(F.struct("offset", "window", "item_ids")).alias("windows"))
-    spots = texts.select("doc_id", F.explode_outer(F.array(plain_words("text"))).alias("words")).select("doc_id", F.size("words").alias("n_words"), F.posexplode_outer("words").alias("pos", "word"))
-    found = spots.join(_small(by_word, rows), "word").select("doc_id", "n_words", "pos", F.inline("windows"))
+    spots = texts.select("doc_id", "same", F.explode_outer(F.array(plain_words("text"))).alias("words")).select("doc_id", "same", F.size("words").alias("n_words"), F.posexplode_outer("words").alias("pos", "word"))
+    found = spots.join(_small(by_word, rows), "word").select("doc_id", "same", "n_words", "pos", F.inline("windows"))
     begin = F.col("pos") - F.col("offset")
     found = found.where((begin >= 0) & (begin + F.size("window") <= F.col("n_words")))
-    maybe = found.groupBy("doc_id").agg(F.collect_set(F.struct(begin.alias("at"), "window", "item_ids")).alias("maybe"))
+    maybe = found.groupBy(F.col("doc_id").alias("found_id"), F.col("same").alias("found_same")).agg(F.collect_set(F.struct(begin.alias("at"), "window", "item_ids")).alias("maybe"))
 
     # explode_outer() of one element keeps Spark from splitting the text anew for every comparison.
-    held = texts.join(maybe, "doc_id", "left").select("doc_id", "maybe", F.explode_outer(F.array(plain_words("text"))).alias("words"))
+    held = texts.join(maybe, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("same") == F.col("found_same")), "left").select("doc_id", "maybe", F.explode_outer(F.array(plain_words("text"))).alias("words"))
     hits = F.filter("maybe", lambda m: F.slice("words", m["at"] + 1, F.size(m["window"])) == m["window"])
     held = held.select("doc_id", F.coalesce(F.size("words"), F.lit(0)).cast("long").alias("n_words"), hits.alias("hits"))
     held = held.select("doc_id", "n_words", F.explode_outer(F.array("hits")).alias("hits"))

@@ -197,6 +197,16 @@ def test_contamination(spark, docs, rows, empty):
     assert {r.n_hit for r in contamination.contamination(docs, table.limit(0)).collect()} == {0}
 
 
+def test_contamination_without_doc_ids(spark, tmp_path):
+    item, clean = "which river is the longest of all", "a clean text"
+    docs = spark.createDataFrame([(None, item), (None, clean), (3, item), (3, clean)], "doc_id long, text string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = contamination.contamination(docs, spark.read.parquet(f"{tmp_path}/benchmark.parquet")).collect()
+    assert sorted((r.doc_id or 0, r.n_hit, r.contaminated) for r in found) == [(0, 0, False), (0, 7, True), (3, 0, False), (3, 7, True)]
+    kept = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, clean), (3, clean)]
+
+
 def test_mixing_meets_its_targets(docs, rows, empty):
     got = mixing.mix_sources(docs, block=16, shard_slots=64)[1].collect()
     assert {r.doc_id: r["size"] for r in got} == {r[1]: len(_words(r[0])) for r in rows}
