@@ -95,10 +95,12 @@ def train(texts: list[str | None], toxic: list[int], languages: list[str | None]
     buckets = np.concatenate([p[0] for p in parts]) if parts else np.zeros((0, len(STEMS) + 1), np.int32)
     first = np.append(0, np.cumsum(np.concatenate([np.diff(p[1]) for p in parts]))) if parts else np.zeros(1, np.int64)
     del parts
-    seen = np.ones((2, BUCKETS))
+    seen = np.zeros((2, BUCKETS))
     for i, label in enumerate(toxic):
         seen[int(label)][np.unique(buckets[first[i]:first[i + 1]])] += 1
-    odds = np.log(seen[1] / (truth.sum() + 2)) - np.log(seen[0] / (len(truth) - truth.sum() + 2))
+    # Smoothed by the share of each class, so that a bucket never seen has log-odds 0.
+    size = np.array([[len(truth) - truth.sum() + 2], [truth.sum() + 2]])
+    odds = np.subtract(*np.log((seen + 2 * size / size.sum()) / size)[::-1])
     embed = rng.normal(0, 0.01, (BUCKETS, WIDTH)).astype(np.float32)
     embed[:, 0] = odds
     filters = [rng.normal(0, 0.05, (n, WIDTH, FILTERS)).astype(np.float32) for n in WIDTHS]
@@ -106,6 +108,8 @@ def train(texts: list[str | None], toxic: list[int], languages: list[str | None]
         kernel[:, 0, :] += 1 / len(kernel)
     count = len(WIDTHS) * FILTERS
     model = ToxicityModel(embed, filters, np.full(count, -2, np.float32), np.full(count, 0.2, np.float32), -2.0)
+    if not truth.sum():
+        model.weights[:] = 0  # no text can be told to be toxic: all get the same low score
     for epoch in range(epochs if 0 < truth.sum() < len(truth) else 0):
         for i in rng.permutation(len(texts)):
             own = buckets[first[i]:first[i + 1]]

@@ -102,9 +102,9 @@ def test_repeated_substrings(docs, rows, empty):
 def test_texts_around_a_common_line_are_dealt_out(spark):
     rng = random.Random(1)
     say = lambda: "".join(rng.choices("abcdefgh ", k=90))
-    docs = spark.createDataFrame([(i, f"{say()} one line that all of these documents share {say()}") for i in range(5000)], "doc_id long, text string")
+    docs = spark.createDataFrame([(i, f"{say()} one line that all of these documents share, long enough to hold most anchors of the text near it {say()}") for i in range(5000)], "doc_id long, text string")
     sizes = substrings.shared_stretches(docs).where("length(text) > 0").groupBy("key").count()
-    assert sizes.agg({"count": "max"}).first()[0] < 100
+    assert sizes.agg({"count": "max"}).first()[0] <= substrings.CROWD
 
 
 def test_repeated_rows_keep_their_text(spark):
@@ -250,6 +250,14 @@ def test_classifiers_on_held_out_rows(spark, sf001):
     assert np.mean([a > b for a in toxic for b in clean]) > 0.8
 
 
+def test_unseen_words_are_not_toxic():
+    # Texts made up for this test.
+    clean, texts = ["a calm day", "green hills"] * 10, ["a calm day", "words nobody has labelled", "hills"]
+    for toxic in ([], ["you vile fool"]):
+        judge = toxicity.train(clean + toxic, [0] * len(clean) + [1] * len(toxic), [None] * (len(clean) + len(toxic)))
+        assert all((judge.scores(*part) < 0.5).all() for part in toxicity._joined(texts))
+
+
 def test_classifiers_on_odd_rows(docs, empty):
     model = languages.train(["der die und", "the and of", None, "le la les"] * 5, ["de", "en", "en", "fr"] * 5)
     got = {r.doc_id: r for r in languages.predict_languages(docs, model).collect()}
