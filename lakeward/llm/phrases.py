@@ -29,7 +29,7 @@ BREAKS = PIECE_ENDS | np.isin(np.arange(256), [*b" \t"])
 TABLE_BITS = 27
 #: Hash partitions, as a power of two: few enough counters in each row that a batch of rows stays small.
 PART_BITS = 12
-HELD = 1 << 21
+HELD = 1 << 20
 EXACT = "decimal(14,0)"
 
 
@@ -85,21 +85,25 @@ def _added(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
 
 
 def _summaries(longest: int, part_bits: int) -> Callable:
-    """Counts of all sequences by hash partition, packed: one row with the occurrences and their counters."""
+    """Counts of all sequences by hash partition, packed: one row with the occurrences and their counters.
+
+    The partition and 32 further bits of each hash are kept.  Sequences that agree in these add
+    up, which can let a rare one through but never loses a frequent one.
+    """
 
     def packed(hashes: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
         h, n = _added(hashes, counts)
-        part = (h >> np.uint64(64 - part_bits)).astype(np.int64)
+        part = (h >> np.uint64(32)).astype(np.int64)
         cut = arrays.runs(part)
         mass = np.add.reduceat(n, cut[:-1])
-        return pa.RecordBatch.from_arrays([pa.array(part[cut[:-1]]), pa.array(mass), arrays.binary_column(h.view(np.uint8), cut * 8),
+        return pa.RecordBatch.from_arrays([pa.array(part[cut[:-1]]), pa.array(mass), arrays.binary_column(h.astype(np.uint32).view(np.uint8), cut * 4),
                                            arrays.binary_column(n.astype(np.uint32).view(np.uint8), cut * 4)], ["part", "mass", "hashes", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts, held = [], [], 0
         for batch in arrays.chunks(batches):
             for *_, n, h, _ in _sequences(batch, longest):
-                hashes.append(h)
+                hashes.append(h >> np.uint64(32 - part_bits))
                 counts.append(n)
                 held += len(h)
             if held > 2 * HELD:
@@ -115,7 +119,7 @@ def _summaries(longest: int, part_bits: int) -> Callable:
 
 
 class Summary:
-    """A Misra-Gries summary of at most ``capacity`` counters over 64-bit hashes.
+    """A Misra-Gries summary of at most ``capacity`` counters over 32-bit hashes.
 
     Each counter is at most ``lost`` below its true count, and ``lost`` is at most the number of
     occurrences added divided by ``capacity + 1``.  Summaries merge by adding one to another;
@@ -124,7 +128,7 @@ class Summary:
 
     def __init__(self, capacity: int):
         self.capacity, self.lost, self.waiting = capacity, 0, 0
-        self.hashes, self.counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        self.hashes, self.counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
 
     def add(self, hashes: np.ndarray, counts: np.ndarray) -> None:
         self.hashes.append(hashes)
@@ -152,9 +156,8 @@ def _frequent(threshold: int, part_bits: int) -> Callable:
     width = TABLE_BITS - part_bits
 
     def slice_of(part: int, summary: Summary) -> dict:
-        at = summary.reaching(threshold) >> np.uint64(64 - TABLE_BITS)
         bits = np.zeros(1 << width, np.uint8)
-        bits[(at & np.uint64((1 << width) - 1)).astype(np.int64)] = 1
+        bits[summary.reaching(threshold) >> np.uint32(32 - width)] = 1
         return {"part": part, "bits": np.packbits(bits).tobytes()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +168,7 @@ def _frequent(threshold: int, part_bits: int) -> Callable:
                     if summary:
                         done.append(slice_of(part, summary))
                     part, summary = at, Summary(batch.column("total")[i].as_py() // threshold + 1)
-                summary.add(np.frombuffer(batch.column("hashes")[i].as_buffer(), np.uint64), np.frombuffer(batch.column("counts")[i].as_buffer(), np.uint32))
+                summary.add(np.frombuffer(batch.column("hashes")[i].as_buffer(), np.uint32), np.frombuffer(batch.column("counts")[i].as_buffer(), np.uint32))
         if summary:
             done.append(slice_of(part, summary))
             yield pa.RecordBatch.from_pylist(done)
@@ -177,7 +180,7 @@ def _counted(longest: int, table: np.ndarray) -> Callable:
     """Sequences whose hash is in the bit table, as text, with their counts per chunk."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.chunks(batches, limit=2 * arrays.CHUNK_BYTES):
+        for batch in arrays.chunks(batches):
             for dictionary, word, lang, place, counts, hashes, length in _sequences(batch, longest):
                 at = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
                 kept = np.flatnonzero(table[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1)

@@ -66,12 +66,12 @@ def test_summary_keeps_everything_frequent():
     true, threshold = Counter(values.tolist()), 20
     summary = phrases.Summary(len(values) // threshold + 1)
     for part in np.array_split(values, 37):
-        summary.add(*(x.astype(t) for x, t in zip(np.unique(part, return_counts=True), (np.uint64, np.int64))))
+        summary.add(*(x.astype(t) for x, t in zip(np.unique(part, return_counts=True), (np.uint32, np.int64))))
     kept = set(summary.reaching(threshold).tolist())
     assert {v for v, n in true.items() if n >= threshold} <= kept
     assert summary.lost < threshold and len(kept) <= summary.capacity < len(true)
     small = phrases.Summary(100)
-    small.add(np.arange(5000, dtype=np.uint64), np.arange(5000) % 7)
+    small.add(np.arange(5000, dtype=np.uint32), np.arange(5000) % 7)
     small.merge()
     assert len(small.hashes[0]) <= 100
 
