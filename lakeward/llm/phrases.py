@@ -31,6 +31,7 @@ TABLE_BITS = 27
 PART_BITS = 12
 HELD = 1 << 20
 EXACT = "decimal(14,0)"
+COUNTED = ["lang", "phrase", "words", "n"]
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,18 +86,20 @@ def _added(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
 
 
 def _summaries(longest: int, part_bits: int) -> Callable:
-    """Counts of all sequences by hash partition, packed: one row with the occurrences and their counters.
+    """Counts of all sequences by hash partition: packed rows of counters, and a last row with all their occurrences.
 
     The partition and 32 further bits of each hash are kept.  Sequences that agree in these add
     up, which can let a rare one through but never loses a frequent one.
     """
 
+    mass = np.zeros(1 << part_bits, np.int64)
+
     def packed(hashes: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
         h, n = _added(hashes, counts)
         part = (h >> np.uint64(32)).astype(np.int64)
         cut = arrays.runs(part)
-        mass = np.add.reduceat(n, cut[:-1])
-        return pa.RecordBatch.from_arrays([pa.array(part[cut[:-1]]), pa.array(mass), arrays.binary_column(h.astype(np.uint32).view(np.uint8), cut * 4),
+        mass[part[cut[:-1]]] += np.add.reduceat(n, cut[:-1])
+        return pa.RecordBatch.from_arrays([pa.array(part[cut[:-1]]), pa.nulls(len(cut) - 1, pa.int64()), arrays.binary_column(h.astype(np.uint32).view(np.uint8), cut * 4),
                                            arrays.binary_column(n.astype(np.uint32).view(np.uint8), cut * 4)], ["part", "mass", "hashes", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,6 +117,8 @@ def _summaries(longest: int, part_bits: int) -> Callable:
                 hashes, counts, held = [merged[0]], [merged[1]], len(merged[0])
         if held:
             yield packed(hashes, counts)
+        none = pa.nulls(len(mass), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(mass))), pa.array(mass), none, none], ["part", "mass", "hashes", "counts"])
 
     return run
 
@@ -152,42 +157,47 @@ class Summary:
 
 
 def _frequent(threshold: int, part_bits: int) -> Callable:
-    """Each hash partition's slice of the bit table, from its packed counts (its total occurrences in every row)."""
+    """Each hash partition's slice of the bit table; its numbers of occurrences come before its counters."""
     width = TABLE_BITS - part_bits
 
-    def slice_of(part: int, summary: Summary) -> dict:
+    def slice_of(part: int, summary: Summary) -> pa.RecordBatch:
         bits = np.zeros(1 << width, np.uint8)
         bits[summary.reaching(threshold) >> np.uint32(32 - width)] = 1
-        return {"part": part, "bits": np.packbits(bits).tobytes()}
+        return pa.RecordBatch.from_pylist([{"part": part, "bits": np.packbits(bits).tobytes()}])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, summary, done = None, None, []
+        part, summary = None, None
         for batch in batches:
-            for i, at in enumerate(batch.column("part").to_pylist()):
+            for at, mass, hashes, counts in zip(*(batch.column(c) for c in ("part", "mass", "hashes", "counts"))):
                 if at != part:
                     if summary:
-                        done.append(slice_of(part, summary))
-                    part, summary = at, Summary(batch.column("total")[i].as_py() // threshold + 1)
-                summary.add(np.frombuffer(batch.column("hashes")[i].as_buffer(), np.uint32), np.frombuffer(batch.column("counts")[i].as_buffer(), np.uint32))
+                        yield slice_of(part.as_py(), summary)
+                    part, summary, total = at, Summary(0), 0
+                if mass.is_valid:
+                    total += mass.as_py()
+                    summary.capacity = total // threshold + 1
+                else:
+                    summary.add(np.frombuffer(hashes.as_buffer(), np.uint32), np.frombuffer(counts.as_buffer(), np.uint32))
         if summary:
-            done.append(slice_of(part, summary))
-            yield pa.RecordBatch.from_pylist(done)
+            yield slice_of(part.as_py(), summary)
 
     return run
 
 
 def _counted(longest: int, table: np.ndarray) -> Callable:
-    """Sequences whose hash is in the bit table, as text, with their counts per chunk."""
+    """Sequences whose hash is in the bit table, as text, with their counts per chunk; without a text, a language's words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.chunks(batches):
             for dictionary, word, lang, place, counts, hashes, length in _sequences(batch, longest):
+                if length == 1:
+                    words = pa.table([lang, counts], ["lang", "n"]).group_by("lang").aggregate([("n", "sum")]).combine_chunks().to_batches()[0]
+                    yield pa.RecordBatch.from_arrays([words.column("lang"), pa.nulls(len(words), pa.string()), pa.array(np.zeros(len(words), np.int32)), words.column("n_sum")], COUNTED)
                 at = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
                 kept = np.flatnonzero(table[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1)
                 parts = [dictionary.take(pa.array(word[place[kept] + i])) for i in range(length)]
                 text = pc.binary_join_element_wise(*parts, b" ").cast(pa.string())
-                yield pa.RecordBatch.from_arrays([lang.take(pa.array(kept)), text, pa.array(np.full(len(kept), length, np.int32)), pa.array(counts[kept])],
-                                                 ["lang", "phrase", "words", "n"])
+                yield pa.RecordBatch.from_arrays([lang.take(pa.array(kept)), text, pa.array(np.full(len(kept), length, np.int32)), pa.array(counts[kept])], COUNTED)
 
     return run
 
@@ -195,23 +205,22 @@ def _counted(longest: int, table: np.ndarray) -> Callable:
 def frequent_sequences(docs: DataFrame, longest: int = 3, threshold: int = 10) -> DataFrame:
     """Exact counts of all sequences of 1 to ``longest`` words that occur ``threshold`` times in a language.
 
-    Returns lang, phrase (words joined by a blank), words (their number) and n.  There are at
+    Returns lang, phrase (words joined by a blank), words (their number) and n, and one row per
+    language with the number of all its words, where phrase is null and words 0.  There are at
     least as many hash partitions as ``spark.sql.shuffle.partitions``, so a summary stays small
     when that setting grows with the data.
     """
     texts = docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("text is not null")
     part_bits = max(PART_BITS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length())
-    packs = cut_lineage(texts.mapInArrow(_summaries(longest, part_bits), "part long, mass long, hashes binary, counts binary"), "sequence-counts")
-    # One row per hash partition, so small enough for every task.
-    totals = packs.groupBy("part").agg(F.sum("mass").alias("total"))
-    slices = packs.join(F.broadcast(totals), "part").repartition("part").sortWithinPartitions("part").mapInArrow(_frequent(threshold, part_bits), "part long, bits binary")
+    packs = texts.mapInArrow(_summaries(longest, part_bits), "part long, mass long, hashes binary, counts binary")
+    slices = packs.repartition("part").sortWithinPartitions("part", F.col("mass").isNull()).mapInArrow(_frequent(threshold, part_bits), "part long, bits binary")
     table = np.zeros(1 << TABLE_BITS - 3, np.uint8)
     # The slices add up to the fixed size of the table.
     for row in slices.collect():
         size = len(row.bits)
         table[row.part * size:(row.part + 1) * size] = np.frombuffer(row.bits, np.uint8)
     counts = texts.mapInArrow(_counted(longest, table), "lang string, phrase string, words int, n long")
-    return counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold)
+    return counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(f"words = 0 or n >= {threshold}")
 
 
 def phrases(docs: DataFrame, longest: int = 3, threshold: int = 10, share: int = 50, top: int = 2000) -> DataFrame:
@@ -227,8 +236,7 @@ def phrases(docs: DataFrame, longest: int = 3, threshold: int = 10, share: int =
     rank by occurrences, then by the phrase's bytes.
     """
     found = cut_lineage(frequent_sequences(docs, longest, threshold), "sequences")
-    words = F.size(F.filter(F.split(F.translate(F.col("text"), ".,;:!?\n\v\f\r\t", " " * 11), " "), lambda w: w != ""))
-    totals = docs.where("text is not null").groupBy(F.coalesce("lang", F.lit("und")).alias("lang")).agg(F.sum(words).alias("total"))
+    totals = found.where("words = 0").select("lang", F.col("n").alias("total"))
     several = found.where("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"))
     parts = F.split("phrase", " ")
     inner = F.expr("flatten(transform(sequence(2, words - 1), size -> transform(sequence(1, words - size + 1), start -> array_join(slice(split(phrase, ' '), start, size), ' '))))")
