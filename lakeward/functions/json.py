@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,8 +14,10 @@ def parse_object(c: Column) -> Column:
 
     The text is parsed once, as the first element of an array closed by a hash of the
     text: only a text that is one whole JSON value leaves that hash in second place, so
-    anything after the object makes the payload malformed.  So does a repeated key.
+    anything after the object makes the payload malformed.  Of a repeated key the last value
+    counts, which the session has to allow.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     mark = F.xxhash64(c)
     both = F.try_parse_json(F.concat(F.lit("["), c, F.lit(","), mark.cast("string"), F.lit("]")))
     alone = (F.try_variant_get(both, "$[1]", "long") == mark) & F.try_variant_get(both, "$[2]", "variant").isNull()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,9 +11,10 @@ from pyspark.sql import types as T
 
 from lakeward.functions.json import is_json_object, object_entries
 from lakeward.operators import lines as L
+from lakeward.operators.profile import col
 from lakeward.session import lake_table, work_dir
 from lakeward.sources.files import read_file_lines, read_if_present, read_raw
-from lakeward.sources.sinks import append_partitioned
+from lakeward.sources.sinks import append_partitioned, write_once
 from lakeward.sources.streams import read_records
 from lakeward.streaming import bronze as B
 from lakeward.streaming import records as R
@@ -28,6 +30,11 @@ TESTING_SCHEMA = ("area_code STRING, lab_id STRING, meta STRUCT<batch: BIGINT, d
 TESTING_BRONZE_SCHEMA = TESTING_SCHEMA.replace("tests BIGINT", "tests STRING")
 SHARDS = 8
 SEQUENCE_DIGITS = 56
+# Sequence numbers of arriving files: the batch of files in the upper bits, the record in the lower.
+BATCH_NUMBER_BITS = 40
+# Columns of a file listing; contents are never asked for.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+GLOB = re.compile(r"[\[\]{}*?\\]")
 
 
 def dailycases_schema() -> T.StructType:
@@ -42,7 +49,7 @@ def _raw(spark, root):
     return lake_table(spark, root, "raw_zone")
 
 
-def _record_stream(spark: SparkSession, root: str) -> DataFrame:
+def record_stream(spark: SparkSession, root: str) -> DataFrame:
     """The lake's stream_records file read as a record stream with the envelope schema."""
     return read_records(spark, root, "parquet", pathGlobFilter="stream_records.parquet")
 
@@ -81,32 +88,21 @@ def source_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     return L.source_inventory(_lines(spark, root), L.DAILYCASES_HEADER)
 
 
-def _last_sequence_number(spark: SparkSession, target: str) -> int:
-    """The greatest sequence number published into ``target``; 0 when it holds no records yet."""
-    published = read_if_present(spark, target)
-    return int(published.agg(F.max("sequence_number")).first()[0] or 0) if published else 0
-
-
-def publish_lines(lines: DataFrame, target: str, stream_name: str = DAILYCASES_STREAM,
-                  batch_size: int = L.BATCH_SIZE, shards: int = SHARDS) -> DataFrame:
-    """Publish source lines as stream records into ``target``, where the landing job reads them.
+def stream_records(lines: DataFrame, after: int, stream_name: str = DAILYCASES_STREAM,
+                   batch_size: int = L.BATCH_SIZE, shards: int = SHARDS) -> DataFrame:
+    """Source lines as stream records with sequence numbers from ``after`` + 1 on, in file order.
 
     CSV rows become JSON objects, other lines pass through; each record gets
-    a random UUID partition key, a shard derived from it, a sequence number in
-    publish order and ``batch_id``, its file's publish batch of at most
-    ``batch_size`` records.  Sequence numbers continue after those already in
-    ``target``; one job at a time may publish into it.  An empty input writes
-    no records.  Returns the records of this call.
+    a random UUID partition key, a shard derived from it and ``batch_id``, its
+    file's publish batch of at most ``batch_size`` records.
     """
-    spark = lines.sparkSession
-    last = _last_sequence_number(spark, target)
     records = L.to_envelopes(L.payload_records(lines))
     numbered = L.number_rows(records, ["file_key", "line_no"])
     firsts = numbered.groupBy("file_key").agg(F.min("ordinal").alias("__first"))
     # One small row per file: adaptive execution broadcasts it, or splits the partition of a hot file.
     per_file = numbered.join(firsts, "file_key").withColumn("__in_file", F.col("ordinal") - F.col("__first"))
-    number = (F.col("ordinal") + F.lit(last)).cast("string")
-    out = per_file.select(
+    number = (F.col("ordinal") + F.lit(after)).cast("string")
+    return per_file.select(
         F.lpad(number, SEQUENCE_DIGITS, "0").alias("sequence_number"),
         F.concat(F.lit("shardId-"), F.lpad(F.pmod(F.xxhash64("partition_key"), F.lit(shards)).cast("string"),
                                            12, "0")).alias("shard_id"),
@@ -114,9 +110,34 @@ def publish_lines(lines: DataFrame, target: str, stream_name: str = DAILYCASES_S
         F.current_timestamp().alias("approximate_arrival_ts"),
         "file_key", "line_no", F.floor(F.col("__in_file") / batch_size).cast("bigint").alias("batch_id"),
     )
-    append_partitioned(out, target, [])
-    return spark.read.schema(out.schema).parquet(target).where(
-        F.col("sequence_number") > str(last).zfill(SEQUENCE_DIGITS))
+
+
+def _last_sequence_number(spark: SparkSession, target: str) -> int:
+    """The greatest sequence number published into ``target``; 0 when it holds no records yet.
+
+    Each call's folder is named after the number it continues from, so only the newest is read.
+    """
+    published = read_if_present(spark, target)
+    newest = published and published.select(F.max("after")).first()[0]
+    if newest is None:
+        return 0
+    return int(published.where(F.col("after") == newest).agg(F.max("sequence_number")).first()[0])
+
+
+def publish_lines(lines: DataFrame, target: str, stream_name: str = DAILYCASES_STREAM,
+                  batch_size: int = L.BATCH_SIZE, shards: int = SHARDS) -> DataFrame:
+    """Publish source lines as :func:`stream_records` into ``target``, where the landing job reads them.
+
+    Sequence numbers continue after those already in ``target``; one job at a
+    time may publish into it.  An empty input writes no records.  Returns the
+    records of this call.
+    """
+    spark = lines.sparkSession
+    last = _last_sequence_number(spark, target)
+    records = stream_records(lines, last, stream_name, batch_size, shards)
+    # An empty call leaves its number free for the next one, so it appends.
+    append_partitioned(records, f"{target}/after={last}", [])
+    return spark.read.schema(records.schema).parquet(f"{target}/after={last}")
 
 
 def publish_file(spark: SparkSession, path: str, target: str, stream_name: str = DAILYCASES_STREAM) -> DataFrame:
@@ -124,6 +145,39 @@ def publish_file(spark: SparkSession, path: str, target: str, stream_name: str =
     return publish_lines(read_file_lines(spark, path), target, stream_name)
 
 
+def publish_arriving_files(spark: SparkSession, folder: str, target: str, checkpoint: str,
+                           stream_name: str = DAILYCASES_STREAM, files_per_batch: int = 1000) -> DataFrame:
+    """Entry point: publish every file below ``folder`` that no earlier call with this ``checkpoint`` published.
+
+    A file stream keeps the list of published files in the checkpoint; only the
+    paths of at most ``files_per_batch`` new files reach the Spark driver at a time.
+    Each batch of files becomes one folder of records in ``target``, complete or
+    absent, so a stopped call can be repeated.  A file counts once, by its
+    path: it must be complete when it appears, and later changes are not seen.
+    Sequence numbers grow from batch to batch; ``file_key`` is the path below
+    ``folder``.  Returns the records of this call.
+    """
+    written: list[str] = []
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    base = place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toUri().getPath().rstrip("/")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        paths = [GLOB.sub(r"\\\g<0>", r.path) for r in batch.collect()]
+        lines = read_file_lines(batch.sparkSession, paths)
+        key = F.expr("url_decode(replace(file_key, '+', '%2B'))")
+        lines = lines.withColumn("file_key", F.substring_index(key, f"{base}/", -1))
+        written.append(f"{target}/after={batch_id << BATCH_NUMBER_BITS}")
+        write_once(stream_records(lines, batch_id << BATCH_NUMBER_BITS, stream_name), written[-1])
+
+    # Files may arrive with any date, so none is too old.
+    found = (spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("recursiveFileLookup", True)
+             .option("maxFileAge", "36500d").option("maxFilesPerTrigger", files_per_batch).load(folder))
+    run_to_end(found.select("path").writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+               .trigger(availableNow=True).start())
+    schema = stream_records(spark.createDataFrame([], "file_key string, line_no long, line string"), 0).schema
+    return spark.read.schema(schema).parquet(*written) if written else spark.createDataFrame([], schema)
+
+
 def publish_file_records(spark: SparkSession, root: str) -> DataFrame:
     """Every source file's lines published as records in batches of at most 500."""
     target = work_dir(spark, "published-records")
@@ -158,6 +212,19 @@ def _type_text(t: T.DataType) -> str:
     return t.simpleString().upper()
 
 
+def feed_columns(spark: SparkSession, raw_root: str, root: str, checkpoint: str, as_of: date | None = None) -> DataFrame:
+    """Build every feed's bronze table and count the values kept: feed, column, data_type, rows, non_null."""
+    found = None
+    for feed, schema in B.build_all_feeds(spark, raw_root, root, checkpoint, as_of).items():
+        names = [col(f.name) for f in schema]
+        table = spark.read.parquet(f"{root}/{feed}").agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(f"__{i}") for i, c in enumerate(names)])
+        entries = [F.struct(F.lit(feed).alias("feed"), F.lit(f.name).alias("column"), F.lit(_type_text(f.dataType)).alias("data_type"), "rows",
+                            F.col(f"__{i}").alias("non_null")) for i, f in enumerate(schema)]
+        counts = table.select(F.inline(F.array(*entries)))
+        found = found.union(counts) if found else counts
+    return found if found else spark.createDataFrame([], "feed string, column string, data_type string, rows long, non_null long")
+
+
 def payload_schema_all(spark: SparkSession, root: str, feed: str = TESTING_FEED) -> DataFrame:
     """A feed's payload schema inferred from all its records."""
     return schema_rows(spark, B.merged_payload_schema(_raw(spark, root).where(F.col("feed") == feed)))
@@ -319,7 +386,7 @@ FROM s JOIN top USING (stream_name, shard_id)"""
 def stream_feed_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running per-stream, per-arrival-date counts of payload kinds, kept as streaming state."""
     base = work_dir(spark, "feed-counts")
-    run_to_end(R.count_payload_kinds(_record_stream(spark, root), f"{base}/counts", f"{base}/checkpoint"))
+    run_to_end(R.count_payload_kinds(record_stream(spark, root), f"{base}/counts", f"{base}/checkpoint"))
     return R.latest_snapshot(spark, f"{base}/counts")
 
 
@@ -338,7 +405,7 @@ FROM r GROUP BY ALL"""
 def stream_payload_parse(spark: SparkSession, root: str) -> DataFrame:
     """Daily-cases stream payloads decoded and parsed straight into the bronze layout."""
     base = work_dir(spark, "stream-parse")
-    records = _record_stream(spark, root).where(F.col("stream_name") == DAILYCASES_STREAM)
+    records = record_stream(spark, root).where(F.col("stream_name") == DAILYCASES_STREAM)
     parsed = R.parsed_records(records, dailycases_schema(), ["sequence_number", "approximate_arrival_ts"])
     query = (parsed.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", f"{base}/checkpoint").option("path", f"{base}/out")
@@ -351,7 +418,7 @@ def land_raw_records(spark: SparkSession, root: str, stream_name: str = DAILYCAS
                      feed: str = DAILYCASES_FEED, as_of: date | None = None) -> DataFrame:
     """Every record of one stream landed as text in a new raw zone, which is then read back."""
     base = work_dir(spark, "raw-landing")
-    run_to_end(land_raw(_record_stream(spark, root), f"{base}/raw", f"{base}/checkpoint", stream_name, feed, as_of))
+    run_to_end(land_raw(record_stream(spark, root), f"{base}/raw", f"{base}/checkpoint", stream_name, feed, as_of))
     return read_raw(spark, f"{base}/raw")
 
 

@@ -15,7 +15,7 @@ from lakeward.operators import suggest as S
 from lakeward.operators.history import latest_run
 from lakeward.operators.states import carry_totals
 from lakeward.session import cut_lineage, lake_table, work_dir
-from lakeward.sources.files import RESULT_FOLDERS, read_table
+from lakeward.sources.files import RESULT_FOLDERS, read_if_present, read_table
 from lakeward.sources.sinks import append_partitioned, write_results
 
 INGEST_DATE = ["year", "month", "day"]
@@ -241,7 +241,9 @@ def run_quality(df: DataFrame, table_id: TableId, root: str, run_ts: datetime |
                 checks: list[C.Constraint] | None = None, rules=S.RULES) -> DataFrame:
     """Suggest, verify and analyze ``df``; append the three results under the run's partitions.
 
-    ``run_ts`` is read from the clock once when not given.  Without ``checks``
+    ``run_ts`` is read from the clock once when not given.  A call with the run
+    time of an earlier one, to the second, repeats that run: it adds the results
+    that are missing and nothing twice.  Without ``checks``
     the suggested constraints are verified on the data that suggested them,
     using the metrics the profile already measured (two scans in all);
     with ``checks`` those constraints are verified and analyzed in one more scan.
@@ -270,6 +272,26 @@ def _append_run(df: DataFrame, table_id: TableId, root: str, run_ts: datetime, c
     return sugg, verification
 
 
+def stored_run_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows stored below ``root`` per quality run, told apart to the second: run_time, result, rows.
+
+    A result without rows counts 0 when its run stored another.
+    """
+    names = {"suggestion": "suggestions", "check": "checks", "metric": "metrics"}
+    stored = None
+    for kind, name in names.items():
+        files = read_if_present(spark, f"{root.rstrip('/')}/{RESULT_FOLDERS[kind]}")
+        if files is not None:
+            rows = files.select(F.lit(name).alias("result"), F.col("_metadata.file_name").alias("file"))
+            stored = stored.union(rows) if stored else rows
+    if stored is None:
+        return spark.createDataFrame([], "run_time string, result string, rows long")
+    time = F.to_timestamp(F.regexp_extract("file", r"^run-(\d{8}T\d{6})\.", 1), "yyyyMMdd'T'HHmmss")
+    counts = [F.struct(F.lit(name).alias("result"), F.count_if(F.col("result") == name).alias("rows")) for name in names.values()]
+    runs = stored.where(F.col("file").startswith("run-")).groupBy(F.date_format(time, "yyyy-MM-dd HH:mm:ss").alias("run_time"))
+    return runs.agg(F.array(*counts).alias("counts")).select("run_time", F.inline("counts"))
+
+
 def quality_run(spark: SparkSession, root: str) -> DataFrame:
     """The quality job on the whole bronze table, results appended under a new run folder."""
     return check_table(spark, f"{root}/bronze_cases.parquet", DAILYCASES_ID, work_dir(spark, "quality-run"))

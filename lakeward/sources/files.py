@@ -39,8 +39,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "data")
 
 
-def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the files at ``path``, a file or a folder, as (file_key, line_no, line).
+def read_file_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Lines of the files at ``path``, a file, a folder or a list of them, as (file_key, line_no, line).
 
     ``file_key`` is the file's path and ``line_no`` counts from 1; only a
     newline ends a line.  Large files are read in blocks by many tasks: a

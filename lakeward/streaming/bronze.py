@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +15,7 @@ from lakeward.sources.files import read_raw
 from lakeward.sources.sinks import write_bronze
 from lakeward.sources.streams import stream_raw
 from lakeward.streaming.landing import stamp_ingest_date
+from lakeward.streaming.runner import run_to_end
 
 DATE_PARTS = ("year", "month", "day")
 
@@ -45,9 +46,16 @@ def merged_payload_schema(df: DataFrame, col: str = "data") -> T.StructType:
     Types merge in a partial aggregate per key, so only one row per key reaches
     the driver.  Without any JSON object the schema has no fields.
     """
-    entries = df.select(F.explode(object_entries(F.col(col))).alias("field", "value"))
-    merged = entries.groupBy("field").agg(F.schema_of_variant_agg("value").alias("type")).collect()
-    return sorted_schema(T.StructType([T.StructField(r["field"], variant_type(r["type"])) for r in merged]))
+    return feed_schemas(df.select(F.lit("").alias("feed"), F.col(col).alias("data"))).get("", T.StructType([]))
+
+
+def feed_schemas(raw: DataFrame) -> dict[str, T.StructType]:
+    """:func:`merged_payload_schema` of every feed of ``raw`` (feed, data), in one scan; feeds without any key are left out."""
+    entries = raw.select("feed", F.explode(object_entries(F.col("data"))).alias("field", "value"))
+    fields: dict[str, list[T.StructField]] = {}
+    for r in entries.groupBy("feed", "field").agg(F.schema_of_variant_agg("value").alias("type")).collect():
+        fields.setdefault(r["feed"], []).append(T.StructField(r["field"], variant_type(r["type"])))
+    return {feed: sorted_schema(T.StructType(found)) for feed, found in fields.items()}
 
 
 def infer_payload_schema(df: DataFrame, col: str = "data", order_by: list[str] | None = None) -> T.StructType:
@@ -87,9 +95,8 @@ def bronze_rows(raw: DataFrame, schema: T.StructType, as_of=None) -> DataFrame:
     """Raw rows to bronze rows: payload fields sorted by name, then the ingest date parts."""
     schema = sorted_schema(schema)
     check_field_names(schema)
-    parsed = raw.select(parse_payload(raw, schema).alias("payload"))
-    flat = parsed.select(*[F.col("payload")[f.name].alias(f.name) for f in schema.fields])
-    return stamp_ingest_date(flat, as_of)
+    parsed = stamp_ingest_date(raw, as_of).select(parse_payload(raw, schema).alias("payload"), *DATE_PARTS)
+    return parsed.select(*[F.col("payload")[f.name].alias(f.name) for f in schema.fields], *DATE_PARTS)
 
 
 def _stored_schema(spark: SparkSession, checkpoint: str) -> T.StructType | None:
@@ -132,3 +139,35 @@ def build_bronze(spark: SparkSession, raw_root: str, feed: str, root: str, check
     payload_schema = fixed_schema(spark, raw_root, feed, checkpoint, schema)
     raw = stream_raw(spark, raw_root, **source_options).where(F.col("feed") == feed)
     return write_bronze(bronze_rows(raw, payload_schema, as_of), root, f"{checkpoint}/query", trigger, format)
+
+
+def build_all_feeds(spark: SparkSession, raw_root: str, root: str, checkpoint: str, as_of=None,
+                    trigger: dict | None = None, format: str = "parquet") -> dict[str, T.StructType]:
+    """Bring one bronze table per feed, ``root/<feed>``, up to date with the raw zone; return the feeds' schemas.
+
+    Each feed has a stream of its own with a checkpoint below ``checkpoint``, where its schema is
+    stored on its first run; all new feeds' schemas are inferred from all their records in one
+    scan.  The streams run side by side.  A feed without any parseable payload gets no table until
+    one arrives.  A feed that fails doesn't stop the others; once these are done, the job fails
+    and names it.
+    """
+    raw = read_raw(spark, raw_root)
+    feeds = [r["feed"] for r in raw.select("feed").distinct().collect()]
+    schemas = {feed: _stored_schema(spark, f"{checkpoint}/{feed}") for feed in feeds}
+    new = [feed for feed, schema in schemas.items() if schema is None]
+    schemas |= dict.fromkeys(new) | feed_schemas(raw.where(F.col("feed").isin(new)))
+    schemas = {feed: schema for feed, schema in schemas.items() if schema is not None}
+    running, failed = {}, {}
+    for feed, schema in schemas.items():
+        try:
+            running[feed] = build_bronze(spark, raw_root, feed, f"{root}/{feed}", f"{checkpoint}/{feed}", schema, as_of, trigger, format)
+        except ValueError as error:
+            failed[feed] = error
+    for feed, query in running.items():
+        try:
+            run_to_end(query)
+        except (RuntimeError, StreamingQueryException) as error:
+            failed[feed] = error
+    if failed:
+        raise ExceptionGroup(f"no complete bronze table for {', '.join(sorted(failed))}", list(failed.values()))
+    return schemas

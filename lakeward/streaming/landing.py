@@ -13,7 +13,7 @@ from lakeward.sources.sinks import write_raw
 
 
 def ingest_date(as_of: date | Column | None = None) -> Column:
-    """The ingest date: ``as_of`` when given, else the processing date."""
+    """The ingest date: ``as_of`` when given, a date or a column of the rows, else the processing date."""
     if as_of is None:
         return F.current_date()
     if isinstance(as_of, Column):
@@ -32,17 +32,12 @@ def tag_feed(df: DataFrame, feed: str, name: str = "feed") -> DataFrame:
     return df.withColumn(name, F.lit(feed))
 
 
-def decode_payload(records: DataFrame, col: str = "data") -> DataFrame:
-    """Keep only the payload, bytes decoded as UTF-8; invalid bytes become U+FFFD and never fail."""
-    return records.select(decode_utf8(F.col(col)).alias("data"))
-
-
 def raw_rows(records: DataFrame, stream_name: str | None, feed: str, as_of=None) -> DataFrame:
     """Records of ``stream_name`` as raw-zone rows (data, feed, year, month, day); batch or stream."""
     if stream_name is not None:
         records = records.where(F.col("stream_name") == stream_name)
-    rows = tag_feed(decode_payload(records), feed)
-    return stamp_ingest_date(rows, as_of).select("data", "feed", "year", "month", "day")
+    rows = tag_feed(stamp_ingest_date(records, as_of), feed)
+    return rows.select(decode_utf8(F.col("data")).alias("data"), "feed", "year", "month", "day")
 
 
 def land_raw(records: DataFrame, root: str, checkpoint: str, stream_name: str | None, feed: str,

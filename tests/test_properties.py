@@ -84,14 +84,8 @@ JSONISH = st.lists(st.sampled_from(['{', '}', '[', ']', '"a"', '"b"', ':', ',',
 
 def _python_object(text):
     import json
-
-    def no_duplicates(pairs):
-        keys = [k for k, _ in pairs]
-        if len(keys) != len(set(keys)):
-            raise ValueError("duplicate key")
-        return dict(pairs)
     try:
-        return isinstance(json.loads(text, object_pairs_hook=no_duplicates), dict)
+        return isinstance(json.loads(text), dict)
     except ValueError:
         return False
 
