@@ -14,6 +14,7 @@ from lakeward.session import lake_table, work_dir
 from lakeward.sources.sinks import append_partitioned
 
 INGEST_DATE = ["year", "month", "day"]
+READING_COLUMNS = ["confirmed", "deaths", "recovered", "active", "tests_done", "incidence_rate", "fatality_ratio", "lat", "lon"]
 LAKE_TABLES = ["stream_records", "landing_files", "raw_zone", "bronze_cases", "suggestion_history",
                "check_history", "metric_history"]
 
@@ -152,6 +153,25 @@ FROM d"""
 METRIC_STATE_MERGE_SQL = _merge_sql()
 
 
+def growing_table_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    """Quartiles of the numeric readings as the table stood after each ingest date, from sketches carried between runs."""
+    return S.growing_quartiles(_bronze(spark, root), work_dir(spark, "quartile-sketches"), INGEST_DATE, READING_COLUMNS)
+
+
+def frequent_values(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """Values that fill more than one percent of a column, merged from summaries stored per ingest date."""
+    out = work_dir(spark, "frequent-values")
+    append_partitioned(S.frequent_states(_bronze(spark, root), INGEST_DATE), out, [])
+    return S.merge_frequent(spark.read.parquet(out), share)
+
+
+def returning_reports_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Case reports (area and report date) per ingest date, split into new ones and those an earlier date had."""
+    df = _bronze(spark, root)
+    report = F.when(F.col("area_code").isNotNull() & F.col("report_date").isNotNull(), F.to_json(F.array("area_code", "report_date")))
+    return S.returning_keys(df, work_dir(spark, "report-keys"), INGEST_DATE, report)
+
+
 def approx_distinct_state_merge(spark: SparkSession, root: str) -> DataFrame:
     """Distinct estimates per column and month and for the whole table, from stored daily sketches."""
     out = work_dir(spark, "distinct-sketches")

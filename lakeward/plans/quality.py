@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lakeward.functions.runs import RUN_COLUMNS, TableId, run_columns
 from lakeward.operators import checks as C
@@ -17,6 +18,8 @@ from lakeward.operators.states import carry_totals
 from lakeward.session import cut_lineage, lake_table, work_dir
 from lakeward.sources.files import RESULT_FOLDERS, read_if_present, read_table
 from lakeward.sources.sinks import append_partitioned, write_results
+from lakeward.streaming.bronze import load_metrics
+from lakeward.streaming.runner import run_to_end
 
 INGEST_DATE = ["year", "month", "day"]
 # Count and rate columns of the daily-cases feed, plus the ingest date parts.
@@ -272,6 +275,14 @@ def _append_run(df: DataFrame, table_id: TableId, root: str, run_ts: datetime, c
     return sugg, verification
 
 
+def measured_load(query: StreamingQuery, table_id: TableId, root: str, run_ts: datetime) -> None:
+    """Wait for a bronze load and add its new rows' size and completeness to the metrics below ``root``, unless it had none."""
+    found = load_metrics(run_to_end(query))
+    if found:
+        metrics = SparkSession.active().createDataFrame(found, "entity string, instance string, name string, value double")
+        write_results(metrics, root, "metric", table_id, run_ts)
+
+
 def stored_run_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Rows stored below ``root`` per quality run, told apart to the second: run_time, result, rows.
 

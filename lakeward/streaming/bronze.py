@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeward.functions.json import is_json_object, object_entries, variant_type
+from lakeward.operators.profile import col
 from lakeward.sources.files import read_raw
 from lakeward.sources.sinks import write_bronze
 from lakeward.sources.streams import stream_raw
@@ -18,6 +19,8 @@ from lakeward.streaming.landing import stamp_ingest_date
 from lakeward.streaming.runner import run_to_end
 
 DATE_PARTS = ("year", "month", "day")
+# Name of the counts taken while bronze rows are written; no payload field starts with a line break.
+LOAD = "\nload"
 
 
 def sorted_schema(schema: T.StructType) -> T.StructType:
@@ -91,12 +94,25 @@ def parse_payload(df: DataFrame, schema: T.StructType, col: str = "data", corrup
     return F.struct(*fields, corrupt.alias(corrupt_col))
 
 
-def bronze_rows(raw: DataFrame, schema: T.StructType, as_of=None) -> DataFrame:
-    """Raw rows to bronze rows: payload fields sorted by name, then the ingest date parts."""
+def bronze_rows(raw: DataFrame, schema: T.StructType, as_of=None, later_fields: str | None = None) -> DataFrame:
+    """Raw rows to bronze rows: payload fields sorted by name, then the ingest date parts.
+
+    ``later_fields`` names one more column, before the date, for what the schema has no place
+    for: a JSON object of every key with a value that is not in the schema or doesn't fit its
+    type there, null if there is none.  Of a repeated key the last value that fits counts.
+    """
     schema = sorted_schema(schema)
     check_field_names(schema)
-    parsed = stamp_ingest_date(raw, as_of).select(parse_payload(raw, schema).alias("payload"), *DATE_PARTS)
-    return parsed.select(*[F.col("payload")[f.name].alias(f.name) for f in schema.fields], *DATE_PARTS)
+    parsed = stamp_ingest_date(raw, as_of).select(parse_payload(raw, schema).alias("payload"), "data", *DATE_PARTS)
+    columns = [F.col("payload")[f.name].alias(f.name) for f in schema.fields]
+    if later_fields:
+        if later_fields in schema.names:
+            raise ValueError(f"the payload has a field named {later_fields}")
+        # Keys the schema has a value for.
+        filled = F.array_compact(F.array(F.lit(None).cast("string"), *[F.when(F.col("payload")[f.name].isNotNull(), F.lit(f.name)) for f in schema.fields]))
+        others = F.map_filter(object_entries(F.col("data")), lambda k, v: ~F.is_variant_null(v) & ~F.array_contains(filled, k))
+        columns.append(F.when(F.size(others) > 0, F.to_json(others)).alias(later_fields))
+    return parsed.select(*columns, *DATE_PARTS)
 
 
 def _stored_schema(spark: SparkSession, checkpoint: str) -> T.StructType | None:
@@ -131,14 +147,36 @@ def fixed_schema(spark: SparkSession, raw_root: str, feed: str, checkpoint: str,
 
 def build_bronze(spark: SparkSession, raw_root: str, feed: str, root: str, checkpoint: str,
                  schema: T.StructType | None = None, as_of=None, trigger: dict | None = None,
-                 format: str = "parquet", **source_options) -> StreamingQuery:
+                 format: str = "parquet", later_fields: str | None = None, **source_options) -> StreamingQuery:
     """Start the bronze stream for ``feed``: parse, flatten, stamp, append partitioned by ingest date.
 
-    ``source_options`` go to the raw-zone file source, e.g. ``maxFilesPerTrigger`` to bound micro-batches.
+    Rows and non-null values are counted while they are written, see :func:`load_metrics`.
+    ``later_fields`` is as in :func:`bronze_rows`; ``source_options`` go to the raw-zone file source, e.g. ``maxFilesPerTrigger`` to bound micro-batches.
     """
     payload_schema = fixed_schema(spark, raw_root, feed, checkpoint, schema)
     raw = stream_raw(spark, raw_root, **source_options).where(F.col("feed") == feed)
-    return write_bronze(bronze_rows(raw, payload_schema, as_of), root, f"{checkpoint}/query", trigger, format)
+    rows = bronze_rows(raw, payload_schema, as_of, later_fields)
+    counts = [F.count(col(c)).alias(c) for c in rows.columns if c not in DATE_PARTS]
+    return write_bronze(rows.observe(LOAD, F.count(F.lit(1)).alias(LOAD), *counts), root, f"{checkpoint}/query", trigger, format)
+
+
+def load_metrics(query: StreamingQuery) -> list[tuple[str, str, str, float]]:
+    """Size and completeness of the rows that a finished bronze query added: (entity, instance, name, value).
+
+    They were counted during the write, so the rows aren't read again.  A query that added no
+    rows has no metrics.
+    """
+    progress = query.recentProgress
+    if progress and progress[0].batchId > 0 and len(progress) >= int(SparkSession.active().conf.get("spark.sql.streaming.numRecentProgressUpdates")):
+        raise ValueError("the load had more batches than the session remembers; raise spark.sql.streaming.numRecentProgressUpdates")
+    counts: dict[str, int] = {}
+    for batch in progress:
+        for name, n in (batch.observedMetrics[LOAD].asDict() if LOAD in batch.observedMetrics else {}).items():
+            counts[name] = counts.get(name, 0) + n
+    size = counts.pop(LOAD, 0)
+    if not size:
+        return []
+    return [("Dataset", "*", "Size", float(size)), *(("Column", c, "Completeness", n / size) for c, n in counts.items())]
 
 
 def build_all_feeds(spark: SparkSession, raw_root: str, root: str, checkpoint: str, as_of=None,
