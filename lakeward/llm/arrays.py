@@ -14,7 +14,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 21
+BLOCK = 1 << 20
 BASE = 0x9E3779B97F4A7C15
+#: Values of the bytes for a second hash that doesn't follow from the first.
+OTHER_BYTES = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64)
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -51,8 +54,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACE
     return starts, np.flatnonzero(inside & ~after) + 1, np.searchsorted(starts, offsets)
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def _make_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     both = (np.full(n, BASE, np.uint64), np.full(n, pow(BASE, -1, 1 << 64), np.uint64))
     for x in both:
         x[:1] = 1
@@ -60,6 +62,9 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return both
 
 
+_kept_powers = lru_cache(maxsize=1)(_make_powers)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -67,15 +72,26 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Rabin-Karp hash (mod 2**64) of each slice ``values[start:end]``, equal for equal slices."""
-    size = 1 << max(len(values), 1 << 19).bit_length()
-    powers, inverse = _powers(size)
+def _hash_block(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    # Only a single span longer than a block needs powers beyond the table that is kept.
+    powers, inverse = _kept_powers(2 * BLOCK) if len(values) <= 2 * BLOCK else _make_powers(len(values))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers[:len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Rabin-Karp hash (mod 2**64) of each non-empty slice ``values[start:end]``, equal for equal slices."""
+    if len(values) <= 2 * BLOCK:
+        return _hash_block(values, starts, ends)
+    out, block = np.empty(len(starts), np.uint64), starts // BLOCK
+    for first in np.unique(block):
+        at = np.flatnonzero(block == first)
+        low, high = first * BLOCK, ends[at].max()
+        out[at] = _hash_block(values[low:high], starts[at] - low, ends[at] - low)
+    return out
+
+
 def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:
     """Rabin-Karp hash of every run of ``size`` consecutive values."""
     at = np.arange(max(0, len(values) - size + 1))
