@@ -74,14 +74,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def _hash_block(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     # Only a single span longer than a block needs powers beyond the table that is kept.
-    powers, inverse = _kept_powers(2 * BLOCK) if len(values) <= 2 * BLOCK else _make_powers(len(values))
+    powers, inverse = _kept_powers(2 * BLOCK + 1) if len(values) <= 2 * BLOCK else _make_powers(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers[:len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Rabin-Karp hash (mod 2**64) of each non-empty slice ``values[start:end]``, equal for equal slices."""
+    """Rabin-Karp hash (mod 2**64) of each slice ``values[start:end]``, equal for equal slices."""
     if len(values) <= 2 * BLOCK:
         return _hash_block(values, starts, ends)
     out, block = np.empty(len(starts), np.uint64), starts // BLOCK

@@ -10,7 +10,8 @@ form one class, whose earliest member stays.
 Identical stretches are settled inside each chunk of a few megabytes before anything is
 sent, so a passage shared by millions of documents sends one row per chunk.  Around an anchor
 with more than ``crowd`` stretches, such as a common line, each window travels on its own,
-keyed by its 64-bit hash, so that different texts around the line don't meet in one task.
+so that different texts around the line don't meet in one task.  There, and where whole
+stretches are compared, two independent hashes of 64 bits stand for the bytes.
 """
 
 from __future__ import annotations
@@ -23,13 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm import arrays, suffixes
-from lakeward.session import cut_lineage, lake_table
+from lakeward.llm.bits import frequency_tables, maybe_in
+from lakeward.session import lake_table
 
 GRAM = 32
 PIECE_BYTES = 1 << 20
 CROWD = 1 << 12  # stretches around one anchor that fit a piece
 SEPARATOR = 0xFF  # never part of UTF-8 text
-ANCHOR_SCHEMA = "key long, doc_id long, anchor long, seen long"
 STRETCH_SCHEMA = "key long, doc_id long, start long, windows long, text binary"
 SPAN_SCHEMA = "doc_id long, start long, end long"
 
@@ -48,51 +49,25 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, window: int):
 def _anchors(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.chunks(batches):
-            row, _, _, anchor = _stretches(*arrays.text_bytes(batch.column("text")), window)
-            if not len(row):
-                continue
-            doc = batch.column("doc_id").to_numpy()[row]
-            order = np.argsort(anchor, kind="stable")
-            doc, anchor = doc[order], anchor[order]
-            cut = arrays.runs(anchor)
-            # One row per anchor asks the other tasks; the rest of a group is known to repeat (seen = 0).
-            seen = np.zeros(len(doc), np.int64)
-            seen[cut[:-1]] = np.diff(cut)
-            new = (seen > 0) | np.append(True, (doc[1:] != doc[:-1]) | (anchor[1:] != anchor[:-1]))
-            key = np.where(seen > 0, anchor, arrays.mix(anchor + doc.astype(np.uint64))).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(x[new]) for x in (key, doc, anchor.view(np.int64), seen)], ["key", "doc_id", "anchor", "seen"])
+            keys, counts = np.unique(_stretches(*arrays.text_bytes(batch.column("text")), window)[3], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
     return run
 
 
-def _shared_anchors(crowd: int):
-    """Anchors that repeat, per document; those with more than ``crowd`` stretches once more without a doc_id."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[b.column(c).to_numpy() for c in ("doc_id", "anchor", "seen")] for b in batches if b.num_rows]
-        if parts:
-            doc, anchor, seen = (np.concatenate(x) for x in zip(*parts))
-            del parts
-            order = np.argsort(anchor, kind="stable")
-            cut = arrays.runs(anchor[order])
-            total = np.add.reduceat(seen[order], cut[:-1])
-            again = np.empty(len(doc), bool)
-            again[order] = np.repeat(total > 1, np.diff(cut))
-            again |= seen == 0
-            crowded = anchor[order[cut[:-1][total > crowd]]]
-            docs = pa.concat_arrays([pa.array(doc[again]), pa.nulls(len(crowded), pa.int64())])
-            yield pa.RecordBatch.from_arrays([docs, pa.array(np.append(anchor[again], crowded))], ["doc_id", "anchor"])
-
-    return run
+def _both_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Two independent hashes of each slice, the second from other byte values."""
+    return np.stack([arrays.span_hashes(data, starts, ends), arrays.span_hashes(arrays.OTHER_BYTES[data], starts, ends)], 1)
 
 
 def _settle(same: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether a row of equal ``same`` starts earlier, and whether a row is the first of the earliest.
+    """Whether a row with equal values in all columns of ``same`` starts earlier, and whether a row is the first of the earliest.
 
     Rows of one doc_id and start come from repeated rows of a document: none of them is
     earlier, and one speaks for all, as spans apply to every row of a doc_id.
     """
-    order = np.lexsort((start, doc, same))
-    cut = arrays.runs(same[order])
+    order = np.lexsort((start, doc, *same.T))
+    cut = arrays.runs(*same[order].T)
     lowest = np.empty(len(same), np.int64)
     lowest[order] = np.repeat(order[cut[:-1]], np.diff(cut))
     return (doc != doc[lowest]) | (start != start[lowest]), lowest == np.arange(len(same))
@@ -103,35 +78,32 @@ def _single_windows(data: np.ndarray, begin: np.ndarray, windows: np.ndarray, do
     of = np.repeat(np.arange(len(begin)), windows)
     inside = np.arange(len(of)) - np.repeat(np.cumsum(windows) - windows, windows)
     at = begin[of] + inside
-    same = arrays.span_hashes(data, at, at + window)
+    same = _both_hashes(data, at, at + window)
     settled, first = _settle(same, doc[of], start[of] + inside)
     hit, new = np.flatnonzero(settled), np.flatnonzero(first)
     cut = arrays.runs(hit - np.arange(len(hit)), of[hit])
     rows = np.append(hit[cut[:-1]], new)
-    key = np.append(arrays.mix(doc[of[hit[cut[:-1]]]].astype(np.uint64)), same[new]).view(np.int64)
-    sizes = np.append(np.zeros(len(cut) - 1, np.int64), np.full(len(new), 8))
-    text = arrays.binary_column(same[new].view(np.uint8), np.append(0, np.cumsum(sizes)))
+    key = np.append(arrays.mix(doc[of[hit[cut[:-1]]]].astype(np.uint64)), same[new, 0]).view(np.int64)
+    sizes = np.append(np.zeros(len(cut) - 1, np.int64), np.full(len(new), same.itemsize * 2))
+    text = arrays.binary_column(same[new].view(np.uint8).ravel(), np.append(0, np.cumsum(sizes)))
     length = np.append(np.diff(cut), np.ones(len(new), np.int64))
     return pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc[of[rows]]), pa.array(start[of[rows]] + inside[rows]), pa.array(length), text], ["key", "doc_id", "start", "windows", "text"])
 
 
-def _candidates(window: int, crowded: np.ndarray):
+def _candidates(window: int, repeated: np.ndarray, crowded: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.chunks(batches):
             data, offsets = arrays.text_bytes(batch.column("text"))
             row, begin, windows, anchor = _stretches(data, offsets, window)
-            wanted = batch.column("anchors")
-            of = np.repeat(np.arange(len(wanted), dtype=np.uint64), wanted.value_lengths().to_numpy())
-            wanted = arrays.mix(wanted.flatten().to_numpy().view(np.uint64) + arrays.mix(of))
-            hit = np.isin(arrays.mix(anchor + arrays.mix(row.astype(np.uint64))), wanted)
+            hit = maybe_in(repeated, anchor)
             row, begin, windows, anchor = row[hit], begin[hit], windows[hit], anchor[hit]
             if not len(row):
                 continue
             length = windows + window - 1
             doc, start = batch.column("doc_id").to_numpy()[row], begin - offsets[row]
-            settled, first = _settle(arrays.span_hashes(data, begin, begin + length) + length.astype(np.uint64), doc, start)
+            settled, first = _settle(_both_hashes(data, begin, begin + length), doc, start)
             begin, windows, anchor, length, doc, start, settled = (x[settled | first] for x in (begin, windows, anchor, length, doc, start, settled))
-            apart = ~settled & np.isin(anchor, crowded)
+            apart = ~settled & maybe_in(crowded, anchor)
             if apart.any():
                 yield _single_windows(data, *(x[apart] for x in (begin, windows, doc, start)), window)
                 begin, windows, anchor, length, doc, start, settled = (x[~apart] for x in (begin, windows, anchor, length, doc, start, settled))
@@ -155,7 +127,7 @@ def _repeats_in(data: np.ndarray, lengths: np.ndarray, doc: np.ndarray, start: n
     classes = np.cumsum(shared[order] < window)[full]
     at = order[full]
     again = np.zeros(len(text), bool)
-    again[at], _ = _settle(classes, doc[of[at]], start[of[at]] + inside[at])
+    again[at], _ = _settle(classes[:, None], doc[of[at]], start[of[at]] + inside[at])
     hit = np.flatnonzero(again)
     cut = arrays.runs(hit - np.arange(len(hit)), of[hit])
     return of[hit[cut[:-1]]], inside[hit[cut[:-1]]], inside[hit[cut[1:] - 1]]
@@ -167,7 +139,7 @@ def _repeated(window: int):
         for b in batches:
             if b.num_rows:
                 data, offsets = arrays.text_bytes(b.column("text"))
-                parts.append((*(b.column(c).to_numpy() for c in ("key", "doc_id", "start", "windows")), arrays.span_hashes(data, offsets[:-1], offsets[1:]), np.diff(offsets), data))
+                parts.append((*(b.column(c).to_numpy() for c in ("key", "doc_id", "start", "windows")), _both_hashes(data, offsets[:-1], offsets[1:]), np.diff(offsets), data))
         if not parts:
             return
         key, doc, start, windows, same, length, data = (np.concatenate(x) for x in zip(*parts))
@@ -175,7 +147,7 @@ def _repeated(window: int):
         offsets = np.append(0, np.cumsum(length))
         open_ = np.flatnonzero(length)
         settled = length == 0
-        settled[open_], first = _settle(arrays.mix(same[open_]) + length[open_].astype(np.uint64), doc[open_], start[open_])
+        settled[open_], first = _settle(same[open_], doc[open_], start[open_])
         spans = [(doc[settled], start[settled], start[settled] + windows[settled] - 1 + window)]
         # What is left differs in text; an anchor with one such stretch holds no further repeat.
         left = open_[first]
@@ -201,13 +173,9 @@ def _repeated(window: int):
 
 def shared_stretches(docs: DataFrame, window: int = 100, crowd: int = CROWD) -> DataFrame:
     """Stretches of ``docs`` that can hold a repeat; equal windows have equal keys, and settled stretches no text."""
-    texts = docs.select("doc_id", "text")
-    anchors = texts.where("doc_id is not null").mapInArrow(_anchors(window), ANCHOR_SCHEMA).repartition("key")
-    anchors = cut_lineage(anchors.mapInArrow(_shared_anchors(crowd), "doc_id long, anchor long"), "anchors")
-    # At most one anchor in ``crowd`` stretches reaches the driver.
-    crowded = anchors.where("doc_id is null").select("anchor").toPandas()["anchor"].to_numpy(np.int64).view(np.uint64)
-    wanted = anchors.where("doc_id is not null").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    return texts.join(wanted, "doc_id").mapInArrow(_candidates(window, crowded), STRETCH_SCHEMA)
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    repeated, crowded = frequency_tables(texts.mapInArrow(_anchors(window), "key long, n long"), [1, max(crowd, 1)])
+    return texts.mapInArrow(_candidates(window, repeated, crowded), STRETCH_SCHEMA)
 
 
 def repeated_substrings(docs: DataFrame, window: int = 100, crowd: int = CROWD) -> DataFrame:

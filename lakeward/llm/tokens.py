@@ -64,6 +64,8 @@ def _word_encoder(model: str) -> Callable[[np.ndarray, np.ndarray], tuple[np.nda
     For a tokenizer that lower-cases, drops white space and splits letters from
     punctuation, a text's ids are those of its words one after another.
     """
+    # Spark runs a task on every core already; threads of the tokenizer would only wait and hold memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(model)
     known: dict[bytes, int] = {}
     ids, at = np.zeros(0, np.uint16), np.zeros(1, np.int64)
@@ -94,7 +96,7 @@ def _word_encoder(model: str) -> Callable[[np.ndarray, np.ndarray], tuple[np.nda
 def _tokenize(model: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, part = 0, TaskContext.get().partitionId()
-        for batch in arrays.chunks(batches):
+        for batch in arrays.chunks(batches, limit=1 << 19):
             ids, counts = _word_encoder(model)(*arrays.text_bytes(batch.column("text")))
             ids = np.insert(ids, np.cumsum(counts), END)
             yield _block(part, start, batch.column("doc_id").to_numpy(zero_copy_only=False), counts + 1, ids=ids.tobytes())
