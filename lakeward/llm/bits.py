@@ -20,7 +20,8 @@ def frequency_tables(keys: DataFrame, above: list[int]) -> list[np.ndarray]:
     The tables are built in slices of 32,768 bits and only these reach the Spark driver.
     """
     counts = keys.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") > min(above))
-    place = F.shiftrightunsigned("key", 64 - BITS) + 1
+    # The lowest bits, as keys that are the smallest of several hashes have much the same upper ones.
+    place = F.col("key").bitwiseAND((1 << BITS) - 1) + 1
     bits = [F.expr(f"bitmap_construct_agg(bit) filter (where n > {n})").alias(f"above{i}") for i, n in enumerate(above)]
     slices = counts.select("n", F.bitmap_bucket_number(place).alias("slice"), F.bitmap_bit_position(place).alias("bit")).groupBy("slice").agg(*bits)
     tables = [np.zeros(1 << BITS - 3, np.uint8) for _ in above]
@@ -34,5 +35,5 @@ def frequency_tables(keys: DataFrame, above: list[int]) -> list[np.ndarray]:
 
 def maybe_in(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """True for every key of the table, and for some others."""
-    at = (keys.view(np.uint64) >> np.uint64(64 - BITS)).astype(np.int64)
+    at = keys.view(np.int64) & ((1 << BITS) - 1)
     return (table[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
