@@ -13,7 +13,6 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from lakeward.session import cut_lineage, lake_table, work_dir
 
 END = 2
 CACHED_WORDS = 1 << 19
-WORDS_A_CALL = 1 << 13  # the tokenizer's results take about a kilobyte a word until their ids are copied
+WORDS_A_CALL = 1 << 10
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 LETTERS = np.isin(np.arange(256), np.r_[65:91, 97:123])
@@ -57,6 +56,28 @@ def _lower_plain(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.where(np.repeat(cased[1:] == cased[:-1], np.diff(offsets)), LOWER[data], data)
 
 
+def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of ``words`` one after another, and their number per word.
+
+    Words without "<" are encoded many at a time, parted by one of the tokenizer's added tokens.
+    """
+    mark, token = next(((i, t.content.encode()) for i, t in tokenizer.get_added_tokens_decoder().items() if t.content.startswith("<")), (None, None))
+    ids, counts = [np.zeros(0, np.uint16)], [np.zeros(0, np.int64)]
+    for i in range(0, len(words), WORDS_A_CALL):
+        call = words[i:i + WORDS_A_CALL]
+        together = mark is not None and b"<" not in b"".join(call)
+        texts = [token.join(call) + token] if together else call
+        found = [np.array(e.ids, np.uint16) for e in tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
+        if together:
+            ends = np.flatnonzero(found[0] == mark)
+            counts.append(np.diff(ends, prepend=-1) - 1)
+            found = [np.delete(found[0], ends)]
+        else:
+            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+        ids.extend(found)
+    return np.concatenate(ids), np.concatenate(counts)
+
+
 @lru_cache(maxsize=1)
 def _word_encoder(model: str) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
     """Ids of all words of a chunk and their number per document; each distinct word is encoded once.
@@ -81,11 +102,12 @@ def _word_encoder(model: str) -> Callable[[np.ndarray, np.ndarray], tuple[np.nda
         distinct = words.dictionary.to_pylist()
         new = [w for w in distinct if w not in known]
         if new:
-            found = [e.ids for i in range(0, len(new), WORDS_A_CALL)
-                     for e in tokenizer.encode_batch_fast([w.decode() for w in new[i:i + WORDS_A_CALL]], add_special_tokens=False)]
+            # Words with "<" come last, so that few calls hold one.
+            new.sort(key=lambda w: b"<" in w)
+            found, counts = _encode_words(tokenizer, new)
             known.update(zip(new, range(len(at) - 1, len(at) - 1 + len(new))))
-            at = np.append(at, at[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))
-            ids = np.append(ids, np.fromiter(chain.from_iterable(found), np.uint16))
+            at = np.append(at, at[-1] + np.cumsum(counts))
+            ids = np.append(ids, found)
         word = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
         out, offset = arrays.gather(ids, at[word], at[word + 1] - at[word])
         return out, np.diff(offset[first])
@@ -96,7 +118,7 @@ def _word_encoder(model: str) -> Callable[[np.ndarray, np.ndarray], tuple[np.nda
 def _tokenize(model: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, part = 0, TaskContext.get().partitionId()
-        for batch in arrays.chunks(batches, limit=1 << 19):
+        for batch in arrays.chunks(batches, limit=1 << 20):
             ids, counts = _word_encoder(model)(*arrays.text_bytes(batch.column("text")))
             ids = np.insert(ids, np.cumsum(counts), END)
             yield _block(part, start, batch.column("doc_id").to_numpy(zero_copy_only=False), counts + 1, ids=ids.tobytes())
