@@ -12,8 +12,8 @@ def shared_root(spark: SparkSession) -> str:
     """Folder shared by the whole cluster, taken from the checkpoint setting.
 
     Work files and streaming checkpoints live below it, so they survive the
-    loss of any executor.  Only when the session names no checkpoint folder
-    (a local test session) is one created and registered.
+    loss of any executor.  A local session that names no checkpoint folder gets
+    one of its own; on a cluster the setting ``spark.checkpoint.dir`` is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,6 +21,8 @@ def shared_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         configured = tempfile.mkdtemp(prefix="lakeward-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
