@@ -1,8 +1,8 @@
-"""Words of a text as an array column, split inside the JVM."""
+"""Words of a text as an array column, split inside the JVM, and names for helper columns."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ASCII = "".join(map(chr, range(128)))
@@ -24,3 +24,11 @@ def plain_words(text: str) -> Column:
 def words(text: str) -> Column:
     """Runs of anything but white space (blank, tab, line and page breaks), unchanged; null for null."""
     return _split(F.translate(text, WHITE, " " * len(WHITE)))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as it takes to differ from every column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -142,12 +142,11 @@ def train(texts: list[str | None], toxic: list[int], languages: list[str | None]
     return model
 
 
-def _score(model: ToxicityModel):
+def _score(model: ToxicityModel, text: str = "text"):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.chunks(batches, limit=1 << 19):
-            scores = model.scores(*arrays.text_bytes(batch.column("text")))
-            rest = [c for c in batch.schema.names if c != "toxicity"]
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in rest] + [pa.array(scores)], rest + ["toxicity"])
+        for batch in arrays.chunks(batches, text, limit=1 << 19):
+            scores = model.scores(*arrays.text_bytes(batch.column(text)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "toxicity"])
 
     return run
 
@@ -159,13 +158,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows of ``docs`` (doc_id, text, lang and others) whose score stays below their language's threshold."""
-    columns = [c for c in docs.columns if c != "toxicity"]
-    scored = docs.select(*columns).mapInArrow(_score(model), docs.select(*columns).schema.add("toxicity", "double"))
+    # Columns go by their place while they are scored, so that any name can occur.
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    text, lang = (names[docs.columns.index(c)] for c in ("text", "lang"))
+    placed = docs.toDF(*names)
+    scored = placed.mapInArrow(_score(model, text), placed.withColumn("toxicity", F.lit(0.0)).schema)
     limit = F.lit(model.thresholds[None])
     for language, threshold in model.thresholds.items():
         if language is not None:
-            limit = F.when(F.col("lang") == language, threshold).otherwise(limit)
-    return scored.where(F.col("toxicity") < limit).select(*columns)
+            limit = F.when(F.col(lang) == language, threshold).otherwise(limit)
+    return scored.where(F.col("toxicity") < limit).drop("toxicity").toDF(*docs.columns)
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = 2000) -> ToxicityModel:

@@ -173,7 +173,7 @@ def test_digest_index_finds_live_digests_only():
     assert (found[::2] == -1).all() and (found[1::2] == np.arange(1, 6000, 2)).all()
 
 
-def test_contamination(spark, docs, rows, empty):
+def test_contamination(spark, docs, rows, empty, monkeypatch):
     texts = [r[0] for r in rows]
     items = [(1, texts[6]), (2, "One TWO"), (10, None), (11, "?!"), (12, "never seen anywhere"), (3, " ".join((texts[9] or "").split()[50:64])), (3, texts[20])]
     pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -192,7 +192,9 @@ def test_contamination(spark, docs, rows, empty):
                     found |= ids
         want[doc] = (len(words), len(hit), len(found), sorted(found), 0 < len(words) <= 20 * len(hit))
     table = spark.createDataFrame(items, "item_id long, text string")
-    assert {r[0]: tuple(r[1:]) for r in contamination.contamination(docs, table).collect()} == want
+    for part, size in ((contamination.PART, contamination.BROADCAST_BYTES), (5, 0)):
+        monkeypatch.setattr(contamination, "PART", part)
+        assert {r[0]: tuple(r[1:]) for r in contamination.contamination(docs, table, broadcast_bytes=size).collect()} == want
     assert contamination.contamination(empty, table).collect() == []
     assert {r.n_hit for r in contamination.contamination(docs, table.limit(0)).collect()} == {0}
 
@@ -207,6 +209,40 @@ def test_contamination_without_doc_ids(spark, tmp_path):
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, clean), (3, clean)]
 
 
+def test_contamination_of_a_very_long_text(spark):
+    docs = spark.createDataFrame([(0, "a " * 2000000)], "doc_id long, text string")
+    found = contamination.contamination(docs, spark.createDataFrame([(1, "a")], "item_id long, text string")).first()
+    assert (found.n_words, found.n_hit, found.n_items, found.contaminated) == (2000000, 2000000, 1, True)
+
+
+def test_pipeline_with_clashing_columns(spark, tmp_path):
+    # Texts made up for this test: clean ones, copies, insults and one benchmark item.
+    rng = random.Random(2)
+    say = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(40))
+    insult, item = "you vile stupid fool " * 10, "which river is the longest of all rivers in the world and why so"
+    texts = [say() for _ in range(30)]
+    texts += [texts[0], insult, insult + "again", item, None, ""]
+    names = ["toxicity", "row_key", "copies", "turn", "mixed_id", "col", "toxicity_", "a.b"]
+    rows = [(i, t, "en", "web", *[i] * len(names)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"`{n}` long" for n in names))
+    tables = {
+        "documents": docs,
+        "labels": spark.createDataFrame([(i, int("vile" in (t or ""))) for i, t in enumerate(texts)], "doc_id long, toxic int"),
+        "benchmark": spark.createDataFrame([(1, item)], "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    kept = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.columns == docs.columns
+    found = kept.collect()
+    assert all(set(r[4:]) == {r.doc_id} for r in found)
+    # Null and empty texts have the same fingerprint, so one of them stays.
+    assert {r.doc_id for r in found} == {*range(30), 34}
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {*range(30), 34}
+
+
 def test_mixing_meets_its_targets(docs, rows, empty):
     got = mixing.mix_sources(docs, block=16, shard_slots=64)[1].collect()
     assert {r.doc_id: r["size"] for r in got} == {r[1]: len(_words(r[0])) for r in rows}
