@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm import contamination, mixing, simhash, tokens, toxicity
+from lakeward.llm.columns import free_name
 from lakeward.session import cut_lineage, lake_table, work_dir
 
 
@@ -20,25 +21,26 @@ def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return toxicity.drop_toxic(docs, toxicity.fit(docs, lake_table(spark, root, "labels")))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` written once with a key per row, as a doc_id can be missing or repeated."""
-    return cut_lineage(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` written once with a key per row, as a doc_id can be missing or repeated, and the key's name."""
+    key = free_name(docs, "row_key")
+    return cut_lineage(docs.withColumn(key, F.monotonically_increasing_id()), "keyed"), key
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each group of near duplicates, one row: the one with the smallest doc_id, or any if none has a doc_id."""
-    keyed = _keyed(docs)
-    groups = simhash.near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
-    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
+    keyed, key = _keyed(docs)
+    groups = simhash.near_duplicate_groups(keyed.select(F.col(key).alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias(key), "component_id").join(keyed.select(key, "doc_id"), key)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key)).alias("first"))
+    return keyed.join(first.select(f"first.{key}"), key, "left_semi").drop(key)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that don't consist of benchmark passages to a twentieth or more."""
-    keyed = _keyed(docs)
-    found = contamination.contamination(keyed.select(F.col("row_key").alias("doc_id"), "text"), lake_table(spark, root, "benchmark"))
-    return keyed.join(found.where("contaminated").select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(*docs.columns)
+    keyed, key = _keyed(docs)
+    found = contamination.contamination(keyed.select(F.col(key).alias("doc_id"), "text"), lake_table(spark, root, "benchmark"))
+    return keyed.join(found.where("contaminated").select(F.col("doc_id").alias(key)), key, "left_anti").drop(key)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
