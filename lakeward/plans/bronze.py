@@ -214,29 +214,40 @@ def report_time(text: Column) -> Column:
                   F.concat(parts, F.lit("Z")).try_cast("timestamp"))
 
 
-def newest_reports(df: DataFrame) -> DataFrame:
-    """The newest report per area and report date, typed: one row of ``df`` each, chosen by update time.
+def case_reports(df: DataFrame) -> DataFrame:
+    """Rows with an area code and a valid report date."""
+    return df.where(F.col("area_code").rlike(r"\S") & F.col("report_date").rlike(r"\A\d{4}-\d\d-\d\d\z") & F.col("report_date").try_cast("date").isNotNull())
 
-    Rows without an area code or a valid report date are no reports.  Equal
-    update times are settled by the other columns in name order, so reruns agree.
-    The choice is a partial aggregate, so a hot area never reaches one task whole.
-    """
-    day = F.when(F.col("report_date").rlike(r"\A\d{4}-\d\d-\d\d\z"), F.col("report_date").try_cast("date"))
+
+def report_order() -> Column:
+    """A report's content as a struct whose greatest value is the newest."""
     texts = sorted(c for c in DAILYCASES_HEADER if c not in ("area_code", "report_date"))
-    reports = df.where(F.col("area_code").rlike(r"\S") & day.isNotNull())
-    newest = reports.groupBy("area_code", day.alias("report_date")).agg(
-        F.max(F.struct(report_time(F.col("updated_at")).alias("time"), *texts)).alias("r"))
+    return F.struct(report_time(F.col("updated_at")).alias("time"), *texts)
 
+
+def report_values(report: str) -> list[Column]:
+    """Typed columns of a struct made by ``report_order``."""
     def whole(name: str) -> Column:
-        return F.when(P.is_integral(F.col(f"r.{name}")), F.col(f"r.{name}").try_cast("bigint")).alias(name)
+        return F.when(P.is_integral(F.col(f"{report}.{name}")), F.col(f"{report}.{name}").try_cast("bigint")).alias(name)
 
     def number(name: str) -> Column:
-        return numeric_text(F.col(f"r.{name}")).alias(name)
+        return numeric_text(F.col(f"{report}.{name}")).alias(name)
+
+    texts = [F.col(f"{report}.{name}").alias(name) for name in ("area_name", "parent_area", "country")]
+    return [*texts, F.col(f"{report}.time").alias("updated_at"), number("lat"), number("lon"),
+            *map(whole, ("confirmed", "deaths", "recovered", "active", "tests_done")),
+            number("incidence_rate"), number("fatality_ratio"), F.col(f"{report}.note").alias("note")]
 
-    return newest.select(
-        "area_code", "report_date", "r.area_name", "r.parent_area", "r.country", F.col("r.time").alias("updated_at"),
-        number("lat"), number("lon"), *map(whole, ("confirmed", "deaths", "recovered", "active", "tests_done")),
-        number("incidence_rate"), number("fatality_ratio"), "r.note")
+
+def newest_reports(df: DataFrame) -> DataFrame:
+    """The newest report per area and report date, typed: one row of ``df`` each, chosen by update time.
+
+    Rows without an area code or a valid report date are no reports.  Equal
+    update times are settled by the other columns in name order, so reruns agree.
+    The choice is a partial aggregate, so a hot area never reaches one task whole.
+    """
+    newest = case_reports(df).groupBy("area_code", F.col("report_date").cast("date").alias("report_date")).agg(F.max(report_order()).alias("r"))
+    return newest.select("area_code", "report_date", *report_values("r"))
 
 
 def current_case_reports(spark: SparkSession, root: str) -> DataFrame:
