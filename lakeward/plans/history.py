@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeward.functions.runs import RUN_COLUMNS
+from lakeward.functions.runs import IDENTITY_COLUMNS, RUN_COLUMNS, TIME_COLUMNS
 from lakeward.operators import history
 from lakeward.session import lake_table, work_dir
 from lakeward.sources.files import read_results, RESULT_FOLDERS
@@ -200,3 +200,44 @@ SELECT 'check', team, dataset, "table", year, month, day, hour, "min", count(*)
 UNION ALL
 SELECT 'metric', team, dataset, "table", year, month, day, hour, "min", count(*) FROM metric_history GROUP BY ALL
 """
+
+
+def metric_anomalies(spark: SparkSession, root: str, spread: float = 3.0, least_runs: int = 3) -> DataFrame:
+    """Every stored metric beside the mean and deviation of the same metric in all earlier runs of its table.
+
+    A value is anomalous when at least ``least_runs`` earlier runs have the metric and it lies more
+    than ``spread`` standard deviations from their mean.  Of several rows in a run the largest
+    counts.  Later runs never change an earlier run's row.
+    """
+    metric = ["entity", "instance", "name"]
+    runs = lake_table(spark, root, "metric_history").groupBy(*RUN_COLUMNS, *metric).agg(F.max("value").alias("value"))
+    moment = F.lit(0).cast("long")
+    for part in TIME_COLUMNS:
+        moment = moment * 100 + F.col(part).cast("long")
+    earlier = Window.partitionBy(*IDENTITY_COLUMNS, *metric).orderBy(moment).rangeBetween(Window.unboundedPreceding, -1)
+    # Sums of equal values can be off in the last digit, so a constant history is told by its bounds.
+    low, constant = F.min("value").over(earlier), F.min("value").over(earlier) == F.max("value").over(earlier)
+    found = runs.select(
+        *RUN_COLUMNS, *metric, "value", F.count("value").over(earlier).alias("earlier_runs"),
+        F.when(constant, low).otherwise(F.avg("value").over(earlier)).alias("mean"),
+        F.when(constant, 0.0).otherwise(F.stddev_pop("value").over(earlier)).alias("stddev"))
+    far = F.abs(F.col("value") - F.col("mean")) > spread * F.col("stddev")
+    return found.withColumn("anomalous", F.coalesce((F.col("earlier_runs") >= least_runs) & far, F.lit(False)))
+
+
+METRIC_ANOMALIES_SQL = f"""
+WITH runs AS (
+  SELECT team, dataset, "table", year, month, day, hour, "min", entity, instance, name, max(value) AS value
+  FROM metric_history GROUP BY ALL),
+pairs AS (
+  SELECT a.*, b.value AS earlier
+  FROM (SELECT *, {_RUN_NO} AS run_no FROM runs) a LEFT JOIN (SELECT *, {_RUN_NO} AS run_no FROM runs) b
+    ON a.team = b.team AND a.dataset = b.dataset AND a."table" = b."table" AND a.entity = b.entity
+   AND a.instance = b.instance AND a.name = b.name AND b.run_no < a.run_no),
+found AS (
+  SELECT team, dataset, "table", year, month, day, hour, "min", entity, instance, name, value, count(earlier) AS earlier_runs,
+         CASE WHEN min(earlier) = max(earlier) THEN min(earlier) ELSE avg(earlier) END AS mean,
+         CASE WHEN min(earlier) = max(earlier) THEN 0 ELSE stddev_pop(earlier) END AS stddev
+  FROM pairs GROUP BY team, dataset, "table", year, month, day, hour, "min", entity, instance, name, value)
+SELECT *, coalesce(earlier_runs >= 3 AND abs(value - mean) > 3 * stddev, false) AS anomalous FROM found
+"""

@@ -13,6 +13,7 @@ CASES = [
     (h.constraint_failure_rates, h.CONSTRAINT_FAILURE_RATES_SQL),
     (h.enabled_constraints_latest, h.ENABLED_CONSTRAINTS_LATEST_SQL),
     (h.run_results_history_read, h.RUN_RESULTS_HISTORY_READ_SQL),
+    (h.metric_anomalies, h.METRIC_ANOMALIES_SQL),
 ]
 
 
