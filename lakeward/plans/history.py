@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeward.functions.runs import IDENTITY_COLUMNS, RUN_COLUMNS, TIME_COLUMNS
+from lakeward.functions.runs import IDENTITY_COLUMNS, RUN_COLUMNS, run_number
 from lakeward.operators import history
 from lakeward.session import lake_table, work_dir
 from lakeward.sources.files import read_results, RESULT_FOLDERS
@@ -211,10 +211,7 @@ def metric_anomalies(spark: SparkSession, root: str, spread: float = 3.0, least_
     """
     metric = ["entity", "instance", "name"]
     runs = lake_table(spark, root, "metric_history").groupBy(*RUN_COLUMNS, *metric).agg(F.max("value").alias("value"))
-    moment = F.lit(0).cast("long")
-    for part in TIME_COLUMNS:
-        moment = moment * 100 + F.col(part).cast("long")
-    earlier = Window.partitionBy(*IDENTITY_COLUMNS, *metric).orderBy(moment).rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*IDENTITY_COLUMNS, *metric).orderBy(run_number()).rangeBetween(Window.unboundedPreceding, -1)
     # Sums of equal values can be off in the last digit, so a constant history is told by its bounds.
     low, constant = F.min("value").over(earlier), F.min("value").over(earlier) == F.max("value").over(earlier)
     found = runs.select(
