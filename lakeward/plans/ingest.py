@@ -50,8 +50,9 @@ def _raw(spark, root):
 
 
 def record_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The lake's stream_records file read as a record stream with the envelope schema."""
-    return read_records(spark, root, "parquet", pathGlobFilter="stream_records.parquet")
+    """The lake's stream_records table, one file or a folder of files, read as a record stream with the envelope schema."""
+    # Spark streams a single file only when it is named by a pattern; this one fits no other name.
+    return read_records(spark, f"{root.rstrip('/')}/{{stream_records.parquet}}", "parquet")
 
 
 # ---------------------------------------------------------------- source files

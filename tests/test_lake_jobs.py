@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.runs import TableId
 from lakeward.plans import quality
-from lakeward.plans.daily import run_days
-from lakeward.plans.ingest import feed_columns, publish_arriving_files
+from lakeward.plans.daily import daily_lake_run, run_days
+from lakeward.plans.ingest import DAILYCASES_STREAM, feed_columns, publish_arriving_files
 from lakeward.operators.checks import Constraint
 from lakeward.sources.files import RAW_SCHEMA, read_raw
 from lakeward.sources.sinks import write_once, write_raw
@@ -74,6 +74,22 @@ def test_daily_runs_handle_each_day_once(spark, tmp_path):
     assert {(r.day, r.min) for r in results.select("day", "min").collect()} == {(1, 0), (1, 1), (2, 0), (4, 0)}
 
 
+def _lake_of_folders(spark, root):
+    """Two made-up records, each in a file of its own in the folder of the record table."""
+    rows = [('{"area_code": "A"}', datetime(2021, 3, 1, 12)), ('{"area_code": null}', datetime(2021, 3, 2, 12))]
+    records = spark.createDataFrame(_records(rows), ENVELOPE_SCHEMA).withColumn("stream_name", F.lit(DAILYCASES_STREAM))
+    records.repartitionByRange(2, "sequence_number").write.parquet(f"{root}/stream_records.parquet")
+
+
+def test_daily_run_reads_a_record_table_of_several_files(spark, tmp_path):
+    _lake_of_folders(spark, tmp_path)
+    run = dict(team="epi", dataset="surveillance", table="dailycases", year="2021", month="01", day="01", hour="00", min="00")
+    stored = {"suggestion_hash_key": "k", "constraint_code": '.isComplete("area_code")', "enable": "Y"} | run
+    spark.createDataFrame([stored]).write.parquet(f"{tmp_path}/suggestion_history.parquet")
+    assert sorted(tuple(r) for r in daily_lake_run(spark, str(tmp_path)).collect()) == [
+        (date(2021, 3, 1), 1, 1, 1, 0, "Success"), (date(2021, 3, 2), 1, 1, 1, 1, "Error")]
+
+
 def _raw_zone(spark, base, rows):
     spark.createDataFrame([(data, feed, 2021, 1, 1) for feed, data in rows], RAW_SCHEMA).write.mode("append").parquet(f"{base}/source")
     run_to_end(write_raw(spark.readStream.schema(RAW_SCHEMA).parquet(f"{base}/source"), f"{base}/raw", f"{base}/raw-checkpoint"))
