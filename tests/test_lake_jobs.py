@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakeward.functions.runs import TableId
 from lakeward.plans import quality
 from lakeward.plans.daily import daily_lake_run, run_days
-from lakeward.plans.ingest import DAILYCASES_STREAM, feed_columns, publish_arriving_files
+from lakeward.plans.ingest import DAILYCASES_STREAM, feed_columns, publish_arriving_files, stream_feed_counts
 from lakeward.operators.checks import Constraint
 from lakeward.sources.files import RAW_SCHEMA, read_raw
 from lakeward.sources.sinks import write_once, write_raw
@@ -90,6 +90,12 @@ def test_daily_run_reads_a_record_table_of_several_files(spark, tmp_path):
         (date(2021, 3, 1), 1, 1, 1, 0, "Success"), (date(2021, 3, 2), 1, 1, 1, 1, "Error")]
 
 
+def test_feed_counts_read_a_record_table_of_several_files(spark, tmp_path):
+    _lake_of_folders(spark, tmp_path)
+    assert sorted(tuple(r) for r in stream_feed_counts(spark, str(tmp_path)).collect()) == [
+        (DAILYCASES_STREAM, date(2021, 3, day), 1, 1, 0, 0) for day in (1, 2)]
+
+
 def _raw_zone(spark, base, rows):
     spark.createDataFrame([(data, feed, 2021, 1, 1) for feed, data in rows], RAW_SCHEMA).write.mode("append").parquet(f"{base}/source")
     run_to_end(write_raw(spark.readStream.schema(RAW_SCHEMA).parquet(f"{base}/source"), f"{base}/raw", f"{base}/raw-checkpoint"))
