@@ -13,6 +13,7 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -99,16 +100,19 @@ def _word_encoder(model: str) -> Callable[[np.ndarray, np.ndarray], tuple[np.nda
         starts, ends, first = _pieces(data, offsets)
         text, at_word = arrays.gather(data, starts, ends - starts)
         words = arrays.binary_column(_lower_plain(text, at_word), at_word).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        new = [w for w in distinct if w not in known]
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        place = np.fromiter(map(known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        # Words with "<" come last, so that few calls hold one.
+        new = sorted(np.flatnonzero(place < 0).tolist(), key=lambda i: b"<" in distinct[i])
         if new:
-            # Words with "<" come last, so that few calls hold one.
-            new.sort(key=lambda w: b"<" in w)
-            found, counts = _encode_words(tokenizer, new)
-            known.update(zip(new, range(len(at) - 1, len(at) - 1 + len(new))))
+            added = [distinct[i] for i in new]
+            found, counts = _encode_words(tokenizer, added)
+            first_new = len(at) - 1
+            place[new] = np.arange(first_new, first_new + len(new))
+            known.update(zip(added, range(first_new, first_new + len(new))))
             at = np.append(at, at[-1] + np.cumsum(counts))
             ids = np.append(ids, found)
-        word = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        word = place[words.indices.to_numpy()]
         out, offset = arrays.gather(ids, at[word], at[word + 1] - at[word])
         return out, np.diff(offset[first])
 
