@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from lakeward.llm import arrays, huffman
 from lakeward.session import cut_lineage, lake_table, work_dir
@@ -57,15 +58,53 @@ def _lower_plain(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.where(np.repeat(cased[1:] == cased[:-1], np.diff(offsets)), LOWER[data], data)
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _letters_encoder(tokenizer: Tokenizer) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndarray] | None]:
+    """Ids of words of letters, parted by blanks alone, and their number per word; None where that can't tell them apart.
+
+    A model with an end-of-word suffix closes each piece of text with one id that has it.  A word
+    of letters has one piece at least, so as many such ids as words mean one piece a word.
+    """
+    suffix = tokenizer.model.end_of_word_suffix if isinstance(tokenizer.model, BPE) else None
+    if not suffix or tokenizer.pre_tokenizer is None:
+        return lambda words: None
+    closing = np.zeros(1 << 16, bool)
+    closing[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+    # Normalising a string costs far less than normalising it inside of an encoding.
+    plain = Tokenizer(tokenizer.model)
+    plain.pre_tokenizer = tokenizer.pre_tokenizer
+
+    def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray] | None:
+        if not b"".join(words).decode().isalpha():
+            return None
+        text = b" ".join(words).decode()
+        if tokenizer.normalizer is not None and not text.isascii():
+            text = tokenizer.normalizer.normalize_str(text)
+        ids = np.array(plain.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint16)
+        ends = np.flatnonzero(closing[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else None
+
+    return encode
+
+
+def _word_kind(word: bytes) -> int:
+    """Words of one kind are encoded together: ASCII letters, other letters, the rest, and those with "<"."""
+    return 1 - word.isascii() if word.decode().isalpha() else 2 + (b"<" in word)
+
+
+def _encode_words(tokenizer: Tokenizer, letters: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray] | None], words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of ``words`` one after another, and their number per word.
 
-    Words without "<" are encoded many at a time, parted by one of the tokenizer's added tokens.
+    Words without "<" are encoded many at a time: those of letters by ``letters`` where it can,
+    others parted by one of the tokenizer's added tokens.
     """
     mark, token = next(((i, t.content.encode()) for i, t in tokenizer.get_added_tokens_decoder().items() if t.content.startswith("<")), (None, None))
     ids, counts = [np.zeros(0, np.uint16)], [np.zeros(0, np.int64)]
     for i in range(0, len(words), WORDS_A_CALL):
         call = words[i:i + WORDS_A_CALL]
+        if (quick := letters(call)) is not None:
+            ids.append(quick[0])
+            counts.append(quick[1])
+            continue
         together = mark is not None and b"<" not in b"".join(call)
         texts = [token.join(call) + token] if together else call
         found = [np.array(e.ids, np.uint16) for e in tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
@@ -89,6 +128,7 @@ def _word_encoder(model: str) -> Callable[[np.ndarray, np.ndarray], tuple[np.nda
     # Spark runs a task on every core already; threads of the tokenizer would only wait and hold memory.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(model)
+    letters = _letters_encoder(tokenizer)
     known: dict[bytes, int] = {}
     ids, at = np.zeros(0, np.uint16), np.zeros(1, np.int64)
 
@@ -102,11 +142,10 @@ def _word_encoder(model: str) -> Callable[[np.ndarray, np.ndarray], tuple[np.nda
         words = arrays.binary_column(_lower_plain(text, at_word), at_word).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         place = np.fromiter(map(known.get, distinct, repeat(-1)), np.int64, len(distinct))
-        # Words with "<" come last, so that few calls hold one.
-        new = sorted(np.flatnonzero(place < 0).tolist(), key=lambda i: b"<" in distinct[i])
+        new = sorted(np.flatnonzero(place < 0).tolist(), key=lambda i: _word_kind(distinct[i]))
         if new:
             added = [distinct[i] for i in new]
-            found, counts = _encode_words(tokenizer, added)
+            found, counts = _encode_words(tokenizer, letters, added)
             first_new = len(at) - 1
             place[new] = np.arange(first_new, first_new + len(new))
             known.update(zip(added, range(first_new, first_new + len(new))))

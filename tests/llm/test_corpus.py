@@ -266,6 +266,17 @@ def test_token_files_keep_case_that_changes_ids(spark):
     assert {r.doc_id: (r.n_tokens, r.ids_crc32) for r in found.collect()} == {i: (len(x), zlib.crc32(x.tobytes())) for i, x in enumerate(ids)}
 
 
+def test_words_of_letters_are_encoded_together():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    together = tokens._letters_encoder(tokenizer)
+    words = ["the", "unlikelihood", "Straße", "ÉTÉ", "ΣΟΦΟΣ", "한국어", "日本語", "ﬁn", "x", "qzxvjk"]
+    ids, counts = together([w.encode() for w in words])
+    alone = [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+    assert ids.tolist() == sum(alone, []) and counts.tolist() == [len(x) for x in alone]
+    # In lower case this capital is a letter and a mark, so its word has more than one piece.
+    assert together(["aİb".encode(), b"the"]) is None and together([b"the", b"end."]) is None
+
+
 def test_token_files_round_trip(spark, docs, rows, empty):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, start, want = Tokenizer.from_file(file), 0, {}
