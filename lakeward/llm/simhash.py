@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakeward.llm import arrays
 from lakeward.llm.components import components
-from lakeward.session import cut_lineage, lake_table
+from lakeward.session import cut_lineage, lake_table, small_batches
 
 SEED = 42
 SMALL_POSTING = 16
@@ -61,6 +61,7 @@ def fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
     it is set in over half of the hashes.  A shorter text is one shingle; a text without
     words, or a null one, gets fingerprint zero.
     """
+    small_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(_fingerprints(words), "doc_id long, fingerprint long")
 
 

@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 from lakeward.llm import arrays, huffman
-from lakeward.session import cut_lineage, lake_table, work_dir
+from lakeward.session import cut_lineage, lake_table, small_batches, work_dir
 
 END = 2
 CACHED_WORDS = 1 << 19
@@ -205,6 +205,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str) -> None:
     with open(tokenizer_file, encoding="utf-8") as f:
         model = f.read()
     spark = docs.sparkSession
+    small_batches(spark)
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ids = cut_lineage(ordered.mapInArrow(_tokenize(model), IDS_SCHEMA), "ids")
     # One row per id of the vocabulary, however large the corpus.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeward.llm import arrays
 from lakeward.llm.samples import fold, labelled_sample
-from lakeward.session import lake_table
+from lakeward.session import lake_table, small_batches
 
 BUCKETS = 1 << 16
 WIDTH = 8
@@ -153,11 +153,13 @@ def _score(model: ToxicityModel, text: str = "text"):
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id and toxicity (0 to 1) of every whole text; null and empty texts get the model's base score."""
+    small_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(_score(model), "doc_id long, text string, toxicity double").select("doc_id", "toxicity")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows of ``docs`` (doc_id, text, lang and others) whose score stays below their language's threshold."""
+    small_batches(docs.sparkSession)
     # Columns go by their place while they are scored, so that any name can occur.
     names = [f"c{i}" for i in range(len(docs.columns))]
     text, lang = (names[docs.columns.index(c)] for c in ("text", "lang"))

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from lakeward.llm import contamination, exact, languages, mixing, passages, simhash, substrings, suffixes, tokens, toxicity
 from lakeward.llm.cuckoo import DigestIndex
-from lakeward.session import work_dir
+from lakeward.session import BATCH_BYTES, work_dir
 
 SCHEMA = "text string, doc_id long, key string, start int, source string, lang string, size double"
 
@@ -277,6 +278,14 @@ def test_words_of_letters_are_encoded_together():
     assert together(["aİb".encode(), b"the"]) is None and together([b"the", b"end."]) is None
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    spark.conf.unset(BATCH_BYTES)
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "repeat('made up ', 1000) AS text")
+    simhash.fingerprints(docs)
+    sizes = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long")
+    assert max(r.size for r in sizes.collect()) < 5 << 20
+
+
 def test_token_files_round_trip(spark, docs, rows, empty):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, start, want = Tokenizer.from_file(file), 0, {}
